@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,15 @@ from tablegraph.operators.graph import Graph
 from tablegraph.operators.iteration import RoundStore
 from tablegraph.session import materialize, scratch_path
 
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Cache a loop-invariant table. Unlike a checkpoint, the cache keeps the table's
+    partitioning, so joins against it in every round need no shuffle of it; a lost block
+    is recomputed from its short lineage."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 # ---------------------------------------------------------------------------------------
 # degrees
 # ---------------------------------------------------------------------------------------
@@ -86,21 +96,18 @@ def _weighted_links(graph: Graph, keys: list[str]) -> DataFrame:
 
 def _rank_step(vertices: DataFrame, links: DataFrame, ranks: DataFrame, keys: list[str],
                reset: float, with_old: bool = False) -> DataFrame:
+    """One round. ``links`` is partitioned by source and ``vertices`` / ``ranks`` by id with
+    the same partition count, so the join is local and the only shuffle of the round is
+    the map-side-combined sum of contributions by destination."""
     contrib = links.join(ranks.withColumnRenamed("id", "src"), on=keys + ["src"]).select(
-        *keys, F.col("dst").alias("id"), (F.col("pagerank") * F.col("w")).alias("c"),
-        F.lit(None).cast("double").alias("old"),
-    )
+        *keys, F.col("dst").alias("id"), (F.col("pagerank") * F.col("w")).alias("c"))
+    sums = contrib.groupBy(*keys, "id").agg(F.sum("c").alias("s"))
+    base = ranks.select(*keys, "id", F.col("pagerank").alias("old")) if with_old else vertices
+    new = base.join(sums, on=keys + ["id"], how="left").withColumn(
+        "pagerank", F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0)))
     if with_old:
-        base = ranks.select(*keys, "id", F.lit(0.0).alias("c"), F.col("pagerank").alias("old"))
-    else:
-        base = vertices.select(*keys, "id", F.lit(0.0).alias("c"), F.lit(None).cast("double").alias("old"))
-    new = base.unionByName(contrib).groupBy(*keys, "id").agg(
-        (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("pagerank"),
-        F.max("old").alias("old"),
-    )
-    if with_old:
-        return new.withColumn("delta", F.abs(F.col("pagerank") - F.col("old"))).drop("old")
-    return new.drop("old")
+        return new.select(*keys, "id", "pagerank", F.abs(F.col("pagerank") - F.col("old")).alias("delta"))
+    return new.select(*keys, "id", "pagerank")
 
 
 def _scale(ranks: DataFrame, keys: list[str]) -> DataFrame:
@@ -125,8 +132,9 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
     """
     keys = list(keys)
     spark = graph.vertices.sparkSession
-    vertices = graph.vertices.select(*keys, "id")
-    links = _weighted_links(graph, keys)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    vertices = keep(graph.vertices.select(*keys, "id").repartition(parts, *keys, "id"))
+    links = keep(_weighted_links(graph, keys).repartition(parts, *keys, "src"))
     start, ranks = 0, vertices.select(*keys, "id", F.lit(1.0).alias("pagerank"))
     store = None
     if save_every:
@@ -136,8 +144,6 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
         start = store.latest(rounds)
         if start:
             ranks = store.load(start)
-    # The folded edge list is read every round: compute it once.
-    links = materialize(links)
     for r in range(start + 1, rounds + 1):
         ranks = _rank_step(vertices, links, ranks, keys, reset)
         if store is not None and (r % save_every == 0 or r == rounds):
@@ -153,8 +159,9 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
     saved, so a stopped run resumes from its last round.
     """
     spark = graph.vertices.sparkSession
-    vertices = graph.vertices.select("id")
-    links = materialize(_weighted_links(graph, []))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    vertices = keep(graph.vertices.select("id").repartition(parts, "id"))
+    links = keep(_weighted_links(graph, []).repartition(parts, "src"))
     store = RoundStore(spark, state_dir or scratch_path(spark, "pagerank-converged"))
     store.check_meta({"kind": "pagerank_converged", "reset": float(reset), "tol": float(tol),
                       "vertices": vertices.count(), "edges": graph.edges.count()})
