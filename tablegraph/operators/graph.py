@@ -217,30 +217,51 @@ def similarity_edges(numbered: DataFrame, features: Sequence[str] = FEATURES,
     still passes the exact distance test.
     """
     features = list(features)
-    radius = 1.0 / min_similarity - 1.0
     points = numbered.where(all_finite(features)).select(
-        "row_num", "id", *[col(f).alias(f"x{i}") for i, f in enumerate(features)]
+        F.col("row_num").alias("k"), "id", *[col(f).alias(f"x{i}") for i, f in enumerate(features)]
     )
-    if block_on is None:
-        stats = points.agg(F.count(F.lit(1)).alias("n"),
-                           *[F.stddev_samp(f"x{i}").alias(f"s{i}") for i in range(len(features))]).first()
-        dims = choose_block_dims([stats[f"s{i}"] for i in range(len(features))], stats["n"] or 0,
+    pairs = close_pairs(points, points, len(features), min_similarity, block_on_index(features, block_on),
+                        reach, ordered=True)
+    return pairs.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"),
+                        F.lit("similarity").alias("relationship"), "weight", "distance")
+
+
+def block_on_index(features: Sequence[str], block_on: Sequence[str] | None) -> list[int] | None:
+    return None if block_on is None else [list(features).index(b) for b in block_on]
+
+
+def close_pairs(probe: DataFrame, build: DataFrame, n_features: int, min_similarity: float = 0.5,
+                dims: Sequence[int] | None = None, reach: float = 1.0,
+                ordered: bool = False) -> DataFrame:
+    """Pairs ``(a from probe, b from build)`` within the similarity radius, exactly.
+
+    Both inputs have ``k`` (a sortable key), ``id`` and finite features ``x0..x{n-1}``.
+    ``ordered=True`` keeps only ``a.k < b.k`` (for a self-join, each pair once).
+    Output: ``a_k, a_id, b_k, b_id, distance, weight``.
+    """
+    radius = 1.0 / min_similarity - 1.0
+    xs = [f"x{i}" for i in range(n_features)]
+    if dims is None:
+        stats = build.agg(F.count(F.lit(1)).alias("n"),
+                          *[F.stddev_samp(x).alias(f"s{i}") for i, x in enumerate(xs)]).first()
+        dims = choose_block_dims([stats[f"s{i}"] for i in range(n_features)], stats["n"] or 0,
                                  radius, reach=reach)
-    else:
-        dims = [features.index(b) for b in block_on]
-    k = len(dims)
-
-    if k == 0:
-        left = points.withColumn("cell", F.array().cast("array<bigint>"))
-        right = left
-    else:
-        r = F.lit(radius)
-        cell = F.array(*[F.floor(F.col(f"x{d}") / r).cast("bigint") for d in dims])
-        left = points.withColumn("cell", cell)
-        # Copy each row to the neighbouring cells its ball reaches. Offsets are built one
-        # feature at a time: stay (gap 0), step down (gap to the lower edge) or step up (gap
-        # to the upper edge), keeping only partial offsets whose summed squared gap is still
-        # below (reach * radius)^2. The expression grows linearly with the blocked features.
+    dims = list(dims)
+    r = F.lit(radius)
+
+    def cell_of() -> Column:
+        if not dims:
+            return F.array().cast("array<bigint>")
+        return F.array(*[F.floor(F.col(f"x{d}") / r).cast("bigint") for d in dims])
+
+    b = build.select("k", "id", *xs, cell_of().alias("cell"))
+    a = probe.select("k", "id", *xs, cell_of().alias("cell"))
+    if dims:
+        # Copy each probe row to the neighbouring cells its ball reaches. Offsets are
+        # built one feature at a time: stay (gap 0), step down (gap to the lower edge) or
+        # step up (gap to the upper edge), keeping only partial offsets whose summed
+        # squared gap is still below (reach * radius)^2. The expression grows linearly
+        # with the number of blocked features.
         r2 = F.lit((reach * radius) ** 2)
         acc = F.array(F.struct(F.array().cast("array<int>").alias("off"), F.lit(0.0).alias("g")))
         for d in dims:
@@ -252,25 +273,25 @@ def similarity_edges(numbered: DataFrame, features: Sequence[str] = FEATURES,
                 F.struct(F.lit(1).alias("o"), ((lo + r - x) * (lo + r - x)).alias("g")),
             )
             acc = F.flatten(F.transform(acc, _extend_offsets(options, r2)))
-        right = left.select(
-            "row_num", "id", *[f"x{i}" for i in range(len(features))],
-            F.explode(acc).alias("o"), "cell",
-        ).select(
-            "row_num", "id", *[f"x{i}" for i in range(len(features))],
-            F.zip_with("cell", F.col("o.off"), lambda a, b: a + b.cast("bigint")).alias("cell"),
+        a = a.select("k", "id", *xs, F.explode(acc).alias("o"), "cell").select(
+            "k", "id", *xs,
+            F.zip_with("cell", F.col("o.off"), lambda c, o: c + o.cast("bigint")).alias("cell"),
         )
-    a = right.select(*[F.col(c).alias(f"a_{c}") for c in right.columns])
-    b = left.select(*[F.col(c).alias(f"b_{c}") for c in left.columns])
+    a = a.select(*[F.col(c).alias(f"a_{c}") for c in a.columns])
+    b = b.select(*[F.col(c).alias(f"b_{c}") for c in b.columns])
+    cond = F.col("a_cell") == F.col("b_cell")
+    if ordered:
+        cond = cond & (F.col("a_k") < F.col("b_k"))
     d2 = sum((F.col(f"a_x{i}") - F.col(f"b_x{i}")) * (F.col(f"a_x{i}") - F.col(f"b_x{i}"))
-             for i in range(len(features)))
-    joined = a.join(b, (F.col("a_cell") == F.col("b_cell")) & (F.col("a_row_num") < F.col("b_row_num")))
+             for i in range(n_features))
     weight = F.lit(1.0) / (F.lit(1.0) + F.col("distance"))
     return (
-        joined.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"), d2.alias("d2"))
+        a.join(b, cond)
+        .select("a_k", "a_id", "b_k", "b_id", d2.alias("d2"))
         .where(F.col("d2") < F.lit(radius * radius * 1.0000001))
-        .select("src", "dst", F.sqrt("d2").alias("distance"))
+        .select("a_k", "a_id", "b_k", "b_id", F.sqrt("d2").alias("distance"))
         .where(weight > F.lit(min_similarity))
-        .select("src", "dst", F.lit("similarity").alias("relationship"), weight.alias("weight"), "distance")
+        .withColumn("weight", weight)
     )
 
 

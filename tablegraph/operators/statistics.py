@@ -79,7 +79,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 PROFILE_STATS = ["mean", "std", "min", "max", "range", "skewness", "kurtosis", "cv"]
 
 
-def _profile_row(keep: Sequence[str]) -> list[Column]:
+def profile_columns(keep: Sequence[str]) -> list[Column]:
     n, mean, std = F.col("n"), F.col("mean_"), F.col("std_")
     lo, hi = F.col("min_"), F.col("max_")
     few = n < 2
@@ -128,7 +128,7 @@ def column_profile(df: DataFrame, features: Sequence[str] = FEATURES,
         F.min("v").alias("min_"), F.max("v").alias("max_"),
         F.skewness("v").alias("skew_"), F.kurtosis("v").alias("kurt_"),
     )
-    return agg.select(*_profile_row(keep))
+    return agg.select(*profile_columns(keep))
 
 
 # ---------------------------------------------------------------------------------------
