@@ -47,15 +47,17 @@ class RoundStore:
         row = saved.where(F.col("round") <= at_most).agg(F.max("round").alias("r")).first()
         return int(row["r"]) if row and row["r"] is not None else 0
 
+    def _round_path(self, round_no: int) -> str:
+        return join_path(self.rounds_path, f"round={round_no}")
+
     def load(self, round_no: int) -> DataFrame:
-        return (
-            self.spark.read.parquet(self.rounds_path)
-            .where(F.col("round") == round_no).drop("round")
-        )
+        return self.spark.read.parquet(self._round_path(round_no))
 
     def save(self, df: DataFrame, round_no: int) -> DataFrame:
-        """Write one round and return it read back, with a flat plan."""
-        df.withColumn("round", F.lit(round_no)).write.mode("append").partitionBy("round").parquet(
-            self.rounds_path
-        )
+        """Write one round and return it read back, with a flat plan.
+
+        Each round has its own folder, written with overwrite, so a round repeated after
+        a failure replaces its partial output instead of adding to it.
+        """
+        df.write.mode("overwrite").parquet(self._round_path(round_no))
         return self.load(round_no)
