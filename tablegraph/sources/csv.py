@@ -58,8 +58,8 @@ def read_csv_lines(spark: SparkSession, path: str, base: str | None = None) -> D
     numbers are exact; ``file_name`` is the path relative to ``base`` when given.
     """
     files = (
-        spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        .select("path", F.decode(F.col("content"), "UTF-8").alias("value"))
     )
     return lines_of_files(files, base)
 
