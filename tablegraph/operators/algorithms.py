@@ -151,6 +151,54 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
     return _scale(ranks, keys)
 
 
+def pagerank_small(graph: Graph, rounds: int = 10, reset: float = 0.15,
+                   keys: Sequence[str] = ()) -> DataFrame:
+    """PageRank of graphs whose size is bounded by construction, one grouped step.
+
+    For graphs such as a table's column graph (one vertex per column, so at most a few
+    hundred edge rows however many rows the table has), a loop of joins spends its time
+    on job overhead. Here each graph -- the whole graph, or each ``keys`` group -- is
+    one group of ``applyInPandas``, ranked by a short dense power iteration with the same
+    update and final scaling as ``pagerank``. Only use it when every graph is small:
+    the whole graph is held by one task.
+    """
+    keys = list(keys)
+    v = graph.vertices.select(*keys, F.col("id").alias("a"), F.lit(None).cast(
+        graph.vertices.schema["id"].dataType).alias("b"))
+    e = graph.edges.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"))
+    both = v.withColumn("edge", F.lit(False)).unionByName(e.withColumn("edge", F.lit(True)))
+    id_type = graph.vertices.schema["id"].dataType.simpleString()
+    key_fields = [f"{k} {graph.vertices.schema[k].dataType.simpleString()}" for k in keys]
+    schema = ", ".join(key_fields + [f"id {id_type}", "pagerank double"])
+
+    def rank(pdf):
+        import numpy as np
+        import pandas as pd
+
+        verts = pdf.loc[~pdf["edge"], "a"].tolist()
+        pos = {x: i for i, x in enumerate(verts)}
+        n = len(verts)
+        ed = pdf.loc[pdf["edge"]]
+        src = np.array([pos[x] for x in ed["a"]], dtype=np.int64)
+        dst = np.array([pos[x] for x in ed["b"]], dtype=np.int64)
+        out = np.bincount(src, minlength=n).astype(float)
+        r = np.ones(n)
+        for _ in range(rounds):
+            c = np.zeros(n)
+            if len(src):
+                np.add.at(c, dst, r[src] / out[src])
+            r = reset + (1.0 - reset) * c
+        if n:
+            r = r * n / r.sum()
+        res = pd.DataFrame({"id": verts, "pagerank": r})
+        for k in keys:
+            res.insert(len(res.columns) - 2, k, pdf[k].iloc[0])
+        return res[keys + ["id", "pagerank"]]
+
+    grouped = both.groupBy(*keys) if keys else both.groupBy(F.lit(0).alias("__g"))
+    return grouped.applyInPandas(rank, schema)
+
+
 def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int = 500,
                              reset: float = 0.15, state_dir: str | None = None) -> DataFrame:
     """PageRank repeated until no rank moves by more than ``tol`` in a round.

@@ -20,6 +20,7 @@ from tablegraph.operators.algorithms import (
     graph_metrics,
     local_clustering,
     pagerank,
+    pagerank_small,
     total_triangles,
 )
 from tablegraph.operators.graph import Graph
@@ -30,7 +31,7 @@ NODE_FEATURE_SCHEMA = ("degree bigint, inDegree bigint, outDegree bigint, pagera
 
 
 def node_features(graph: Graph, ranks: DataFrame | None = None, rounds: int = 10,
-                  save_every: int | None = 5) -> DataFrame:
+                  save_every: int | None = 5, small: bool = False) -> DataFrame:
     """Per vertex with at least one edge row: degrees, PageRank, centrality, in/out ratio.
 
     ``degree_centrality = degree / (N - 1)`` where N counts the vertices with an edge (0
@@ -38,7 +39,12 @@ def node_features(graph: Graph, ranks: DataFrame | None = None, rounds: int = 10
     has no outgoing row. PageRank runs ``rounds`` rounds over all vertices.
     """
     deg = all_degrees(graph)
-    pr = ranks if ranks is not None else pagerank(graph, rounds=rounds, save_every=save_every)
+    if ranks is not None:
+        pr = ranks
+    elif small:
+        pr = pagerank_small(graph, rounds=rounds)
+    else:
+        pr = pagerank(graph, rounds=rounds, save_every=save_every)
     n = deg.agg(F.count(F.lit(1)).alias("__n"))
     out = deg.join(pr, on="id", how="left").crossJoin(F.broadcast(n))
     N = F.col("__n").cast("double")
@@ -62,11 +68,13 @@ def _normalised(scores: DataFrame) -> DataFrame:
 
 
 def importance(graph: Graph, method: str = "pagerank", rounds: int = 10,
-               save_every: int | None = 5) -> DataFrame:
+               save_every: int | None = 5, small: bool = False) -> DataFrame:
     """``feature, importance``: PageRank (every vertex) or degree (vertices with an edge),
-    divided by the largest score."""
+    divided by the largest score. ``small`` ranks a bounded graph in one grouped step."""
     if method == "pagerank":
-        scores = pagerank(graph, rounds=rounds, save_every=save_every).select(
+        ranks = (pagerank_small(graph, rounds=rounds) if small
+                 else pagerank(graph, rounds=rounds, save_every=save_every))
+        scores = ranks.select(
             F.col("id").alias("feature"), F.col("pagerank").cast("double").alias("importance"))
     elif method == "degree":
         scores = degrees(graph).select(

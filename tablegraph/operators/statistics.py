@@ -105,10 +105,15 @@ def profile_columns(keep: Sequence[str]) -> list[Column]:
 
 def unpivot(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
             name: str = "feature", value: str = "v") -> DataFrame:
-    """One row per input row and column: ``keep..., name, value``."""
-    return df.select(*[col(k) for k in keep], F.inline(F.array(*[
-        F.struct(F.lit(c).alias(name), col(c).alias(value)) for c in columns
-    ])))
+    """One row per input row and column: ``keep..., name, value`` (values as doubles)."""
+    columns = list(columns)
+    values = F.array(*[col(c).cast("double") for c in columns])
+    names = F.array(*[F.lit(c) for c in columns])
+    staged = df.select(*[col(k) for k in keep], values.alias("__v"),
+                       F.explode(F.sequence(F.lit(1), F.lit(len(columns)))).alias("__p"))
+    return staged.select(*[col(k) for k in keep],
+                         F.element_at(names, F.col("__p")).alias(name),
+                         F.element_at(F.col("__v"), F.col("__p")).alias(value))
 
 
 def column_profile(df: DataFrame, features: Sequence[str] = FEATURES,
@@ -146,21 +151,42 @@ def _guarded_ratio(num: Column, den: Column) -> Column:
 
 
 def pair_rows(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature pair ``i < j``: ``keep..., col1, col2, x, y``."""
+    """One row per input row and feature pair ``i < j``: ``keep..., pair, x, y``.
+
+    ``pair`` numbers the pairs from 1 in column order (see ``pair_names``). The values go
+    into one array and each row is exploded over the pair numbers, with the pair's two
+    positions looked up in constant arrays, so the generated code stays small however
+    many pairs there are, and later grouping is on one integer.
+    """
     features = list(features)
-    return df.select(*[col(k) for k in keep], F.inline(F.array(*[
-        F.struct(F.lit(features[i]).alias("col1"), F.lit(features[j]).alias("col2"),
-                 col(features[i]).alias("x"), col(features[j]).alias("y"))
-        for i, j in feature_pairs(features)
-    ])))
+    pairs = feature_pairs(features)
+    values = F.array(*[col(f).cast("double") for f in features])
+    first = F.array(*[F.lit(i + 1) for i, _ in pairs])
+    second = F.array(*[F.lit(j + 1) for _, j in pairs])
+    staged = df.select(*[col(k) for k in keep], values.alias("__v"),
+                       F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("pair"))
+    return staged.select(
+        *[col(k) for k in keep], "pair",
+        F.element_at(F.col("__v"), F.element_at(first, F.col("pair"))).alias("x"),
+        F.element_at(F.col("__v"), F.element_at(second, F.col("pair"))).alias("y"),
+    )
+
+
+def pair_names(features: Sequence[str], pair: Column) -> tuple[Column, Column]:
+    """The two column names of pair number ``pair`` (as numbered by ``pair_rows``)."""
+    pairs = feature_pairs(features)
+    first = F.array(*[F.lit(features[i]) for i, _ in pairs])
+    second = F.array(*[F.lit(features[j]) for _, j in pairs])
+    return F.element_at(first, pair), F.element_at(second, pair)
 
 
-def _pearson(long: DataFrame, keep: Sequence[str]) -> DataFrame:
-    agg = long.groupBy(*keep, "col1", "col2").agg(
+def _pearson(long: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    agg = long.groupBy(*keep, "pair").agg(
         F.count(F.lit(1)).alias("n_rows"), F.covar_pop("x", "y").alias("cxy"),
         F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
     )
-    return agg.select(*keep, "col1", "col2",
+    c1, c2 = pair_names(list(features), F.col("pair"))
+    return agg.select(*keep, c1.alias("col1"), c2.alias("col2"),
                       _guarded_ratio(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"),
                       "n_rows")
 
@@ -177,7 +203,7 @@ def correlation_pairs(df: DataFrame, features: Sequence[str] = FEATURES, thresho
     ``group``.
     """
     keep = [group] if group else []
-    out = _pearson(pair_rows(df, features, keep), keep).where(
+    out = _pearson(pair_rows(df, features, keep), keep, features).where(
         (F.col("n_rows") >= 2) & finite(F.col("correlation"))
         & (F.abs(F.col("correlation")) >= threshold)
     )
@@ -192,7 +218,7 @@ def correlation_pairs_pairwise(df: DataFrame, features: Sequence[str] = FEATURES
     from the other pairs; ``n_rows`` is the rows a pair used.
     """
     long = pair_rows(df, features).where(finite(F.col("x")) & finite(F.col("y")))
-    return _pearson(long, []).where(
+    return _pearson(long, [], features).where(
         (F.col("n_rows") >= 2) & finite(F.col("correlation"))
         & (F.abs(F.col("correlation")) >= threshold)
     )

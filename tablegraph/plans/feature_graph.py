@@ -49,7 +49,7 @@ def feature_graph_build(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def feature_graph_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns ranked by 10-round PageRank in the cleaned rows' feature graph."""
-    return features.importance(cleaned_graph(spark, data_dir), "pagerank", rounds=10, save_every=None)
+    return features.importance(cleaned_graph(spark, data_dir), "pagerank", rounds=10, small=True)
 
 
 def feature_degree_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def feature_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.node_features(cleaned_graph(spark, data_dir), rounds=10, save_every=None)
+    return features.node_features(cleaned_graph(spark, data_dir), rounds=10, small=True)
 
 
 def mutual_info_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def mutual_info_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablegraph.plans.observations import mutual_info_edges
     vertices = spark.createDataFrame([(c,) for c in VALUE_COLUMNS], "id string")
     g = Graph(vertices, materialize(mutual_info_edges(spark, data_dir)))
-    return features.importance(g, "pagerank", rounds=10, save_every=None)
+    return features.importance(g, "pagerank", rounds=10, small=True)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

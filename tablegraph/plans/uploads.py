@@ -42,7 +42,7 @@ def configured_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     cleaned = write_table(cleaning.clean(rows, FEATURES, TARGET), join_path(out, "cleaned"))
     pairs = statistics.correlation_pairs(cleaned, FEATURES, 0.5)
     g = write_graph(feature_graph(cleaned, pairs, FEATURES, TARGET), join_path(out, "feature_graph"))
-    write_table(algorithms.pagerank(g, rounds=20, save_every=None), join_path(out, "pagerank"))
+    write_table(algorithms.pagerank_small(g, rounds=20), join_path(out, "pagerank"))
     comps = write_table(algorithms.connected_components(g), join_path(out, "components"))
     write_table(algorithms.triangle_count(g), join_path(out, "triangles"))
     feats = algorithms.graph_features(g, components=comps)

@@ -189,3 +189,22 @@ def test_graph_with_string_ids(spark):
     e = spark.createDataFrame([("b", "c"), ("c", "b"), ("a", "d")], "src string, dst string")
     comps = as_dict(algorithms.connected_components(Graph(v, e)), "id", "component")
     assert comps == {"a": "a", "d": "a", "b": "b", "c": "b"}
+
+
+def test_small_graph_pagerank_equals_loop(spark):
+    g = tiny_graph(spark)
+    loop = as_dict(algorithms.pagerank(g, rounds=10, save_every=None), "id", "pagerank")
+    small = as_dict(algorithms.pagerank_small(g, rounds=10), "id", "pagerank")
+    assert loop.keys() == small.keys()
+    assert all(abs(loop[v] - small[v]) < 1e-12 for v in loop)
+    keyed_v = g.vertices.crossJoin(spark.createDataFrame([("x",), ("y",)], "site string"))
+    keyed_e = g.edges.withColumn("site", F.lit("x")).unionByName(
+        spark.createDataFrame([(5, 6, "y")], "src bigint, dst bigint, site string"))
+    keyed = Graph(keyed_v, keyed_e)
+    by_loop = {(r.site, r.id): r.pagerank for r in
+               algorithms.pagerank(keyed, rounds=10, keys=["site"], save_every=None).collect()}
+    by_small = {(r.site, r.id): r.pagerank for r in
+                algorithms.pagerank_small(keyed, rounds=10, keys=["site"]).collect()}
+    assert by_loop.keys() == by_small.keys()
+    assert all(abs(by_loop[k] - by_small[k]) < 1e-12 for k in by_loop)
+    assert by_small[("x", 4)] == pytest.approx(1.866818, abs=1e-6)
