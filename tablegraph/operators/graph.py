@@ -241,11 +241,11 @@ def close_pairs(probe: DataFrame, build: DataFrame, n_features: int, min_similar
     """
     radius = 1.0 / min_similarity - 1.0
     xs = [f"x{i}" for i in range(n_features)]
+    stats = build.agg(F.count(F.lit(1)).alias("n"),
+                      *[F.stddev_samp(x).alias(f"s{i}") for i, x in enumerate(xs)]).first()
+    stds = [stats[f"s{i}"] or 0.0 for i in range(n_features)]
     if dims is None:
-        stats = build.agg(F.count(F.lit(1)).alias("n"),
-                          *[F.stddev_samp(x).alias(f"s{i}") for i, x in enumerate(xs)]).first()
-        dims = choose_block_dims([stats[f"s{i}"] for i in range(n_features)], stats["n"] or 0,
-                                 radius, reach=reach)
+        dims = choose_block_dims(stds, stats["n"] or 0, radius, reach=reach)
     dims = list(dims)
     r = F.lit(radius)
 
@@ -282,17 +282,23 @@ def close_pairs(probe: DataFrame, build: DataFrame, n_features: int, min_similar
     cond = F.col("a_cell") == F.col("b_cell")
     if ordered:
         cond = cond & (F.col("a_k") < F.col("b_k"))
+    # Within the radius every single coordinate differs by less than the radius. Testing
+    # the widest unblocked features first rejects most candidates after a comparison or
+    # two, before the full distance is computed.
+    order = sorted(range(n_features), key=lambda i: (i in dims, -stds[i]))
+    for i in order:
+        cond = cond & (F.abs(F.col(f"a_x{i}") - F.col(f"b_x{i}")) < F.lit(radius))
     d2 = sum((F.col(f"a_x{i}") - F.col(f"b_x{i}")) * (F.col(f"a_x{i}") - F.col(f"b_x{i}"))
              for i in range(n_features))
-    weight = F.lit(1.0) / (F.lit(1.0) + F.col("distance"))
-    return (
-        a.join(b, cond)
-        .select("a_k", "a_id", "b_k", "b_id", d2.alias("d2"))
-        .where(F.col("d2") < F.lit(radius * radius * 1.0000001))
-        .select("a_k", "a_id", "b_k", "b_id", F.sqrt("d2").alias("distance"))
-        .where(weight > F.lit(min_similarity))
-        .withColumn("weight", weight)
-    )
+    # The exact test is the last conjunct, so it only runs for pairs that passed the rest.
+    cond = cond & (F.lit(1.0) / (F.lit(1.0) + F.sqrt(d2)) > F.lit(min_similarity))
+    # Spark sizes an explode by its input, so without a hint it could broadcast the
+    # copied side. A shuffled hash join that builds on the uncopied side is the plan:
+    # each partition hashes its share of rows by cell and streams the copies past them.
+    joined = a.join(b.hint("shuffle_hash"), cond)
+    return joined.select(
+        "a_k", "a_id", "b_k", "b_id", F.sqrt(d2).alias("distance"),
+    ).withColumn("weight", F.lit(1.0) / (F.lit(1.0) + F.col("distance")))
 
 
 def instance_graph(numbered: DataFrame, features: Sequence[str] = FEATURES,

@@ -122,15 +122,33 @@ def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]] = OBSERVATIO
     text = F.regexp_replace(F.col("line"), "\r$", "")
     fields = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
     staged = lines.select("file_name", "line_no", "line", text.alias("__t"), fields.alias("__f"))
-    values, oks = [], []
+    staged = staged.where((F.col("__t") != "") & (F.col("__t") != F.lit(header)))
+    # Numeric fields are typed together by one higher-order function over an array, so
+    # the generated code holds one copy of the number rules instead of one per field.
+    unquote = '^"(.*)"$'
+    numeric = [i for i, (_, kind) in enumerate(layout) if kind == "double"]
+    raw = staged.select(
+        "file_name", "line_no", "line", F.size("__f").alias("__n"),
+        *[F.regexp_replace(F.get(F.col("__f"), i), unquote, "$1").alias(f"__r{i}")
+          for i, (_, kind) in enumerate(layout) if kind != "double"],
+        F.transform(F.array(*[F.get(F.col("__f"), i) for i in numeric]),
+                    lambda x: F.regexp_replace(x, unquote, "$1")).alias("__nums"),
+    )
+    typed_nums = raw.select(
+        "*",
+        F.transform("__nums", lambda x: _typed(x, "double")[0]).alias("__vals"),
+        F.forall("__nums", lambda x: F.coalesce(_typed(x, "double")[1], F.lit(False))).alias("__nums_ok"),
+    )
+    values, oks = [], [F.col("__nums_ok")]
     for i, (name, kind) in enumerate(layout):
-        raw = F.regexp_replace(F.get(F.col("__f"), i), '^"(.*)"$', "$1")
-        v, ok = _typed(raw, kind)
+        if kind == "double":
+            values.append(F.element_at("__vals", numeric.index(i) + 1).alias(name))
+            continue
+        v, ok = _typed(F.col(f"__r{i}"), kind)
         values.append(v.alias(name))
         oks.append(ok)
-    skipped = (F.col("__t") == "") | (F.col("__t") == F.lit(header))
-    good = (F.size("__f") == len(layout)) & all_of(oks)
-    marked = staged.where(~skipped).select(
+    good = (F.col("__n") == len(layout)) & all_of(oks)
+    marked = typed_nums.select(
         "file_name", "line_no", "line", F.coalesce(good, F.lit(False)).alias("__ok"), *values
     )
     accepted = marked.where(F.col("__ok")).drop("line", "__ok")
