@@ -119,7 +119,7 @@ def _scale(ranks: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence[str] = (),
-             state_dir: str | None = None, save_every: int | None = 5) -> DataFrame:
+             state_dir: str | None = None, save_every: int | None = 10) -> DataFrame:
     """Fixed-round, unweighted PageRank: ``(keys..., id, pagerank)``.
 
     Every vertex starts at 1; each round ``r(v) = reset + (1-reset) * sum r(u)/out(u)``

@@ -31,7 +31,7 @@ NODE_FEATURE_SCHEMA = ("degree bigint, inDegree bigint, outDegree bigint, pagera
 
 
 def node_features(graph: Graph, ranks: DataFrame | None = None, rounds: int = 10,
-                  save_every: int | None = 5, small: bool = False) -> DataFrame:
+                  save_every: int | None = 10, small: bool = False) -> DataFrame:
     """Per vertex with at least one edge row: degrees, PageRank, centrality, in/out ratio.
 
     ``degree_centrality = degree / (N - 1)`` where N counts the vertices with an edge (0
@@ -68,7 +68,7 @@ def _normalised(scores: DataFrame) -> DataFrame:
 
 
 def importance(graph: Graph, method: str = "pagerank", rounds: int = 10,
-               save_every: int | None = 5, small: bool = False) -> DataFrame:
+               save_every: int | None = 10, small: bool = False) -> DataFrame:
     """``feature, importance``: PageRank (every vertex) or degree (vertices with an edge),
     divided by the largest score. ``small`` ranks a bounded graph in one grouped step."""
     if method == "pagerank":
