@@ -95,12 +95,23 @@ def _weighted_links(graph: Graph, keys: list[str]) -> DataFrame:
 
 
 def _rank_step(vertices: DataFrame, links: DataFrame, ranks: DataFrame, keys: list[str],
-               reset: float, with_old: bool = False) -> DataFrame:
+               reset: float, with_old: bool = False, hub_links: DataFrame | None = None,
+               hubs: DataFrame | None = None) -> DataFrame:
     """One round. ``links`` is partitioned by source and ``vertices`` / ``ranks`` by id with
     the same partition count, so the join is local and the only shuffle of the round is
-    the map-side-combined sum of contributions by destination."""
-    contrib = links.join(ranks.withColumnRenamed("id", "src"), on=keys + ["src"]).select(
-        *keys, F.col("dst").alias("id"), (F.col("pagerank") * F.col("w")).alias("c"))
+    the map-side-combined sum of contributions by destination.
+
+    Links leaving hub vertices (``hub_links``, spread over all partitions) are joined with
+    a broadcast of just the hubs' ranks, so no task holds a hub's whole out-list.
+    """
+    def contributions(edge_rows: DataFrame, rank_rows: DataFrame) -> DataFrame:
+        return edge_rows.join(rank_rows.withColumnRenamed("id", "src"), on=keys + ["src"]).select(
+            *keys, F.col("dst").alias("id"), (F.col("pagerank") * F.col("w")).alias("c"))
+
+    contrib = contributions(links, ranks)
+    if hub_links is not None:
+        hub_ranks = ranks.join(hubs, on=keys + ["id"], how="left_semi")
+        contrib = contrib.unionByName(contributions(hub_links, F.broadcast(hub_ranks)))
     sums = contrib.groupBy(*keys, "id").agg(F.sum("c").alias("s"))
     base = ranks.select(*keys, "id", F.col("pagerank").alias("old")) if with_old else vertices
     new = base.join(sums, on=keys + ["id"], how="left").withColumn(
@@ -110,6 +121,25 @@ def _rank_step(vertices: DataFrame, links: DataFrame, ranks: DataFrame, keys: li
     return new.select(*keys, "id", "pagerank")
 
 
+def _split_hubs(links: DataFrame, keys: list[str], parts: int, hub_out: int | None):
+    """Links of ordinary sources (partitioned by source), links of hub sources (spread
+    evenly) and the hub ids. A hub has at least ``hub_out`` distinct out-links, so there
+    are at most links / hub_out hubs: that is the bound on the broadcast."""
+    if not hub_out:
+        return keep(links.repartition(parts, *keys, "src")), None, None
+    out = links.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("__n"))
+    hubs = keep(out.where(F.col("__n") >= hub_out).select(*keys, F.col("src").alias("id")))
+    if hubs.limit(1).count() == 0:
+        hubs.unpersist()
+        return keep(links.repartition(parts, *keys, "src")), None, None
+    hub_src = hubs.withColumnRenamed("id", "src")
+    ordinary = keep(links.join(F.broadcast(hub_src), on=keys + ["src"], how="left_anti")
+                    .repartition(parts, *keys, "src"))
+    spread = keep(links.join(F.broadcast(hub_src), on=keys + ["src"], how="left_semi")
+                  .repartition(parts))
+    return ordinary, spread, hubs
+
+
 def _scale(ranks: DataFrame, keys: list[str]) -> DataFrame:
     total = ranks.groupBy(*keys).agg(F.sum("pagerank").alias("__t"), F.count(F.lit(1)).alias("__n"))
     joined = ranks.join(total, on=keys, how="inner") if keys else ranks.crossJoin(F.broadcast(total))
@@ -119,7 +149,8 @@ def _scale(ranks: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence[str] = (),
-             state_dir: str | None = None, save_every: int | None = 10) -> DataFrame:
+             state_dir: str | None = None, save_every: int | None = 10,
+             hub_out: int | None = 100_000) -> DataFrame:
     """Fixed-round, unweighted PageRank: ``(keys..., id, pagerank)``.
 
     Every vertex starts at 1; each round ``r(v) = reset + (1-reset) * sum r(u)/out(u)``
@@ -128,13 +159,14 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
     then each group is its own graph). With ``save_every``, ranks are written to
     ``state_dir`` (a new folder by default) every that many rounds; calling again with the
     same ``state_dir`` resumes from the last saved round. ``save_every=None`` keeps the
-    loop lazy, which suits small graphs.
+    loop lazy, which suits small graphs. Sources with at least ``hub_out`` distinct
+    out-links are handled as hubs (see ``_rank_step``).
     """
     keys = list(keys)
     spark = graph.vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vertices = keep(graph.vertices.select(*keys, "id").repartition(parts, *keys, "id"))
-    links = keep(_weighted_links(graph, keys).repartition(parts, *keys, "src"))
+    links, hub_links, hubs = _split_hubs(_weighted_links(graph, keys), keys, parts, hub_out)
     start, ranks = 0, vertices.select(*keys, "id", F.lit(1.0).alias("pagerank"))
     store = None
     if save_every:
@@ -145,7 +177,7 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
         if start:
             ranks = store.load(start)
     for r in range(start + 1, rounds + 1):
-        ranks = _rank_step(vertices, links, ranks, keys, reset)
+        ranks = _rank_step(vertices, links, ranks, keys, reset, hub_links=hub_links, hubs=hubs)
         if store is not None and (r % save_every == 0 or r == rounds):
             ranks = store.save(ranks, r)
     return _scale(ranks, keys)

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, runnable on a single-node SQL engine (DuckDB dialect).
+"""Equivalent SQL for the jobs, runnable on a single-node SQL engine (DuckDB dialect).
 
 Each constant states in plain SQL what one job returns, over the tables registered as
 views under their names (``observations``, ``graph_nodes``, ``graph_edges``). They serve

@@ -1,4 +1,4 @@
-"""Small hand-checkable inputs and brute-force references used across the tests."""
+"""Small hand-checkable inputs and brute-force versions used across the tests."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def graph_of(spark, n_vertices, edges) -> Graph:
     return Graph(v, e)
 
 
-def pagerank_reference(vertices, edges, rounds, reset=0.15):
+def pagerank_brute_force(vertices, edges, rounds, reset=0.15):
     pos = {v: i for i, v in enumerate(vertices)}
     n = len(vertices)
     out = collections.Counter(s for s, _ in edges)
@@ -48,7 +48,7 @@ def pagerank_reference(vertices, edges, rounds, reset=0.15):
     return {v: r[pos[v]] for v in vertices}
 
 
-def components_reference(vertices, edges):
+def components_brute_force(vertices, edges):
     parent = {v: v for v in vertices}
 
     def find(x):
@@ -64,7 +64,7 @@ def components_reference(vertices, edges):
     return {v: find(v) for v in vertices}
 
 
-def triangles_reference(vertices, edges):
+def triangles_brute_force(vertices, edges):
     adj = collections.defaultdict(set)
     for a, b in edges:
         if a != b:
@@ -97,7 +97,7 @@ def complete_rows_frame(folder):
     return obs[["obs_id"] + FEATURES + ["target"]].dropna()
 
 
-def similarity_reference(rows: np.ndarray, keys, radius=1.0):
+def similarity_brute_force(rows: np.ndarray, keys, radius=1.0):
     """All pairs (i < j) of finite rows within ``radius``, by brute force."""
     finite = np.isfinite(rows).all(axis=1)
     idx = np.where(finite)[0]

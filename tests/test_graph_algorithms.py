@@ -2,12 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import (
-    components_reference,
+    components_brute_force,
     graph_of,
-    pagerank_reference,
+    pagerank_brute_force,
     property_graph_frames,
     tiny_graph,
-    triangles_reference,
+    triangles_brute_force,
 )
 from tablegraph.operators import algorithms, features
 from tablegraph.operators.graph import Graph, undirected_edges
@@ -134,14 +134,14 @@ def test_property_graph_matches_brute_force(spark, sf001):
     assert g.edges.count() == len(edges)
 
     ranks = as_dict(algorithms.pagerank(g, rounds=20), "id", "pagerank")
-    ref = pagerank_reference(vertices, edges, 20)
+    ref = pagerank_brute_force(vertices, edges, 20)
     assert max(abs(ranks[v] - ref[v]) for v in vertices) < 1e-9
     assert sum(ranks.values()) == pytest.approx(len(vertices))
 
     comps = as_dict(algorithms.connected_components(g), "id", "component")
-    assert comps == components_reference(vertices, edges)
+    assert comps == components_brute_force(vertices, edges)
 
-    tri, total, adj = triangles_reference(vertices, edges)
+    tri, total, adj = triangles_brute_force(vertices, edges)
     got = as_dict(algorithms.triangle_count(g), "id", "count")
     assert got == tri
     approx = algorithms.approx_triangle_total(g, edge_budget=10 ** 9).first()[0]
@@ -163,7 +163,7 @@ def test_converged_pagerank_is_a_fixed_point(spark, sf0001):
     edges = list(zip(valid.src, valid.dst))
     got = algorithms.pagerank_until_converged(graphs.property_graph(spark, sf0001)).collect()
     rounds = got[0].rounds
-    ref = pagerank_reference(vertices, edges, 400)
+    ref = pagerank_brute_force(vertices, edges, 400)
     assert rounds < 500
     assert max(abs(r.pagerank - ref[r.id]) for r in got) < 1e-5
 
@@ -208,3 +208,12 @@ def test_small_graph_pagerank_equals_loop(spark):
     assert by_loop.keys() == by_small.keys()
     assert all(abs(by_loop[k] - by_small[k]) < 1e-12 for k in by_loop)
     assert by_small[("x", 4)] == pytest.approx(1.866818, abs=1e-6)
+
+
+def test_pagerank_with_hub_sources_split_out(spark):
+    edges = [(0, i) for i in range(1, 60)] + [(i, i + 1) for i in range(1, 59)] + [(5, 0), (7, 0)]
+    g = graph_of(spark, 61, edges)
+    plain = as_dict(algorithms.pagerank(g, rounds=12, save_every=None, hub_out=None), "id", "pagerank")
+    split = as_dict(algorithms.pagerank(g, rounds=12, save_every=4, hub_out=10), "id", "pagerank")
+    ref = pagerank_brute_force(list(range(61)), edges, 12)
+    assert all(abs(split[v] - ref[v]) < 1e-9 and abs(plain[v] - ref[v]) < 1e-9 for v in ref)

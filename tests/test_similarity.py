@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from fixtures import FEATURES, complete_rows_frame, similarity_reference
+from fixtures import FEATURES, complete_rows_frame, similarity_brute_force
 from tablegraph.operators import graph, sampling
 from tablegraph.plans import observations
 
@@ -47,14 +47,14 @@ def test_blocking_equals_brute_force_on_random_rows(spark, block_on):
     base = rng.normal(scale=0.8, size=(150, 4))
     rows = np.vstack([base, base[:30] + rng.normal(scale=0.05, size=(30, 4))])
     got = edges_of(spark, [tuple(map(float, r)) for r in rows], 4, block_on=block_on)
-    ref = similarity_reference(rows, [f"instance_{i}" for i in range(len(rows))])
+    ref = similarity_brute_force(rows, [f"instance_{i}" for i in range(len(rows))])
     assert set(got) == set(ref)
     assert all(abs(got[k].distance - ref[k]) < 1e-9 for k in ref)
 
 
 def test_observation_similarity_matches_brute_force(spark, sf001):
     comp = complete_rows_frame(sf001).sort_values(["obs_id"] + FEATURES + ["target"]).reset_index(drop=True)
-    ref = similarity_reference(comp[FEATURES].to_numpy(), [f"instance_{i}" for i in range(len(comp))])
+    ref = similarity_brute_force(comp[FEATURES].to_numpy(), [f"instance_{i}" for i in range(len(comp))])
     got = {(r.src, r.dst): r for r in observations.similarity_edges(spark, sf001).collect()}
     assert set(got) == set(ref)
     assert all(r.relationship == "similarity" and abs(r.weight - 1 / (1 + r.distance)) < 1e-12 for r in got.values())
