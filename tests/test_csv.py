@@ -41,6 +41,7 @@ def test_accepts_values_and_marks_missing(spark):
 
 
 def test_rejects_dirty_lines(spark):
+    # Deliberately corrupted lines, made up for the test.
     lines = [
         record(values=["n/a"] + ["1"] * 14),
         record(values=["1.2.3"] + ["1"] * 14),
