@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.functions.columns import col
 from tablegraph.operators.algorithms import (
     all_degrees,
     connected_components,
@@ -26,10 +25,6 @@ from tablegraph.operators.algorithms import (
 from tablegraph.operators.graph import Graph
 from tablegraph.operators.statistics import PROFILE_STATS
 
-NODE_FEATURE_SCHEMA = ("degree bigint, inDegree bigint, outDegree bigint, pagerank double, "
-                       "degree_centrality double, in_out_ratio double")
-
-
 def node_features(graph: Graph, ranks: DataFrame | None = None, rounds: int = 10,
                   save_every: int | None = 10, small: bool = False) -> DataFrame:
     """Per vertex with at least one edge row: degrees, PageRank, centrality, in/out ratio.
@@ -159,8 +154,3 @@ def select_features(graph: Graph, node: Sequence[str] = NODE_SELECTABLE,
         out = out.crossJoin(F.broadcast(graph_metrics(graph).select("density")))
         cols.append(F.col("density"))
     return out.select(*cols)
-
-
-def with_columns_first(df: DataFrame, first: Sequence[str]) -> DataFrame:
-    rest = [c for c in df.columns if c not in set(first)]
-    return df.select(*[col(c) for c in list(first) + rest])

@@ -28,12 +28,6 @@ from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, TARGET, all_finite, col, sum_of
 
-FEATURE_VERTEX_SCHEMA = "id string, name string, type string, mean double, std double, importance double"
-FEATURE_EDGE_SCHEMA = "src string, dst string, relationship string, weight double, correlation double"
-INSTANCE_VERTEX_SCHEMA = "id string, type string, target_value double, feature_sum double"
-SIMILARITY_EDGE_SCHEMA = "src string, dst string, relationship string, weight double, distance double"
-
-
 @dataclass(frozen=True)
 class Graph:
     vertices: DataFrame
@@ -306,4 +300,3 @@ def instance_graph(numbered: DataFrame, features: Sequence[str] = FEATURES,
     """Vertices and similarity edges of numbered rows."""
     return Graph(instance_vertices(numbered, features, target),
                  similarity_edges(numbered, features, min_similarity))
-

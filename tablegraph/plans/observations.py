@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, KEY, SITE, TARGET, col, observation_frame
 from tablegraph.operators import cleaning, graph, model, sampling, statistics
-from tablegraph.session import join_path, scratch_path
+from tablegraph.session import scratch_path
 from tablegraph.sources.tables import read_table, write_table
 
 VALUE_COLUMNS = FEATURES + [TARGET]
@@ -172,7 +172,3 @@ def gbt_cross_validation(spark: SparkSession, data_dir: str, model_dir: str | No
     """Five-fold held-out error of the boosted trees over the complete rows."""
     path = model_dir or scratch_path(spark, "gbt-cv")
     return model.cross_validate(complete_rows(spark, data_dir), KEY, FEATURES, TARGET, 5, path)
-
-
-def model_path(base: str) -> str:
-    return join_path(base, "model")

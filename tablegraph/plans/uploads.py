@@ -21,9 +21,11 @@ from tablegraph.sources.tables import read_table, write_graph, write_table
 
 def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Validate upload lines; write ``quarantine`` and ``accepted``; return the accepted rows."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines).cached()
     write_table(parsed.rejected, join_path(out_dir, "quarantine"))
-    return write_table(parsed.accepted, join_path(out_dir, "accepted"))
+    accepted = write_table(parsed.accepted, join_path(out_dir, "accepted"))
+    parsed.marked.unpersist()
+    return accepted
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

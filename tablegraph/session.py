@@ -9,7 +9,6 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,12 +54,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the reliable checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str | None:
-    """The filesystem path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

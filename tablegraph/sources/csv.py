@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,21 @@ _MISSING = ("", "NA")
 
 @dataclass(frozen=True)
 class ParsedLines:
-    accepted: DataFrame
-    rejected: DataFrame
+    """Validated lines: ``marked`` holds every non-skipped line with an ``__ok`` flag."""
+
+    marked: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.marked.where(F.col("__ok")).drop("line", "__ok")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.marked.where(~F.col("__ok")).select("file_name", "line_no", "line")
+
+    def cached(self) -> "ParsedLines":
+        """Keep the parsed lines so that writing both outputs parses each line once."""
+        return ParsedLines(self.marked.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def scan_csv(spark: SparkSession, path: str, header: bool = True, schema: str | None = None,
@@ -151,6 +165,4 @@ def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]] = OBSERVATIO
     marked = typed_nums.select(
         "file_name", "line_no", "line", F.coalesce(good, F.lit(False)).alias("__ok"), *values
     )
-    accepted = marked.where(F.col("__ok")).drop("line", "__ok")
-    rejected = marked.where(~F.col("__ok")).select("file_name", "line_no", "line")
-    return ParsedLines(accepted, rejected)
+    return ParsedLines(marked)
