@@ -31,6 +31,7 @@ def build(rows: DataFrame, threshold: float = 0.5) -> Graph:
 
 
 def cleaned_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The feature graph of the cleaned rows."""
     return build(cleaned_rows(spark, data_dir))
 
 
@@ -58,10 +59,12 @@ def feature_degree_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and density of the cleaned rows' feature graph, counting both edge directions."""
     return algorithms.graph_metrics(cleaned_graph(spark, data_dir))
 
 
 def feature_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight graph-level features of the cleaned rows' feature graph."""
     return algorithms.graph_features(cleaned_graph(spark, data_dir))
 
 
@@ -71,6 +74,7 @@ def feature_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees, PageRank, centrality and in/out ratio of each correlated column."""
     return features.node_features(cleaned_graph(spark, data_dir), rounds=10, small=True)
 
 

@@ -19,6 +19,7 @@ from tablegraph.sources.tables import read_table, write_graph, write_table
 
 
 def property_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The graph: every vertex row, and the edge rows whose two ends are vertices."""
     vertices = read_table(spark, data_dir, "graph_nodes")
     good, _ = split_edges(vertices, read_table(spark, data_dir, "graph_edges"))
     return Graph(vertices, good)
@@ -51,14 +52,17 @@ def undirected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex with an incoming row: the edge rows pointing to it."""
     return algorithms.in_degrees(property_graph(spark, data_dir))
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex with an outgoing row: the edge rows leaving it."""
     return algorithms.out_degrees(property_graph(spark, data_dir))
 
 
 def degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex with an edge: the edge rows touching it (a self-loop counts twice)."""
     return algorithms.degrees(property_graph(spark, data_dir))
 
 
@@ -97,43 +101,53 @@ def connected_components(spark: SparkSession, data_dir: str, state_dir: str | No
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connected component: its vertices and the edge rows inside it."""
     g = property_graph(spark, data_dir)
     return algorithms.component_sizes(g, algorithms.connected_components(g))
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles through each vertex, direction, repeats and self-loops ignored."""
     return algorithms.triangle_count(property_graph(spark, data_dir))
 
 
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated triangle total by colour sampling (exact within the edge budget)."""
     return algorithms.approx_triangle_total(property_graph(spark, data_dir))
 
 
 def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vertex's triangles, distinct neighbours and local clustering coefficient."""
     return algorithms.local_clustering(property_graph(spark, data_dir))
 
 
 def approx_distinct_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct neighbours per vertex: HyperLogLog for hubs, exact up to 100."""
     return algorithms.approx_distinct_neighbours(property_graph(spark, data_dir))
 
 
 def graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertex and edge-row counts, density and average degree."""
     return algorithms.graph_metrics(property_graph(spark, data_dir))
 
 
 def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight graph-level features: size, density, degree, components, triangles, clustering, connectivity."""
     return algorithms.graph_features(property_graph(spark, data_dir))
 
 
 def node_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex with an edge: degrees, 10-round PageRank, degree centrality, in/out ratio."""
     return features.node_features(property_graph(spark, data_dir), rounds=10)
 
 
 def importance_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex scored by 10-round PageRank over the largest rank."""
     return features.importance(property_graph(spark, data_dir), "pagerank", rounds=10)
 
 
 def importance_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex with an edge scored by its degree over the largest degree."""
     return features.importance(property_graph(spark, data_dir), "degree")
 
 

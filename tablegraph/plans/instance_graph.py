@@ -70,10 +70,12 @@ def instance_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def instance_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles through each complete row in the similarity graph."""
     _, g = full_graph(spark, data_dir)
     return algorithms.triangle_count(g)
 
 
 def instance_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight graph-level features of the similarity graph over complete rows."""
     _, g = full_graph(spark, data_dir)
     return algorithms.graph_features(g)

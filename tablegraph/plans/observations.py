@@ -21,6 +21,7 @@ VALUE_COLUMNS = FEATURES + [TARGET]
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation table as stored."""
     return read_table(spark, data_dir, "observations")
 
 
@@ -30,10 +31,12 @@ def n_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of N with no NULL or NaN in a feature or the label."""
     return cleaning.drop_incomplete(n_rows(spark, data_dir), VALUE_COLUMNS)
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete rows after the sequential three-sigma filter."""
     return cleaning.sigma_filter(complete_rows(spark, data_dir), FEATURES)
 
 
