@@ -232,7 +232,8 @@ def pagerank_small(graph: Graph, rounds: int = 10, reset: float = 0.15,
 
 
 def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int = 500,
-                             reset: float = 0.15, state_dir: str | None = None) -> DataFrame:
+                             reset: float = 0.15, state_dir: str | None = None,
+                             hub_out: int | None = 100_000) -> DataFrame:
     """PageRank repeated until no rank moves by more than ``tol`` in a round.
 
     Returns ``id, pagerank, rounds`` (scaled to sum to the vertex count). Every round is
@@ -241,7 +242,7 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
     spark = graph.vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vertices = keep(graph.vertices.select("id").repartition(parts, "id"))
-    links = keep(_weighted_links(graph, []).repartition(parts, "src"))
+    links, hub_links, hubs = _split_hubs(_weighted_links(graph, []), [], parts, hub_out)
     store = RoundStore(spark, state_dir or scratch_path(spark, "pagerank-converged"))
     store.check_meta({"kind": "pagerank_converged", "reset": float(reset), "tol": float(tol),
                       "vertices": vertices.count(), "edges": graph.edges.count()})
@@ -255,7 +256,9 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
     r = start
     while r < max_rounds and (delta is None or delta > tol):
         r += 1
-        ranks = store.save(_rank_step(vertices, links, ranks.drop("delta"), [], reset, with_old=True), r)
+        step = _rank_step(vertices, links, ranks.drop("delta"), [], reset, with_old=True,
+                          hub_links=hub_links, hubs=hubs)
+        ranks = store.save(step, r)
         delta = ranks.agg(F.max("delta")).first()[0] or 0.0
     return _scale(ranks.drop("delta"), []).withColumn("rounds", F.lit(r))
 

@@ -217,3 +217,13 @@ def test_pagerank_with_hub_sources_split_out(spark):
     split = as_dict(algorithms.pagerank(g, rounds=12, save_every=4, hub_out=10), "id", "pagerank")
     ref = pagerank_brute_force(list(range(61)), edges, 12)
     assert all(abs(split[v] - ref[v]) < 1e-9 and abs(plain[v] - ref[v]) < 1e-9 for v in ref)
+
+
+def test_converged_pagerank_with_hubs_matches_plain(spark):
+    edges = [(0, i) for i in range(1, 40)] + [(i, i + 1) for i in range(1, 39)] + [(3, 0)]
+    g = graph_of(spark, 41, edges)
+    plain = {r.id: (r.pagerank, r.rounds) for r in
+             algorithms.pagerank_until_converged(g, tol=1e-6, hub_out=None).collect()}
+    split = {r.id: (r.pagerank, r.rounds) for r in
+             algorithms.pagerank_until_converged(g, tol=1e-6, hub_out=10).collect()}
+    assert all(abs(plain[v][0] - split[v][0]) < 1e-9 and plain[v][1] == split[v][1] for v in plain)
