@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.functions.columns import FEATURES, TARGET, all_of, col, complete, finite
+from tablegraph.functions.columns import FEATURES, TARGET, all_of, col, complete, finite, numeric_columns
 from tablegraph.session import materialize
 
 
@@ -131,9 +131,16 @@ def _group_condition(f: str) -> Column:
     return ~F.col(f"ok__{f}") | col(f).between(F.col(f"lo__{f}"), F.col(f"hi__{f}"))
 
 
-def clean(df: DataFrame, features: Sequence[str] = FEATURES, target: str | None = TARGET,
-          n_sigma: float = 3.0, mode: str = "sequential") -> DataFrame:
-    """Drop rows missing a feature or the label, then filter outliers feature by feature."""
+def clean(df: DataFrame, features: Sequence[str] | None = FEATURES, target: str | None = TARGET,
+          n_sigma: float = 3.0, mode: str = "sequential", key: str | None = None) -> DataFrame:
+    """Drop rows missing a feature or the label, then filter outliers feature by feature.
+
+    ``features=None`` takes every numeric column other than the label and ``key``, in
+    schema order; text and other columns ride along unchecked.
+    """
+    if features is None:
+        features = numeric_columns(df, exclude=[c for c in (target, key) if c])
+    target = target if target and target in df.columns else None
     needed = list(features) + ([target] if target else [])
     return sigma_filter(drop_incomplete(df, needed), features, n_sigma, mode)
 

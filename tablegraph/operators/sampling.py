@@ -23,15 +23,20 @@ from tablegraph.session import materialize
 _LOW_BITS = (1 << 33) - 1
 
 
-def sample_rows(df: DataFrame, key: str, size: int | None, seed: str = "42",
+def sample_rows(df: DataFrame, key: str | None, size: int | None, seed: str = "42",
                 tie_columns: Sequence[str] | None = None) -> DataFrame:
     """The ``min(size, rows)`` rows with the smallest hash of ``'<seed>:<key>'``.
 
     Ties (a repeated key) are broken by the key and then by ``tie_columns`` (default:
-    every other column), ascending. ``size=None`` returns every row.
+    every other column), ascending. A table without a key (``key=None``) is ordered by
+    the hash of all its columns as text. ``size=None`` returns every row.
     """
     if size is None:
         return df
+    if key is None:
+        whole = F.concat_ws("\u0001", *[F.coalesce(col(c).cast("string"), F.lit("")) for c in df.columns])
+        order = [seeded_key_hash(whole, seed).asc()] + [col(c).asc() for c in df.columns]
+        return df.orderBy(*order).limit(int(size))
     ties = list(tie_columns) if tie_columns is not None else [c for c in df.columns if c != key]
     order = [seeded_key_hash(col(key), seed).asc(), col(key).asc()] + [col(c).asc() for c in ties]
     return df.orderBy(*order).limit(int(size))

@@ -186,3 +186,19 @@ def test_row_numbers_have_no_gaps(spark):
     ordered = sorted(numbered, key=lambda r: r.row_num)
     assert [(r.key, r.v) for r in ordered] == sorted((r.key, r.v) for r in numbered)
     assert all(r.id == f"instance_{r.row_num}" for r in numbered)
+
+
+def test_clean_defaults_to_numeric_columns(spark):
+    rows = [(i, f"n{i}", float(i % 5), 1.0) for i in range(40)] + [(99, "far", 500.0, 1.0), (98, None, 1.0, None)]
+    df = spark.createDataFrame(rows, "key bigint, label string, x double, target double")
+    cleaned = cleaning.clean(df, features=None, key="key")
+    assert cleaned.count() == 40 and cleaned.columns == df.columns
+    no_target = cleaning.clean(df.drop("target"), features=None, target="target", key="key")
+    assert no_target.count() == 41
+
+
+def test_keyless_sample_is_stable(spark):
+    df = spark.createDataFrame([(float(i % 7), f"t{i % 3}") for i in range(90)], "x double, s string")
+    a = sampling.sample_rows(df, None, 20).collect()
+    b = sampling.sample_rows(df.repartition(5), None, 20).collect()
+    assert len(a) == 20 and sorted(a) == sorted(b)
