@@ -76,3 +76,75 @@ def test_ingest_of_upload_table(spark, sf001, tmp_path):
     assert accepted.count() + quarantine.count() + header_or_blank == lines.count()
     assert accepted.where("feature_1 is not null and isnan(feature_1)").count() >= 0
     assert quarantine.count() > 0
+
+
+def _split_outside_quotes(line):
+    fields, cur, quoted = [], "", False
+    for ch in line:
+        if ch == '"':
+            quoted = not quoted
+            cur += ch
+        elif ch == "," and not quoted:
+            fields.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    fields.append(cur)
+    return [f[1:-1] if len(f) >= 2 and f[0] == '"' and f[-1] == '"' else f for f in fields]
+
+
+def _number(text):
+    import re
+
+    if text in ("", "NA"):
+        return None, True
+    special = {"NaN": math.nan, "Inf": math.inf, "-Inf": -math.inf}
+    if text in special:
+        return special[text], True
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return float(text), True
+    return None, False
+
+
+def test_ingest_equals_line_by_line_parse(spark, sf001, tmp_path):
+    import re
+
+    import pandas as pd
+
+    names = [n for n, _ in OBSERVATION_UPLOAD_LAYOUT]
+    expected = {}
+    table = pd.read_parquet(f"{sf001}/csv_lines.parquet")
+    for name, no, line in zip(table.file_name, table.line_no, table.line):
+        line = line[:-1] if line.endswith("\r") else line
+        if line in ("", HEADER):
+            continue
+        f = _split_outside_quotes(line)
+        if len(f) != 20:
+            continue
+        row, ok = {}, True
+        if f[0] in ("", "NA"):
+            row["obs_id"] = None
+        elif re.fullmatch(r"[+-]?[0-9]+", f[0]) and -2 ** 63 <= int(f[0]) < 2 ** 63:
+            row["obs_id"] = int(f[0])
+        else:
+            ok = False
+        row["site"], row["note"] = f[1] or None, f[19] or None
+        if f[2] in ("", "NA"):
+            row["recorded_at"] = None
+        else:
+            try:
+                assert re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", f[2])
+                row["recorded_at"] = datetime.datetime.strptime(f[2], "%Y-%m-%d %H:%M:%S")
+            except (AssertionError, ValueError):
+                ok = False
+        for i, c in enumerate(names[3:19]):
+            row[c], good = _number(f[3 + i])
+            ok = ok and good
+        if ok:
+            expected[(name, int(no))] = row
+    got = {(r.file_name, r.line_no): r.asDict() for r in uploads.csv_ingest(spark, sf001, str(tmp_path / "o")).collect()}
+    assert got.keys() == expected.keys()
+    for key, row in expected.items():
+        for c, v in row.items():
+            g = got[key][c]
+            assert g == v or (isinstance(v, float) and math.isnan(v) and math.isnan(g)), (key, c, v, g)
