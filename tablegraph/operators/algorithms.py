@@ -94,50 +94,57 @@ def _weighted_links(graph: Graph, keys: list[str]) -> DataFrame:
     )
 
 
-def _rank_step(vertices: DataFrame, links: DataFrame, ranks: DataFrame, keys: list[str],
-               reset: float, with_old: bool = False, hub_links: DataFrame | None = None,
-               hubs: DataFrame | None = None) -> DataFrame:
-    """One round. ``links`` is partitioned by source and ``vertices`` / ``ranks`` by id with
-    the same partition count, so the join is local and the only shuffle of the round is
-    the map-side-combined sum of contributions by destination.
-
-    Links leaving hub vertices (``hub_links``, spread over all partitions) are joined with
-    a broadcast of just the hubs' ranks, so no task holds a hub's whole out-list.
+def _rank_step(links: DataFrame, ranks: DataFrame, keys: list[str], reset: float,
+               salts: int, with_old: bool = False) -> DataFrame:
+    """One round; it reads the previous ranks exactly once.
+
+    ``links`` holds the weighted links plus one zero-weight self-link per vertex. The
+    self-link keeps every vertex in the output and carries its previous rank (``old``)
+    and hub flag. Links leaving a hub are spread over ``salts`` buckets by destination,
+    and a hub's rank row is copied to each bucket, so no task holds a hub's whole
+    out-list; every other source uses bucket 0. The only shuffle of the round is the
+    map-side-combined sum by destination.
     """
-    def contributions(edge_rows: DataFrame, rank_rows: DataFrame) -> DataFrame:
-        return edge_rows.join(rank_rows.withColumnRenamed("id", "src"), on=keys + ["src"]).select(
-            *keys, F.col("dst").alias("id"), (F.col("pagerank") * F.col("w")).alias("c"))
-
-    contrib = contributions(links, ranks)
-    if hub_links is not None:
-        hub_ranks = ranks.join(hubs, on=keys + ["id"], how="left_semi")
-        contrib = contrib.unionByName(contributions(hub_links, F.broadcast(hub_ranks)))
-    sums = contrib.groupBy(*keys, "id").agg(F.sum("c").alias("s"))
-    base = ranks.select(*keys, "id", F.col("pagerank").alias("old")) if with_old else vertices
-    new = base.join(sums, on=keys + ["id"], how="left").withColumn(
-        "pagerank", F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0)))
+    spread = F.when(F.col("is_hub"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    r = ranks.select(*keys, F.col("id").alias("src"), "pagerank", F.explode(spread).alias("salt"))
+    contrib = links.join(r, on=keys + ["src", "salt"]).select(
+        *keys, F.col("dst").alias("id"), (F.col("pagerank") * F.col("w")).alias("c"),
+        F.when(F.col("self"), F.col("pagerank")).alias("old"),
+        F.when(F.col("self"), F.col("is_hub")).alias("hub"))
+    new = contrib.groupBy(*keys, "id").agg(
+        (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("pagerank"),
+        F.max("old").alias("old"), F.max("hub").alias("is_hub"))
     if with_old:
-        return new.select(*keys, "id", "pagerank", F.abs(F.col("pagerank") - F.col("old")).alias("delta"))
-    return new.select(*keys, "id", "pagerank")
-
-
-def _split_hubs(links: DataFrame, keys: list[str], parts: int, hub_out: int | None):
-    """Links of ordinary sources (partitioned by source), links of hub sources (spread
-    evenly) and the hub ids. A hub has at least ``hub_out`` distinct out-links, so there
-    are at most links / hub_out hubs: that is the bound on the broadcast."""
-    if not hub_out:
-        return keep(links.repartition(parts, *keys, "src")), None, None
-    out = links.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("__n"))
-    hubs = keep(out.where(F.col("__n") >= hub_out).select(*keys, F.col("src").alias("id")))
-    if hubs.limit(1).count() == 0:
-        hubs.unpersist()
-        return keep(links.repartition(parts, *keys, "src")), None, None
-    hub_src = hubs.withColumnRenamed("id", "src")
-    ordinary = keep(links.join(F.broadcast(hub_src), on=keys + ["src"], how="left_anti")
-                    .repartition(parts, *keys, "src"))
-    spread = keep(links.join(F.broadcast(hub_src), on=keys + ["src"], how="left_semi")
-                  .repartition(parts))
-    return ordinary, spread, hubs
+        return new.select(*keys, "id", "pagerank", "is_hub",
+                          F.abs(F.col("pagerank") - F.col("old")).alias("delta"))
+    return new.select(*keys, "id", "pagerank", "is_hub")
+
+
+def _prepare_links(links: DataFrame, vertices: DataFrame, keys: list[str], parts: int,
+                   hub_out: int | None, salts: int) -> tuple[DataFrame, DataFrame]:
+    """Links with self-links, hub flags and salt buckets (cached, partitioned by source
+    and bucket), and the vertices with their hub flag. A hub has at least ``hub_out``
+    distinct out-links, so there are at most links / hub_out hubs: that bounds the
+    broadcast of the hub list."""
+    if hub_out:
+        out = links.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("__n"))
+        hubs = out.where(F.col("__n") >= hub_out).select(*keys, F.col("src").alias("id"),
+                                                           F.lit(True).alias("is_hub"))
+    else:
+        hubs = vertices.sparkSession.createDataFrame([], vertices.select(*keys, "id").schema).withColumn(
+            "is_hub", F.lit(True))
+    flagged = vertices.join(F.broadcast(hubs), on=keys + ["id"], how="left").select(
+        *keys, "id", F.coalesce(F.col("is_hub"), F.lit(False)).alias("is_hub"))
+    src_flag = flagged.withColumnRenamed("id", "src")
+    plain = links.join(F.broadcast(hubs.withColumnRenamed("id", "src")), on=keys + ["src"], how="left").select(
+        *keys, "src", "dst", "w", F.lit(False).alias("self"),
+        F.coalesce(F.col("is_hub"), F.lit(False)).alias("is_hub"))
+    plain = plain.withColumn("salt", F.when(F.col("is_hub"), F.pmod(F.xxhash64("dst"), F.lit(salts)))
+                             .otherwise(F.lit(0)).cast("int"))
+    self_links = src_flag.select(*keys, "src", F.col("src").alias("dst"), F.lit(0.0).alias("w"),
+                                 F.lit(True).alias("self"), "is_hub", F.lit(0).alias("salt"))
+    all_links = keep(plain.unionByName(self_links).repartition(parts, *keys, "src", "salt"))
+    return all_links, flagged
 
 
 def _scale(ranks: DataFrame, keys: list[str]) -> DataFrame:
@@ -165,9 +172,9 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
     keys = list(keys)
     spark = graph.vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vertices = keep(graph.vertices.select(*keys, "id").repartition(parts, *keys, "id"))
-    links, hub_links, hubs = _split_hubs(_weighted_links(graph, keys), keys, parts, hub_out)
-    start, ranks = 0, vertices.select(*keys, "id", F.lit(1.0).alias("pagerank"))
+    links, vertices = _prepare_links(_weighted_links(graph, keys), graph.vertices.select(*keys, "id"),
+                                     keys, parts, hub_out, parts)
+    start, ranks = 0, vertices.select(*keys, "id", F.lit(1.0).alias("pagerank"), "is_hub")
     store = None
     if save_every:
         store = RoundStore(spark, state_dir or scratch_path(spark, "pagerank"))
@@ -177,10 +184,10 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
         if start:
             ranks = store.load(start)
     for r in range(start + 1, rounds + 1):
-        ranks = _rank_step(vertices, links, ranks, keys, reset, hub_links=hub_links, hubs=hubs)
+        ranks = _rank_step(links, ranks, keys, reset, parts)
         if store is not None and (r % save_every == 0 or r == rounds):
             ranks = store.save(ranks, r)
-    return _scale(ranks, keys)
+    return _scale(ranks.select(*keys, "id", "pagerank"), keys)
 
 
 def pagerank_small(graph: Graph, rounds: int = 10, reset: float = 0.15,
@@ -237,12 +244,13 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
     """PageRank repeated until no rank moves by more than ``tol`` in a round.
 
     Returns ``id, pagerank, rounds`` (scaled to sum to the vertex count). Every round is
-    saved, so a stopped run resumes from its last round.
+    written to ``state_dir`` and its largest change measured from the written table, so
+    a stopped run resumes from its last round.
     """
     spark = graph.vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vertices = keep(graph.vertices.select("id").repartition(parts, "id"))
-    links, hub_links, hubs = _split_hubs(_weighted_links(graph, []), [], parts, hub_out)
+    links, vertices = _prepare_links(_weighted_links(graph, []), graph.vertices.select("id"), [],
+                                     parts, hub_out, parts)
     store = RoundStore(spark, state_dir or scratch_path(spark, "pagerank-converged"))
     store.check_meta({"kind": "pagerank_converged", "reset": float(reset), "tol": float(tol),
                       "vertices": vertices.count(), "edges": graph.edges.count()})
@@ -251,16 +259,16 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
         ranks = store.load(start)
         delta = ranks.agg(F.max("delta")).first()[0]
     else:
-        ranks = vertices.select("id", F.lit(1.0).alias("pagerank"), F.lit(None).cast("double").alias("delta"))
+        ranks = vertices.select("id", F.lit(1.0).alias("pagerank"), "is_hub",
+                                F.lit(None).cast("double").alias("delta"))
         delta = None
     r = start
     while r < max_rounds and (delta is None or delta > tol):
         r += 1
-        step = _rank_step(vertices, links, ranks.drop("delta"), [], reset, with_old=True,
-                          hub_links=hub_links, hubs=hubs)
+        step = _rank_step(links, ranks.drop("delta"), [], reset, parts, with_old=True)
         ranks = store.save(step, r)
         delta = ranks.agg(F.max("delta")).first()[0] or 0.0
-    return _scale(ranks.drop("delta"), []).withColumn("rounds", F.lit(r))
+    return _scale(ranks.select("id", "pagerank"), []).withColumn("rounds", F.lit(r))
 
 
 # ---------------------------------------------------------------------------------------
