@@ -7,8 +7,7 @@ and self-loops weigh as often as they occur unless an algorithm says otherwise.
   task.
 * PageRank is a loop of one join (ranks to edge rows, on the source) and one grouped sum
   (on the destination). Parallel edge rows are folded into one weighted row first.
-* Connected components propagate the smallest label to neighbours and then jump each
-  label to its own label (pointer jumping), which needs a number of rounds that grows
+* Connected components alternate large-star and small-star steps, whose number grows
   with the logarithm of the path lengths, not with the diameter.
 * Triangles orient every undirected edge from its lower-degree end to its higher-degree
   end before forming wedges, which bounds each vertex's out-list by about the square root
@@ -147,6 +146,13 @@ def _prepare_links(links: DataFrame, vertices: DataFrame, keys: list[str], parts
     return all_links, flagged
 
 
+def _rank_identity(kind: str, reset: float, vertices: DataFrame, graph: Graph) -> dict:
+    """What saved ranks belong to: settings, vertex count and a digest of the links."""
+    edges, digest = _links_digest(graph.edges.select("src", "dst"))
+    return {"kind": kind, "reset": float(reset), "vertices": vertices.count(), "edges": edges,
+            "digest": digest}
+
+
 def _scale(ranks: DataFrame, keys: list[str]) -> DataFrame:
     total = ranks.groupBy(*keys).agg(F.sum("pagerank").alias("__t"), F.count(F.lit(1)).alias("__n"))
     joined = ranks.join(total, on=keys, how="inner") if keys else ranks.crossJoin(F.broadcast(total))
@@ -178,8 +184,7 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
     store = None
     if save_every:
         store = RoundStore(spark, state_dir or scratch_path(spark, "pagerank"))
-        store.check_meta({"kind": "pagerank", "reset": float(reset),
-                          "vertices": vertices.count(), "edges": graph.edges.count()})
+        store.check_meta(_rank_identity("pagerank", reset, vertices, graph))
         start = store.latest(rounds)
         if start:
             ranks = store.load(start)
@@ -252,8 +257,7 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
     links, vertices = _prepare_links(_weighted_links(graph, []), graph.vertices.select("id"), [],
                                      parts, hub_out, parts)
     store = RoundStore(spark, state_dir or scratch_path(spark, "pagerank-converged"))
-    store.check_meta({"kind": "pagerank_converged", "reset": float(reset), "tol": float(tol),
-                      "vertices": vertices.count(), "edges": graph.edges.count()})
+    store.check_meta(_rank_identity(f"pagerank until {tol}", reset, vertices, graph))
     start = store.latest(max_rounds)
     if start:
         ranks = store.load(start)
@@ -276,57 +280,72 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
 # ---------------------------------------------------------------------------------------
 
 
-def _neighbour_rows(graph: Graph) -> DataFrame:
-    e = graph.edges.where(F.col("src") != F.col("dst")).select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
-    ).distinct()
-    return e.select(F.inline(F.array(
-        F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
-        F.struct(F.col("b").alias("u"), F.col("a").alias("v")),
-    )))
-
+def _star_round(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over distinct links ``hi > lo``.
 
-def connected_components(graph: Graph, state_dir: str | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+    The large star hangs each link's upper end on the smallest neighbour of its lower end;
+    the small star then hangs everything below a vertex on that vertex's smallest link.
+    Either step turns one link into one link, so the table never grows. The minima are
+    pre-aggregated before their shuffle and hold one row per vertex; a hub's links stay on
+    the side of the join that adaptive execution can split.
+    """
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("hi").alias("u"), F.col("lo").alias("v")),
+        F.struct(F.col("lo").alias("u"), F.col("hi").alias("v")))))
+    least_near = ends.groupBy("u").agg(F.min("v").alias("m")).select(
+        F.col("u").alias("lo"), F.least("u", "m").alias("m"))
+    large = links.join(least_near, "lo").select("hi", F.col("m").alias("lo"))
+    lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+    small = large.join(lowest, "hi").select(
+        F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
+        F.col("m").alias("lo"))
+    return small.distinct()
+
+
+def _links_digest(links: DataFrame) -> tuple[int, str]:
+    """Row count and an order-independent sum of row hashes: equal for equal tables."""
+    row = links.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64(*links.columns).cast("decimal(38,0)")).alias("h")).first()
+    return int(row["n"]), str(row["h"])
+
+
+def component_roots(pairs: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """``id, component`` for every id in the two columns of ``pairs``: the smallest id that
+    can be reached over the pairs, ignoring direction.
+
+    Alternating star steps (Kiveris and others, 2014) until the links stop changing. The
+    rounds needed grow with the logarithm of the longest path, whatever the order of the
+    ids along it, and there is no limit on them. Each round is written to ``state_dir``;
+    the round before it is deleted if this run wrote it.
+    """
+    spark = pairs.sparkSession
+    a, b = (F.col(f"`{c}`") for c in pairs.columns[:2])
+    first = pairs.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
+    store = RoundStore(spark, state_dir or scratch_path(spark, "components"))
+    start = 0
+    if state_dir:
+        n, digest = _links_digest(pairs)
+        store.check_meta({"kind": "components", "pairs": n, "digest": digest})
+        start = store.latest()
+    links = store.load(start) if start else store.save(first, start := 1)
+    digest, before = _links_digest(links), None
+    while digest != before:
+        start, before = start + 1, digest
+        links = store.save(_star_round(links), start)
+        digest = _links_digest(links)
+        store.drop(start - 1)
+    roots = links.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
+    return links.select(F.col("hi").alias("id"), F.col("lo").alias("component")).unionByName(roots)
+
+
+def connected_components(graph: Graph, state_dir: str | None = None) -> DataFrame:
     """``id, component``: the smallest vertex id reachable ignoring direction.
 
-    Each round takes the smallest label among a vertex's neighbours, then replaces every
-    label by its own label's label. Rounds are saved to ``state_dir``; a run started again
-    on the same folder resumes. Raises if ``max_rounds`` pass without convergence.
+    A run started again on the same ``state_dir`` resumes from its last whole round.
     """
-    spark = graph.vertices.sparkSession
-    nb = materialize(_neighbour_rows(graph))
-    vertices = graph.vertices.select("id")
-    store = RoundStore(spark, state_dir or scratch_path(spark, "components"))
-    store.check_meta({"kind": "components", "vertices": vertices.count(), "edges": graph.edges.count()})
-    start = store.latest(max_rounds)
-    if start:
-        labels = store.load(start)
-        changed = labels.where(F.col("changed")).limit(1).count()
-    else:
-        labels = vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
-        changed = 1
-    r = start
-    while changed:
-        if r >= max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        r += 1
-        cur = labels.select("id", "label")
-        m = nb.join(cur.withColumnRenamed("id", "v"), on="v").groupBy("u").agg(
-            F.min("label").alias("m"))
-        hooked = cur.join(m.withColumnRenamed("u", "id"), on="id", how="left").select(
-            "id", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
-        )
-        parent = hooked.select(F.col("id").alias("label"), F.col("label").alias("pl"))
-        jumped = hooked.join(parent, on="label", how="left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            "old",
-        )
-        nxt = jumped.select("id", "label", (F.col("label") != F.col("old")).alias("changed"))
-        labels = store.save(nxt, r)
-        changed = labels.where(F.col("changed")).limit(1).count()
-    return labels.select("id", F.col("label").alias("component"))
+    roots = component_roots(graph.edges.select("src", "dst"), state_dir)
+    return graph.vertices.select("id").join(roots, on="id", how="left").select(
+        "id", F.coalesce("component", "id").alias("component"))
 
 
 def component_sizes(graph: Graph, components: DataFrame) -> DataFrame:

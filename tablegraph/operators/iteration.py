@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablegraph.session import join_path
+from tablegraph.session import delete_folder, join_path, list_folder, path_exists
 
 
 class RoundStore:
@@ -22,6 +21,7 @@ class RoundStore:
         self.folder = folder
         self.rounds_path = join_path(folder, "rounds")
         self.meta_path = join_path(folder, "meta")
+        self._written: set[int] = set()
 
     def check_meta(self, meta: dict) -> None:
         """Record ``meta`` for a new folder, or make sure it matches the saved one."""
@@ -38,14 +38,15 @@ class RoundStore:
                 f"saved rounds in {self.folder} belong to other input ({saved.asDict()} != {meta})"
             )
 
-    def latest(self, at_most: int) -> int:
-        """The highest saved round not above ``at_most``, or 0 when none is saved."""
-        try:
-            saved = self.spark.read.parquet(self.rounds_path)
-        except AnalysisException:
-            return 0
-        row = saved.where(F.col("round") <= at_most).agg(F.max("round").alias("r")).first()
-        return int(row["r"]) if row and row["r"] is not None else 0
+    def latest(self, at_most: int | None = None) -> int:
+        """The highest whole round not above ``at_most``, or 0 when none is saved.
+
+        A round counts only with the marker that Spark writes last, so one that a lost
+        driver left half written is ignored.
+        """
+        whole = [int(p.rpartition("round=")[2]) for p in list_folder(self.spark, self.rounds_path)
+                 if path_exists(self.spark, join_path(p, "_SUCCESS"))]
+        return max([r for r in whole if at_most is None or r <= at_most], default=0)
 
     def _round_path(self, round_no: int) -> str:
         return join_path(self.rounds_path, f"round={round_no}")
@@ -60,4 +61,11 @@ class RoundStore:
         a failure replaces its partial output instead of adding to it.
         """
         df.write.mode("overwrite").parquet(self._round_path(round_no))
+        self._written.add(round_no)
         return self.load(round_no)
+
+    def drop(self, round_no: int) -> None:
+        """Delete a round, if this store wrote it."""
+        if round_no in self._written:
+            delete_folder(self.spark, self._round_path(round_no))
+            self._written.discard(round_no)

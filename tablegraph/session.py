@@ -50,6 +50,29 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, through which the cluster's own stores are reached."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths directly inside a folder; none when it does not exist."""
+    p, fs = _hadoop_path(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table. Callers pass only folders that they wrote in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the reliable checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)

@@ -227,3 +227,32 @@ def test_converged_pagerank_with_hubs_matches_plain(spark):
     split = {r.id: (r.pagerank, r.rounds) for r in
              algorithms.pagerank_until_converged(g, tol=1e-6, hub_out=10).collect()}
     assert all(abs(plain[v][0] - split[v][0]) < 1e-9 and plain[v][1] == split[v][1] for v in plain)
+
+
+@pytest.mark.parametrize("n", [1_000, 100_000])
+def test_long_path_with_shuffled_ids_is_one_component(spark, monkeypatch, n):
+    """The rounds follow the logarithm of the path's length, also when ids jump about."""
+    rounds = []
+    save = RoundStore.save
+    monkeypatch.setattr(RoundStore, "save", lambda self, df, r: rounds.append(r) or save(self, df, r))
+    ids = list(range(n))
+    random.Random(1).shuffle(ids)
+    pairs = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    found = algorithms.component_roots(pairs)
+    assert found.count() == n and [r[0] for r in found.select("component").distinct().collect()] == [0]
+    assert max(rounds) <= 2 * math.log2(n)
+
+
+def test_half_written_round_is_ignored_and_other_graph_refused(spark, tmp_path):
+    state = str(tmp_path / "state")
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(20)], "src long, dst long")
+    expected = sorted(algorithms.component_roots(pairs, state).collect())
+    last = max((tmp_path / "state" / "rounds").iterdir(), key=lambda p: int(p.name.split("=")[1]))
+    half = last.with_name("round=99")
+    half.mkdir()
+    part = next(last.glob("part-*"))
+    (half / part.name).write_bytes(part.read_bytes())
+    assert sorted(algorithms.component_roots(pairs, state).collect()) == expected
+    other = spark.createDataFrame([(i, i + 2) for i in range(20)], "src long, dst long")
+    with pytest.raises(ValueError):
+        algorithms.component_roots(other, state)
