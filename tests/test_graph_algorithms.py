@@ -1,3 +1,6 @@
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from fixtures import (
 )
 from tablegraph.operators import algorithms, features
 from tablegraph.operators.graph import Graph, undirected_edges
+from tablegraph.operators.iteration import RoundStore
 from tablegraph.plans import graphs
 
 
