@@ -90,13 +90,14 @@ def standard_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(rows: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000, seed: int = 7) -> list[str]:
+def order_rules(docs: DataFrame, rules: Mapping[str, Column], text: str = "text", sample_rows: int = 2000,
+                seed: int = 7) -> list[str]:
     """Names of the rules, most rejections per second first.
 
     ``sample_rows`` bounds the expected size of the sample on which each rule is timed.
     """
-    total = rows.select(F.lit(1)).count()
-    sample = rows.sample(min(1.0, sample_rows / max(total, 1)), seed).select(
+    chosen = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed)
+    sample = measured(chosen, text).select(
         "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").persist()
     try:
         seen = sample.count()
@@ -120,7 +121,7 @@ def apply_rules(docs: DataFrame, text: str = "text", rules: Mapping[str, Column]
     rules = standard_rules() if rules is None else rules
     rows = measured(docs, text)
     reject = base_failed()
-    for name in order_rules(rows, rules, sample_rows):
+    for name in order_rules(docs, rules, text, sample_rows):
         reject = reject | rules[name]  # the right side runs only where the left is false
     return rows.select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        base_failed().alias("base_failed"), (~reject).alias("kept"))

@@ -46,7 +46,7 @@ def test_verdict_is_that_of_all_rules_in_any_order(spark, sf0001):
 def test_strict_and_cheap_rules_come_first(spark):
     docs = spark.createDataFrame([("word " * 30,)] * 50, "text string")
     never = F.length(F.regexp_replace("text", "(w|o)+r?", "")) < 0
-    order = rules.order_rules(rules.measured(docs), {"never": never, "always": F.col("n_words") > 0})
+    order = rules.order_rules(docs, {"never": never, "always": F.col("n_words") > 0})
     assert order == ["always", "never"]
 
 
