@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,23 +22,79 @@ from pyspark.sql import types as T
 from tablegraph.llm.mixing import running_total
 
 
-def encoder(tokenizer_file: str, end_id: int | None):
-    """A column function: text to token ids, with ``end_id`` after each document."""
-    end = [] if end_id is None else [end_id]
+class Encoder:
+    """Encodes texts with a tokenizer, and each word only once where that is the same.
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    Many tokenizers drop white space and never look past it, so a text's ids are those of its
+    words in a row. For these the ids of words are remembered, up to ``most`` words; texts
+    then cost a look-up per word. Other tokenizers get the whole texts.
+    """
+
+    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        for batch in texts:
-            rows = []
-            for i in range(0, len(batch), 256):
-                part = [t or "" for t in batch.slice(i, 256).to_pylist()]
-                rows += [np.array(e.ids + end, np.int32)
-                         for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            yield pa.array(rows, pa.list_(pa.int32()))
+        self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
+        whole, *parts = self._plain(["It's  a\ttest,\n ok ", "It's", "a", "test,", "ok"])
+        self.by_word = whole == [i for p in parts for i in p]
+        self._forget()
+
+    def _plain(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words, many in one text; a token belongs to the word in which it starts."""
+        ids, counts = [self.ids], []
+        for i in range(0, len(words), 2000):
+            part = words.slice(i, 2000).to_pylist()
+            starts = np.cumsum([0] + [len(w) + 1 for w in part[:-1]])
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            ids.append(np.array(found.ids, np.int32))
+            counts.append(np.bincount(np.searchsorted(starts, at, "right") - 1, minlength=len(part)))
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
+
+    def encode(self, texts: pa.Array, end: list[int]) -> pa.Array:
+        """Lists of ids, each followed by those of ``end``."""
+        if not self.by_word:
+            return pa.array([np.array(x + end, np.int32) for x in self._plain(texts.to_pylist())],
+                            pa.list_(pa.int32()))
+        split = pc.ascii_split_whitespace(texts)
+        coded = pc.dictionary_encode(split.flatten())
+        if len(self.words) > self.most:
+            self._forget()
+        place = pc.index_in(coded.dictionary, value_set=self.words)
+        new, place = place.is_null().to_numpy(zero_copy_only=False), place.fill_null(0).to_numpy().copy()
+        place[new] = len(self.words) + np.arange(new.sum())
+        if new.any():
+            self._learn(coded.dictionary.filter(pa.array(new)))
+        word = place[coded.indices.to_numpy()]
+        first, count = self.ends[word], self.ends[word + 1] - self.ends[word]
+        done = np.r_[0, np.cumsum(count)]
+        ids = self.ids[np.arange(done[-1]) + np.repeat(first - done[:-1], count)]
+        bounds = done[np.r_[0, np.cumsum(split.value_lengths().to_numpy())]]
+        ids = np.insert(ids, np.repeat(bounds[1:], len(end)), end * len(texts))
+        return pa.ListArray.from_arrays((bounds + len(end) * np.arange(len(bounds))).astype(np.int32), ids)
+
+
+@lru_cache(2)
+def load_encoder(tokenizer_file: str) -> Encoder:
+    """The tokenizer, read once in each Python worker, with the words it remembers."""
+    return Encoder(tokenizer_file)
+
+
+def encoded(tokenizer_file: str, end_id: int | None):
+    """A column function: text to token ids, with ``end_id`` after each document."""
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        known, end = load_encoder(tokenizer_file), [] if end_id is None else [end_id]
+        parts = [known.encode(texts.slice(i, 3000), end) for i in range(0, len(texts), 3000)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode
 
@@ -51,8 +108,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     smaller than their ids. ``tokenizer_file`` must be readable on every executor.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = encoder(tokenizer_file, end_id)
-    rows = (docs.select(F.col(f"`{key}`").alias(key), F.col(f"`{text}`").alias("text"))
+    ids = encoded(tokenizer_file, end_id)
+    rows = (docs.select(F.col(f"`{key}`").alias(key), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
             .repartitionByRange(parts, key).sortWithinPartitions(key)
             .select(key, ids("text").alias("ids")))
     (rows.select(key, F.size("ids").cast("long").alias("n_tokens"), "ids").write
