@@ -77,3 +77,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the reliable checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def tabulate(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table and read it back.
+
+    Unlike a checkpoint, the table tells Spark its size, so a join can broadcast it when it is
+    small and shuffle it when it is not.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
