@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.llm.rules import SPACE
 from tablegraph.operators.sampling import number_rows
-from tablegraph.session import materialize, scratch_path
+from tablegraph.session import materialize, tabulate
 
 
 def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
@@ -73,18 +73,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     repeated rows are documents of their own, an empty table gives an empty result, and the
     same input gives the same mix.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "mix-sizes")
     words = F.size(F.array_remove(F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), SPACE, -1), ""))
-    docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{source}`").alias("source"),
-                words.cast("long").alias("size")).write.parquet(path)
-    sizes = spark.read.parquet(path)
+    sizes = tabulate(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{source}`").alias("source"),
+                                 words.cast("long").alias("size")), "mix-sizes")
     targets = source_targets(sizes, weights, share, passes)
     queue = running_total(sizes, [F.col("source").asc_nulls_last(), F.xxhash64("id", F.lit(seed)), "id"],
                           "size", "before")
     first = queue.groupBy("source").agg(F.min("before").alias("first"))
     first = first.withColumnRenamed("source", "named")
     facts = targets.join(first, F.col("source").eqNullSafe(F.col("named"))).drop("source")
+    facts = tabulate(facts, "mix-sources")  # of known size, so that a large source need not move
     middle = F.col("before") - F.col("first") + F.col("size") / 2
     timed = queue.join(facts, F.col("source").eqNullSafe(F.col("named"))).select(
         "id", "size", "source_size", "target",
