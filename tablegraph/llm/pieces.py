@@ -155,11 +155,10 @@ def load_pieces(model_file: str) -> Pieces:
 def _encode_whole(model_file: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        model, rows = load_pieces(model_file).model, []
-        for i in range(0, len(texts), 256):
-            part = [t or "" for t in texts.slice(i, 256).to_pylist()]
-            rows += [np.array(x, np.int32) for x in model.encode(part, num_threads=1)]
-        return pa.array(rows, pa.list_(pa.int32()))
+        model = load_pieces(model_file).model
+        rows = [np.array(model.encode(t.as_py()), np.int32) for t in texts]
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(rows) if rows else np.empty(0, np.int32))
 
     return encode
 
@@ -238,9 +237,8 @@ def decode_pieces(model_file: str):
     """A column function: ids to text."""
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        model, texts = load_pieces(model_file).model, []
-        for i in range(0, len(ids), 256):
-            texts += model.decode([x or [] for x in ids.slice(i, 256).to_pylist()], num_threads=1)
-        return pa.array(texts, pa.string())
+        model, flat = load_pieces(model_file).model, ids.flatten().to_numpy()
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        return pa.array([model.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decode
