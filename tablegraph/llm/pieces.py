@@ -20,9 +20,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegraph.llm.tokens import WordMemory
 from tablegraph.session import scratch_path
 
 _SPACE = "▁"  # stands for a space in pieces
@@ -46,6 +48,8 @@ class Pieces:
         self._skip = len(self.model.encode(_GUARD))
         self.raw = lru_cache(1 << 17)(self._raw)
         self.fits = lru_cache(1 << 17)(self._fits)
+        self.memory = WordMemory(self._words)
+        self.bytes = pa.array([self._bytes_of(i, p) for i, p in enumerate(known)], pa.binary())
 
     def _raw(self, text: str) -> tuple[int, ...]:
         """Ids of normalised text, without the space that the model puts before a text."""
@@ -54,6 +58,34 @@ class Pieces:
     def _fits(self, a: str, b: str) -> bool:
         return self.raw(a + b) == self.raw(a) + self.raw(b)
 
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        rows = [self.model.encode(w) if w else [] for w in words]
+        return np.array([i for r in rows for i in r], np.int32), np.array([len(r) for r in rows])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of whole texts. No piece crosses the start of a word, so where single spaces
+        part the words, a text's ids are those of its words, which are remembered."""
+        apart = pc.invert(pc.match_substring_regex(texts, f"^ |  | $|{_SPACE}")).to_numpy(zero_copy_only=False)
+        ids, bounds = self.memory.encode(pc.split_pattern(texts.filter(pa.array(apart)), " "))
+        rows, found = iter(np.split(ids, bounds[1:-1])), []
+        for plain, text in zip(apart, texts, strict=True):
+            found.append(next(rows) if plain else np.array(self.model.encode(text.as_py()), np.int32))
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.empty(0, np.int32))
+
+    def _bytes_of(self, i: int, piece: str) -> bytes:
+        if self.model.is_byte(i):
+            return bytes([int(piece[3:5], 16)])
+        if self.model.is_control(i):
+            return b""
+        return (" \u2047 " if self.model.is_unknown(i) else piece.replace(_SPACE, " ")).encode()
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """Texts of id lists: the pieces' bytes in a row, less the space put before each text."""
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, self.bytes.take(ids.flatten())), b"")
+        return pa.array([t.removeprefix(b" ").decode(errors="replace") for t in joined.to_pylist()], pa.string())
+
     def single(self, text: str) -> bool:
         """Whether the text is one piece: a character, or a piece that encodes as itself."""
         return len(text) == 1 or (text in self.known and len(self.raw(text)) == 1)
@@ -155,10 +187,8 @@ def load_pieces(model_file: str) -> Pieces:
 def _encode_whole(model_file: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        model = load_pieces(model_file).model
-        rows = [np.array(model.encode(t.as_py()), np.int32) for t in texts]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(rows) if rows else np.empty(0, np.int32))
+        pieces = load_pieces(model_file)
+        return pa.concat_arrays([pieces.encode(texts.slice(i, 3000)) for i in range(0, max(len(texts), 1), 3000)])
 
     return encode
 
@@ -237,8 +267,7 @@ def decode_pieces(model_file: str):
     """A column function: ids to text."""
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        model, flat = load_pieces(model_file).model, ids.flatten().to_numpy()
-        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
-        return pa.array([model.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+        pieces = load_pieces(model_file)
+        return pa.concat_arrays([pieces.decode(ids.slice(i, 1000)) for i in range(0, max(len(ids), 1), 1000)])
 
     return decode

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -22,62 +23,77 @@ from pyspark.sql import types as T
 from tablegraph.llm.mixing import running_total
 
 
+class WordMemory:
+    """Remembers the ids of words, so that each distinct word is encoded once in a while.
+
+    ``learn`` takes new words and returns their ids in a row and the number of each. Past
+    ``most`` words the memory starts again.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
+        self.learn, self.most = learn, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts given as lists of words, and where each text's ids begin and end."""
+        coded = pc.dictionary_encode(texts.flatten())
+        if len(self.words) > self.most:
+            self._forget()
+        place = pc.index_in(coded.dictionary, value_set=self.words)
+        new, place = place.is_null().to_numpy(zero_copy_only=False), place.fill_null(0).to_numpy().copy()
+        place[new] = len(self.words) + np.arange(new.sum())
+        if new.any():
+            words = coded.dictionary.filter(pa.array(new))
+            ids, counts = self.learn(words.to_pylist())
+            self.words = pa.concat_arrays([self.words, words])
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        word = place[coded.indices.to_numpy()]
+        first, count = self.ends[word], self.ends[word + 1] - self.ends[word]
+        done = np.r_[0, np.cumsum(count)]
+        ids = self.ids[np.arange(done[-1]) + np.repeat(first - done[:-1], count)]
+        return ids, done[np.r_[0, np.cumsum(texts.value_lengths().to_numpy())]]
+
+
 class Encoder:
     """Encodes texts with a tokenizer, and each word only once where that is the same.
 
     Many tokenizers drop white space and never look past it, so a text's ids are those of its
-    words in a row. For these the ids of words are remembered, up to ``most`` words; texts
-    then cost a look-up per word. Other tokenizers get the whole texts.
+    words in a row. Other tokenizers get the whole texts.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
+        self.tokenizer, self.memory = Tokenizer.from_file(tokenizer_file), WordMemory(self._words)
         whole, *parts = self._plain(["It's  a\ttest,\n ok ", "It's", "a", "test,", "ok"])
         self.by_word = whole == [i for p in parts for i in p]
-        self._forget()
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _forget(self) -> None:
-        self.words, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
-
-    def _learn(self, words: pa.Array) -> None:
-        """Encode new words, many in one text; a token belongs to the word in which it starts."""
-        ids, counts = [self.ids], []
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Many words are encoded as one text; a token belongs to the word in which it starts."""
+        ids, counts = [], []
         for i in range(0, len(words), 2000):
-            part = words.slice(i, 2000).to_pylist()
+            part = words[i:i + 2000]
             starts = np.cumsum([0] + [len(w) + 1 for w in part[:-1]])
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
             at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
             ids.append(np.array(found.ids, np.int32))
             counts.append(np.bincount(np.searchsorted(starts, at, "right") - 1, minlength=len(part)))
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids = np.concatenate(ids)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
+        return np.concatenate(ids), np.concatenate(counts)
 
     def encode(self, texts: pa.Array, end: list[int]) -> pa.Array:
         """Lists of ids, each followed by those of ``end``."""
         if not self.by_word:
             return pa.array([np.array(x + end, np.int32) for x in self._plain(texts.to_pylist())],
                             pa.list_(pa.int32()))
-        split = pc.ascii_split_whitespace(texts)
-        coded = pc.dictionary_encode(split.flatten())
-        if len(self.words) > self.most:
-            self._forget()
-        place = pc.index_in(coded.dictionary, value_set=self.words)
-        new, place = place.is_null().to_numpy(zero_copy_only=False), place.fill_null(0).to_numpy().copy()
-        place[new] = len(self.words) + np.arange(new.sum())
-        if new.any():
-            self._learn(coded.dictionary.filter(pa.array(new)))
-        word = place[coded.indices.to_numpy()]
-        first, count = self.ends[word], self.ends[word + 1] - self.ends[word]
-        done = np.r_[0, np.cumsum(count)]
-        ids = self.ids[np.arange(done[-1]) + np.repeat(first - done[:-1], count)]
-        bounds = done[np.r_[0, np.cumsum(split.value_lengths().to_numpy())]]
+        ids, bounds = self.memory.encode(pc.ascii_split_whitespace(texts))
         ids = np.insert(ids, np.repeat(bounds[1:], len(end)), end * len(texts))
         return pa.ListArray.from_arrays((bounds + len(end) * np.arange(len(bounds))).astype(np.int32), ids)
 
