@@ -188,10 +188,13 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
         start = store.latest(rounds)
         if start:
             ranks = store.load(start)
+        links.count()  # fills the cache, so that no round is planned to shuffle the links
     for r in range(start + 1, rounds + 1):
         ranks = _rank_step(links, ranks, keys, reset, parts)
         if store is not None and (r % save_every == 0 or r == rounds):
             ranks = store.save(ranks, r)
+    if store is not None:
+        links.unpersist()
     return _scale(ranks.select(*keys, "id", "pagerank"), keys)
 
 
@@ -272,6 +275,8 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
         step = _rank_step(links, ranks.drop("delta"), [], reset, parts, with_old=True)
         ranks = store.save(step, r)
         delta = ranks.agg(F.max("delta")).first()[0] or 0.0
+        store.drop(r - 1)
+    links.unpersist()
     return _scale(ranks.select("id", "pagerank"), []).withColumn("rounds", F.lit(r))
 
 
@@ -370,27 +375,38 @@ def _simple_edges(graph: Graph) -> DataFrame:
     ).distinct()
 
 
-def _triangles(simple: DataFrame) -> DataFrame:
-    """Every triangle once, as ``(u, v, w)``, from distinct undirected pairs ``a < b``."""
+def _oriented(simple: DataFrame) -> DataFrame:
+    """Each link as ``u, v``, from the end with fewer links to the one with more."""
     deg = simple.select(F.explode(F.array("a", "b")).alias("x")).groupBy("x").agg(
         F.count(F.lit(1)).alias("d"))
     da = deg.select(F.col("x").alias("a"), F.col("d").alias("da"))
     db = deg.select(F.col("x").alias("b"), F.col("d").alias("db"))
     e = simple.join(da, on="a").join(db, on="b")
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    oriented = e.select(
+    return e.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
     )
-    oriented = materialize(oriented)
+
+
+def _closed(oriented: DataFrame, simple: DataFrame, part: float = 1.0, seed: int = 42) -> DataFrame:
+    """Pairs of links from one vertex whose ends are linked: every triangle once, as
+    ``(u, v1, v2)``. With ``part`` below 1, only that share of the pairs is looked up."""
     e1 = oriented.select("u", F.col("v").alias("v1"))
     e2 = oriented.select("u", F.col("v").alias("v2"))
     wedges = e1.join(e2, on="u").where(F.col("v1") < F.col("v2"))
+    if part < 1:
+        wedges = wedges.where(F.pmod(F.xxhash64("u", "v1", "v2", F.lit(seed)), F.lit(1 << 40)) < int(part * (1 << 40)))
     return wedges.join(
         simple.select(F.col("a").alias("v1"), F.col("b").alias("v2")), on=["v1", "v2"], how="left_semi"
     ).select("u", "v1", "v2")
 
 
+def _triangles(simple: DataFrame) -> DataFrame:
+    """Every triangle once, from distinct undirected pairs ``a < b``."""
+    return _closed(materialize(_oriented(simple)), simple)
+
+
 def triangle_count(graph: Graph) -> DataFrame:
     """``id, count``: triangles through each vertex, direction, repeats and loops ignored."""
     tri = _triangles(_simple_edges(graph))
@@ -405,25 +421,26 @@ def total_triangles(graph: Graph) -> DataFrame:
     return _triangles(_simple_edges(graph)).agg(F.count(F.lit(1)).cast("double").alias("num_triangles"))
 
 
-def approx_triangle_total(graph: Graph, edge_budget: int = 1_000_000, seed: int = 42) -> DataFrame:
-    """Estimate of the triangle total by colour sampling (Pagh and Tsourakakis, 2012).
+def approx_triangle_total(graph: Graph, error: float = 0.05, seed: int = 42) -> DataFrame:
+    """One row, ``num_triangles``: an estimate within ``error`` of the total, relative.
 
-    Vertices get one of ``c`` colours by a seeded hash; only edges whose ends share a
-    colour are kept (about ``1/c`` of them), their triangles are counted exactly, and the
-    count is scaled by ``c^2``. ``c`` is the smallest number that brings the kept edges
-    within ``edge_budget``; a graph already within budget is counted exactly (c = 1).
+    Every triangle shows once as a pair of links that leave its lowest-ranked vertex. A seeded
+    hash samples such pairs before they are looked up, and the closed ones are scaled up. The
+    estimate's spread depends only on how many closed pairs were seen, so the sample grows
+    until there are enough for four standard deviations within ``error``, or until it holds
+    all pairs. The same rule holds for every graph.
     """
     simple = materialize(_simple_edges(graph))
-    n = simple.count()
-    colours = max(1, -(-n // max(1, edge_budget)))
-    if colours == 1:
-        kept = simple
-    else:
-        def colour(c: Column) -> Column:
-            return F.pmod(F.xxhash64(c, F.lit(seed)), F.lit(colours))
-        kept = simple.where(colour(F.col("a")) == colour(F.col("b")))
-    return _triangles(kept).agg(
-        (F.count(F.lit(1)) * F.lit(float(colours * colours))).alias("num_triangles"))
+    oriented = materialize(_oriented(simple))
+    enough = (4 / error) ** 2
+    pairs = oriented.groupBy("u").agg(F.count(F.lit(1)).cast("double").alias("d")).agg(
+        F.sum(F.col("d") * (F.col("d") - 1) / 2)).first()[0] or 0.0
+    part = min(1.0, 2 * enough / max(pairs, 1.0))
+    while True:
+        closed = _closed(oriented, simple, part, seed).count()
+        if closed >= enough or part >= 1:
+            return graph.vertices.sparkSession.createDataFrame([(closed / part,)], "num_triangles double")
+        part = min(1.0, part * min(100.0, 1.5 * enough / max(closed, 1)))
 
 
 def local_clustering(graph: Graph) -> DataFrame:

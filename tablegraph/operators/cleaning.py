@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, TARGET, all_of, col, complete, finite, numeric_columns
-from tablegraph.session import materialize
+from tablegraph.session import tabulate
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -75,16 +75,18 @@ def sigma_filter(df: DataFrame, features: Sequence[str] = FEATURES, n_sigma: flo
                 conds.append(_within(f, mean - n_sigma * std, mean + n_sigma * std))
         return df.where(all_of(conds))
 
+    # The cache serves the bounds alone. It is released before the result is planned, so
+    # that the result reads the source, with the bounds as pushed filters.
     base = df.persist(StorageLevel.MEMORY_AND_DISK)
     conds: list[Column] = []
-    for f in features:
-        current = base.where(all_of(conds)) if conds else base
-        row = current.agg(*_bounds_exprs(f)).first()
-        if _usable_bounds(row["n"], row["mean"], row["std"]):
-            conds.append(_within(f, row["mean"] - n_sigma * row["std"],
-                                 row["mean"] + n_sigma * row["std"]))
-    # The returned plan reads the source again with literal filters; the cache only
-    # served the bound computations.
+    try:
+        for f in features:
+            row = base.where(all_of(conds)).agg(*_bounds_exprs(f)).first()
+            if _usable_bounds(row["n"], row["mean"], row["std"]):
+                conds.append(_within(f, row["mean"] - n_sigma * row["std"],
+                                     row["mean"] + n_sigma * row["std"]))
+    finally:
+        base.unpersist()
     return df.where(all_of(conds)) if conds else df
 
 
@@ -93,8 +95,8 @@ def sigma_filter_by_group(df: DataFrame, group: str, features: Sequence[str] = F
     """Sequential three-sigma filter with bounds taken separately within each group.
 
     Each round aggregates the surviving rows per group and adds that feature's bounds to
-    a small per-group table, which is checkpointed so the plan stays flat. Rows are
-    filtered by joining that table back on the group key.
+    a small per-group table. It is written and read back, so that Spark knows how small it is
+    and sends it to the rows instead of moving them. The last plan reads the source.
     """
     features = list(features)
     base = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -122,8 +124,10 @@ def sigma_filter_by_group(df: DataFrame, group: str, features: Sequence[str] = F
         )
         # Groups that lost every row drop out of the inner join, which is what we want.
         bounds = new if bounds is None else bounds.join(new, on=group, how="inner")
-        bounds = materialize(bounds)
+        bounds = tabulate(bounds, "group-bounds")
         done.append(f)
+    base.unpersist()
+    base = df
     return survivors()
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,11 @@ from tablegraph.functions.columns import FEATURES, col, finite
 _INF = float("inf")
 
 
+def named_rows(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
+    """One row per name, with its ``position``."""
+    return spark.createDataFrame(list(enumerate(names)), f"position int, {column} string")
+
+
 def _inline(df: DataFrame, structs: list[Column], keep: Sequence[str] = ()) -> DataFrame:
     """Turn a list of struct columns of each row into one row per struct."""
     return df.select(*[F.col(k) for k in keep], F.inline(F.array(*structs)))
@@ -42,7 +47,6 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     if columns is None:
         columns = [n for n, t in fields.items()
                    if isinstance(t, (T.NumericType, T.StringType))]
-    order = {name: i for i, name in enumerate(columns)}
     numeric = [c for c in columns if not isinstance(fields[c], T.StringType)]
     text = [c for c in columns if isinstance(fields[c], T.StringType)]
     parts = []
@@ -68,8 +72,10 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    pos = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(order[c]))])
-    return out.orderBy(pos[F.col("column")])
+    names = named_rows(df.sparkSession, columns, "column")
+    # From the names, so that a table without rows still has a row per column.
+    return names.join(out, "column", "left").orderBy("position").select(
+        "column", F.coalesce("count", F.lit(0)).alias("count"), *out.columns[2:])
 
 
 # ---------------------------------------------------------------------------------------
@@ -80,7 +86,7 @@ PROFILE_STATS = ["mean", "std", "min", "max", "range", "skewness", "kurtosis", "
 
 
 def profile_columns(keep: Sequence[str]) -> list[Column]:
-    n, mean, std = F.col("n"), F.col("mean_"), F.col("std_")
+    n, mean, std = F.coalesce("n", F.lit(0)), F.col("mean_"), F.col("std_")
     lo, hi = F.col("min_"), F.col("max_")
     few = n < 2
     # Skewness and kurtosis are undefined for a constant column; they count as 0 there.
@@ -133,6 +139,8 @@ def column_profile(df: DataFrame, features: Sequence[str] = FEATURES,
         F.min("v").alias("min_"), F.max("v").alias("max_"),
         F.skewness("v").alias("skew_"), F.kurtosis("v").alias("kurt_"),
     )
+    if not keep:  # every feature has a row, in the given order, also when the table has none
+        agg = named_rows(df.sparkSession, features, "feature").join(agg, "feature", "left").orderBy("position")
     return agg.select(*profile_columns(keep))
 
 
@@ -192,7 +200,7 @@ def _pearson(long: DataFrame, keep: Sequence[str], features: Sequence[str]) -> D
 
 
 def correlation_pairs(df: DataFrame, features: Sequence[str] = FEATURES, threshold: float = 0.5,
-                      group: str | None = None, with_counts: bool = False) -> DataFrame:
+                      group: str | None = None, with_counts: bool = False, nulls: str = "keep") -> DataFrame:
     """Pearson r of every feature pair over all rows of ``df``, kept when |r| >= threshold.
 
     Rows are unpivoted to one row per feature pair and aggregated per pair (population
@@ -200,9 +208,12 @@ def correlation_pairs(df: DataFrame, features: Sequence[str] = FEATURES, thresho
     values), all combined map-side in one pass. Pairs with a constant or non-finite
     column have no finite r and are dropped. Output ``col1, col2, correlation`` (earlier
     feature first), plus ``n_rows`` with ``with_counts`` and the group column with
-    ``group``.
+    ``group``. ``nulls="zero"`` reads NULL and NaN as 0.
     """
     keep = [group] if group else []
+    if nulls == "zero":
+        df = df.select(*keep, *[F.coalesce(F.nanvl(col(f).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(f)
+                                for f in features])
     out = _pearson(pair_rows(df, features, keep), keep, features).where(
         (F.col("n_rows") >= 2) & finite(F.col("correlation"))
         & (F.abs(F.col("correlation")) >= threshold)

@@ -37,6 +37,17 @@ def graph_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return write_graph(Graph(vertices, good), join_path(out, "graph")).edges
 
 
+def write_property_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both tables of the graph under one folder, in place of a graph that is there.
+
+    Returns all rows as read back: ``part`` tells vertices from edges, and the columns of the
+    other table are NULL.
+    """
+    g = write_graph(property_graph(spark, data_dir), out_dir or scratch_path(spark, "graph"))
+    return g.vertices.select(F.lit("vertex").alias("part"), "*").unionByName(
+        g.edges.select(F.lit("edge").alias("part"), "*"), allowMissingColumns=True)
+
+
 def induced_subgraph(spark: SparkSession, data_dir: str, max_nodes: int = 100,
                      out_dir: str | None = None) -> DataFrame:
     """Edge rows among the ``max_nodes`` smallest vertex ids; the vertex subset is written."""

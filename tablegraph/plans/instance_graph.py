@@ -9,6 +9,7 @@ complete row; the numbering is computed once per job and shared by vertices and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, KEY, TARGET
 from tablegraph.operators import algorithms, features, graph, sampling
@@ -69,6 +70,12 @@ def instance_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return comps.join(numbered.select("id", KEY), on="id").select("id", KEY, "component")
 
 
+def instance_graph_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct record keys of each cluster; several keys mark repeat measurements."""
+    return instance_graph_components(spark, data_dir).groupBy("component").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct(KEY).alias("n_keys"))
+
+
 def instance_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles through each complete row in the similarity graph."""
     _, g = full_graph(spark, data_dir)

@@ -109,6 +109,22 @@ def correlation_pairs_pairwise(spark: SparkSession, data_dir: str, threshold: fl
     return statistics.correlation_pairs_pairwise(n_rows(spark, data_dir), FEATURES, threshold)
 
 
+def correlation_pairs_zero(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Feature pairs correlated over all rows, with missing values read as 0."""
+    return statistics.correlation_pairs(n_rows(spark, data_dir), FEATURES, threshold, nulls="zero")
+
+
+def mutual_info_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual information and Pearson r of all 105 feature pairs over the cleaned rows, to
+    find dependence that correlation misses. A measure that is undefined is NULL."""
+    rows = cleaned_rows(spark, data_dir)
+    names = spark.createDataFrame([(FEATURES[i], FEATURES[j]) for i, j in statistics.feature_pairs(FEATURES)],
+                                  "col1 string, col2 string")
+    shared = statistics.mutual_info_pairs(rows, FEATURES, bins=10).withColumnRenamed("mi", "mutual_information")
+    linear = statistics.correlation_pairs(rows, FEATURES, threshold=0.0)
+    return names.join(shared, ["col1", "col2"], "left").join(linear, ["col1", "col2"], "left")
+
+
 def correlation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average, extremes and spread of the kept |r|, strong/moderate counts and density."""
     return statistics.correlation_summary(correlation_pairs(spark, data_dir), n_features=16)

@@ -148,8 +148,7 @@ def test_property_graph_matches_brute_force(spark, sf001):
     tri, total, adj = triangles_brute_force(vertices, edges)
     got = as_dict(algorithms.triangle_count(g), "id", "count")
     assert got == tri
-    approx = algorithms.approx_triangle_total(g, edge_budget=10 ** 9).first()[0]
-    assert approx == total
+    assert algorithms.approx_triangle_total(g).first()[0] == total  # too few to sample from
 
     deg = as_dict(algorithms.degrees(g), "id", "degree")
     assert sum(deg.values()) == 2 * len(edges)
@@ -175,10 +174,15 @@ def test_converged_pagerank_is_a_fixed_point(spark, sf0001):
 def test_colour_sampled_triangle_estimate_is_close(spark, sf001):
     g = graphs.property_graph(spark, sf001)
     exact = algorithms.total_triangles(g).first()[0]
-    simple = undirected_edges(g.edges).count()
-    estimate = algorithms.approx_triangle_total(g, edge_budget=simple // 2).first()[0]
-    assert estimate != exact or exact == 0
-    assert abs(estimate - exact) <= 0.35 * exact
+    assert abs(algorithms.approx_triangle_total(g).first()[0] - exact) <= 0.05 * exact
+
+
+def test_sampled_triangles_are_within_the_error(spark):
+    """A complete graph of 80 vertices has 82,160 triangles, far more than a sample needs."""
+    g = graph_of(spark, 80, [(i, j) for i in range(80) for j in range(i)])
+    for seed in range(3):
+        estimate = algorithms.approx_triangle_total(g, seed=seed).first()[0]
+        assert estimate != 82160 and abs(estimate - 82160) <= 0.05 * 82160
 
 
 def test_component_sizes_add_up(spark, sf0001):
