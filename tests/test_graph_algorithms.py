@@ -171,7 +171,7 @@ def test_converged_pagerank_is_a_fixed_point(spark, sf0001):
     assert max(abs(r.pagerank - ref[r.id]) for r in got) < 1e-5
 
 
-def test_colour_sampled_triangle_estimate_is_close(spark, sf001):
+def test_triangle_estimate_is_close(spark, sf001):
     g = graphs.property_graph(spark, sf001)
     exact = algorithms.total_triangles(g).first()[0]
     assert abs(algorithms.approx_triangle_total(g).first()[0] - exact) <= 0.05 * exact
