@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.operators.graph import Graph
 from tablegraph.operators.iteration import RoundStore
-from tablegraph.session import materialize, scratch_path
+from tablegraph.session import materialize, scratch_path, tabulate
 
 
 
@@ -123,21 +123,19 @@ def _prepare_links(links: DataFrame, vertices: DataFrame, keys: list[str], parts
                    hub_out: int | None, salts: int) -> tuple[DataFrame, DataFrame]:
     """Links with self-links, hub flags and salt buckets (cached, partitioned by source
     and bucket), and the vertices with their hub flag. A hub has at least ``hub_out``
-    distinct out-links, so there are at most links / hub_out hubs: that bounds the
-    broadcast of the hub list."""
+    distinct out-links. The list of hubs is written as a table, so that Spark knows its size
+    when it plans the joins."""
     if hub_out:
         out = links.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("__n"))
-        hubs = out.where(F.col("__n") >= hub_out).select(*keys, F.col("src").alias("id"),
-                                                           F.lit(True).alias("is_hub"))
+        hubs = tabulate(out.where(F.col("__n") >= hub_out).select(*keys, "src", F.lit(True).alias("is_hub")), "hubs")
+        flagged = vertices.join(hubs.withColumnRenamed("src", "id"), on=keys + ["id"], how="left")
+        plain = links.join(hubs, on=keys + ["src"], how="left")
     else:
-        hubs = vertices.sparkSession.createDataFrame([], vertices.select(*keys, "id").schema).withColumn(
-            "is_hub", F.lit(True))
-    flagged = vertices.join(F.broadcast(hubs), on=keys + ["id"], how="left").select(
-        *keys, "id", F.coalesce(F.col("is_hub"), F.lit(False)).alias("is_hub"))
+        flagged, plain = (df.withColumn("is_hub", F.lit(False)) for df in (vertices, links))
+    is_hub = F.coalesce(F.col("is_hub"), F.lit(False)).alias("is_hub")
+    flagged = flagged.select(*keys, "id", is_hub)
     src_flag = flagged.withColumnRenamed("id", "src")
-    plain = links.join(F.broadcast(hubs.withColumnRenamed("id", "src")), on=keys + ["src"], how="left").select(
-        *keys, "src", "dst", "w", F.lit(False).alias("self"),
-        F.coalesce(F.col("is_hub"), F.lit(False)).alias("is_hub"))
+    plain = plain.select(*keys, "src", "dst", "w", F.lit(False).alias("self"), is_hub)
     plain = plain.withColumn("salt", F.when(F.col("is_hub"), F.pmod(F.xxhash64("dst"), F.lit(salts)))
                              .otherwise(F.lit(0)).cast("int"))
     self_links = src_flag.select(*keys, "src", F.col("src").alias("dst"), F.lit(0.0).alias("w"),

@@ -10,10 +10,9 @@ Two graphs are built from a numeric table:
   correlated pair of columns;
 * the instance graph: one vertex per row, an edge from the earlier-numbered row to the
   later one when their features lie within a Euclidean radius. That edge set is an exact
-  distance self-join. It is computed by grid blocking: the highest-spread features are
-  cut into cells as wide as the radius, each row is copied only to the neighbouring
-  cells its radius-ball can reach, and an equi-join on the cell key is followed by the
-  exact distance test. No pair within the radius is lost, and Spark never plans a
+  distance self-join. Features are cut at quantiles into cells, each row is copied only
+  to the cells its radius-ball can reach, and an equi-join on the cell number is followed
+  by the exact distance test. No pair within the radius is lost, and Spark never plans a
   nested-loop or cartesian join.
 """
 
@@ -23,11 +22,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, TARGET, all_finite, col, sum_of
 
+_SAMPLE_ROWS = 3000  # rows on which the cuts of the similarity join are planned
+_CELL_ROWS = 20_000
+
+
 @dataclass(frozen=True)
 class Graph:
     vertices: DataFrame
@@ -54,17 +58,6 @@ def split_edges(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataF
     return marked.where(ok).select(*cols), marked.where(~ok).select(*cols)
 
 
-def valid_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
-    """The graph on ``vertices`` with the edge rows whose both ends are vertices."""
-    ids = vertices.select("id")
-    good = (
-        edges.join(ids.withColumnRenamed("id", "src"), on="src", how="left_semi")
-        .join(ids.withColumnRenamed("id", "dst"), on="dst", how="left_semi")
-        .select(*edges.columns)
-    )
-    return Graph(vertices, good)
-
-
 def induced_subgraph(graph: Graph, max_nodes: int = 100) -> Graph:
     """The ``max_nodes`` smallest vertex ids and every edge row with both ends among them.
 
@@ -145,53 +138,50 @@ def instance_vertices(numbered: DataFrame, features: Sequence[str] = FEATURES,
     )
 
 
-def _steiner_cells(k: int, reach: float = 1.0) -> float:
-    """Expected cells reached by a ball of ``reach`` radii in k dims, cells one radius wide."""
-    total = 0.0
-    for j in range(k + 1):
-        ball = math.pi ** (j / 2) / math.gamma(j / 2 + 1)
-        total += math.comb(k, j) * ball * reach ** j
-    return total
+def _overlaps(x: np.ndarray, splits: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The interval of each value, and the first and last interval that its radius reaches."""
+    return (np.searchsorted(splits, x, "right"), np.searchsorted(splits, x - radius, "right"),
+            np.searchsorted(splits, x + radius, "left"))
 
 
-def choose_block_dims(stds: Sequence[float], n_rows: int, radius: float,
-                      max_dims: int = 10, reach: float = 1.0) -> list[int]:
-    """Pick which features to block on, largest spread first.
+def choose_splits(sample: np.ndarray, n_rows: int, radius: float, dims: Sequence[int],
+                  max_copies: float = 64.0) -> dict[int, list[float]]:
+    """Where to cut which features, as cut points by feature number.
 
-    Blocking on more features shrinks the candidate pairs (each feature keeps a pair
-    only when the two values are within about a cell and a half) but copies each row to
-    more cells. The estimate balances the two; copies are weighted more because they
-    are shuffled while candidates are filtered in place.
+    Cuts lie at quantiles. Each further cut leaves fewer candidate pairs but copies the rows
+    near it to both of its sides. Starting from none, the cut that lowers the estimated work
+    most is added until none does or a row would have more than ``max_copies`` copies. The
+    estimates come from ``sample``; they decide the pace, never the result.
     """
-    order = sorted(range(len(stds)), key=lambda i: -(stds[i] or 0.0))
-    best, best_cost = [], float(n_rows) * n_rows / 2
-    keep: list[int] = []
-    pass_rate = 1.0
-    for i in order[:max_dims]:
-        s = stds[i] or 0.0
-        if s <= 0 or not math.isfinite(s):
-            continue
-        keep.append(i)
-        pass_rate *= math.erf(1.5 * radius / (2.0 * s))
-        k = len(keep)
-        cost = 10.0 * n_rows * _steiner_cells(k, reach) + pass_rate * n_rows * n_rows / 2
-        if cost < best_cost:
-            best, best_cost = list(keep), cost
-    return best
-
-
-def _extend_offsets(options: Column, limit: Column):
-    """For one partial offset, the partial offsets one feature longer that stay in reach."""
-    def extend(partial: Column) -> Column:
-        def keep(o: Column) -> Column:
-            return partial["g"] + o["g"] < limit
-
-        def grow(o: Column) -> Column:
-            return F.struct(F.concat(partial["off"], F.array(o["o"])).alias("off"),
-                            (partial["g"] + o["g"]).alias("g"))
-
-        return F.transform(F.filter(options, keep), grow)
-    return extend
+    if len(sample) < 2:
+        return {}
+    pairs = sample[:500]
+
+    def measure(d: int, parts: int):
+        splits = np.unique(np.quantile(sample[:, d], np.arange(1, parts) / parts))
+        _, first, last = _overlaps(sample[:, d], splits, radius)
+        own, low, high = _overlaps(pairs[:, d], splits, radius)
+        return splits, last - first + 1, (low[:, None] <= own) & (own <= high[:, None])
+
+    chosen: dict[int, tuple] = {}
+    best = n_rows / 2.0
+    while True:
+        options = []
+        for d in dims:
+            others = [m for k, m in chosen.items() if k != d]
+            copies = np.prod([m[1] for m in others], axis=0) if others else 1.0
+            meet = np.logical_and.reduce([m[2] for m in others]) if others else True
+            for more in (1, 3):  # a single cut through a dense middle may not pay, several can
+                found = measure(d, len(chosen[d][0]) + 1 + more if d in chosen else 1 + more)
+                per_row = float(np.mean(copies * found[1]))
+                # Copies are shuffled while candidates are only looked at, hence the weight.
+                work = 10.0 * per_row + float(np.mean(meet & found[2])) * n_rows / 2
+                if per_row <= max_copies and len(found[0]):
+                    options.append((work, d, found))
+        if not options or min(o[0] for o in options) >= best:
+            return {d: m[0].tolist() for d, m in chosen.items()}
+        best, d, found = min(options, key=lambda o: o[:2])
+        chosen[d] = found
 
 
 def similarity_edges(numbered: DataFrame, features: Sequence[str] = FEATURES,
@@ -202,12 +192,12 @@ def similarity_edges(numbered: DataFrame, features: Sequence[str] = FEATURES,
     ``numbered`` needs ``row_num`` and ``id`` (see ``assign_row_ids``). For each pair of
     rows ``i < j`` (by ``row_num``) whose features are all finite and whose distance d
     satisfies ``1 / (1 + d) > min_similarity``, one edge ``id_i -> id_j`` with
-    ``weight = 1/(1+d)`` and ``distance = d``. ``block_on`` names the features to grid on;
-    by default they are chosen from the features' spread and the row count.
+    ``weight = 1/(1+d)`` and ``distance = d``. ``block_on`` names the features that may be
+    cut into cells; by default all may.
 
-    ``reach`` below 1 trades completeness for speed: rows are copied only to neighbouring
-    cells within ``reach * radius``, so a pair can be missed only when its two rows sit
-    on opposite sides of a cell boundary and farther apart than that. Every returned edge
+    ``reach`` below 1 trades completeness for speed: rows are copied only to cells within
+    ``reach * radius``, so a pair can be missed only when its two rows sit on opposite
+    sides of a cut and farther apart than that. Every returned edge
     still passes the exact distance test.
     """
     features = list(features)
@@ -224,6 +214,19 @@ def block_on_index(features: Sequence[str], block_on: Sequence[str] | None) -> l
     return None if block_on is None else [list(features).index(b) for b in block_on]
 
 
+def _reached(x: Column, cuts: Sequence[float], limit: Column):
+    """For a cell so far, the cells one feature longer that stay within ``limit``."""
+    ends = [-math.inf, *cuts, math.inf]
+    gaps = F.array(*[F.greatest(F.lit(low) - x, x - F.lit(high), F.lit(0.0)) for low, high in zip(ends, ends[1:])])
+
+    def extend(so_far: Column) -> Column:
+        longer = F.transform(gaps, lambda gap, i: F.struct(
+            (so_far["cell"] * (len(cuts) + 1) + i).alias("cell"), (so_far["gap"] + gap * gap).alias("gap")))
+        return F.filter(longer, lambda c: c["gap"] < limit)
+
+    return extend
+
+
 def close_pairs(probe: DataFrame, build: DataFrame, n_features: int, min_similarity: float = 0.5,
                 dims: Sequence[int] | None = None, reach: float = 1.0,
                 ordered: bool = False) -> DataFrame:
@@ -235,42 +238,28 @@ def close_pairs(probe: DataFrame, build: DataFrame, n_features: int, min_similar
     """
     radius = 1.0 / min_similarity - 1.0
     xs = [f"x{i}" for i in range(n_features)]
-    stats = build.agg(F.count(F.lit(1)).alias("n"),
-                      *[F.stddev_samp(x).alias(f"s{i}") for i, x in enumerate(xs)]).first()
-    stds = [stats[f"s{i}"] or 0.0 for i in range(n_features)]
-    if dims is None:
-        dims = choose_block_dims(stds, stats["n"] or 0, radius, reach=reach)
-    dims = list(dims)
-    r = F.lit(radius)
-
-    def cell_of() -> Column:
-        if not dims:
-            return F.array().cast("array<bigint>")
-        return F.array(*[F.floor(F.col(f"x{d}") / r).cast("bigint") for d in dims])
-
-    b = build.select("k", "id", *xs, cell_of().alias("cell"))
-    a = probe.select("k", "id", *xs, cell_of().alias("cell"))
-    if dims:
-        # Copy each probe row to the neighbouring cells its ball reaches. Offsets are
-        # built one feature at a time: stay (gap 0), step down (gap to the lower edge) or
-        # step up (gap to the upper edge), keeping only partial offsets whose summed
-        # squared gap is still below (reach * radius)^2. The expression grows linearly
-        # with the number of blocked features.
-        r2 = F.lit((reach * radius) ** 2)
-        acc = F.array(F.struct(F.array().cast("array<int>").alias("off"), F.lit(0.0).alias("g")))
-        for d in dims:
-            x = F.col(f"x{d}")
-            lo = F.floor(x / r) * r
-            options = F.array(
-                F.struct(F.lit(0).alias("o"), F.lit(0.0).alias("g")),
-                F.struct(F.lit(-1).alias("o"), ((x - lo) * (x - lo)).alias("g")),
-                F.struct(F.lit(1).alias("o"), ((lo + r - x) * (lo + r - x)).alias("g")),
-            )
-            acc = F.flatten(F.transform(acc, _extend_offsets(options, r2)))
-        a = a.select("k", "id", *xs, F.explode(acc).alias("o"), "cell").select(
-            "k", "id", *xs,
-            F.zip_with("cell", F.col("o.off"), lambda c, o: c + o.cast("bigint")).alias("cell"),
-        )
+    n_rows = build.count()
+    # Chosen by key and put in order, so that reruns cut alike.
+    rows = build.where(F.pmod(F.xxhash64("k"), F.lit(-(-n_rows // _SAMPLE_ROWS) or 1)) == 0).select("k", *xs).collect()
+    sample = np.array([r[1:] for r in sorted(rows)], float).reshape(-1, n_features)
+    splits = choose_splits(sample, n_rows, radius * reach, range(n_features) if dims is None else dims)
+    # Without a cut all rows would share a cell, so large tables are cut by key instead.
+    salts = 1 if splits else max(1, -(-n_rows // _CELL_ROWS))
+
+    own = F.pmod(F.xxhash64("k"), F.lit(salts)).cast("long")
+    for d, cuts in splits.items():
+        own = own * (len(cuts) + 1) + sum((F.col(f"x{d}") >= F.lit(c)).cast("long") for c in cuts)
+    b = build.select("k", "id", *xs, own.alias("cell"))
+
+    # Copy each probe row to the cells its ball reaches, one feature at a time, as long as
+    # the squared gaps to the intervals add up to less than the squared radius. The
+    # expression grows linearly with the number of cuts.
+    limit = F.lit((reach * radius) ** 2 * (1 + 1e-9))
+    cells = F.transform(F.sequence(F.lit(0), F.lit(salts - 1)),
+                        lambda s: F.struct(s.cast("long").alias("cell"), F.lit(0.0).alias("gap")))
+    for d, cuts in splits.items():
+        cells = F.flatten(F.transform(cells, _reached(F.col(f"x{d}"), cuts, limit)))
+    a = probe.select("k", "id", *xs, F.explode(cells).alias("to")).select("k", "id", *xs, "to.cell")
     a = a.select(*[F.col(c).alias(f"a_{c}") for c in a.columns])
     b = b.select(*[F.col(c).alias(f"b_{c}") for c in b.columns])
     cond = F.col("a_cell") == F.col("b_cell")
@@ -279,17 +268,17 @@ def close_pairs(probe: DataFrame, build: DataFrame, n_features: int, min_similar
     # Within the radius every single coordinate differs by less than the radius. Testing
     # the widest unblocked features first rejects most candidates after a comparison or
     # two, before the full distance is computed.
-    order = sorted(range(n_features), key=lambda i: (i in dims, -stds[i]))
+    spread = sample.std(axis=0) if len(sample) else np.zeros(n_features)
+    order = sorted(range(n_features), key=lambda i: (i in splits, -spread[i]))
     for i in order:
         cond = cond & (F.abs(F.col(f"a_x{i}") - F.col(f"b_x{i}")) < F.lit(radius))
     d2 = sum((F.col(f"a_x{i}") - F.col(f"b_x{i}")) * (F.col(f"a_x{i}") - F.col(f"b_x{i}"))
              for i in range(n_features))
     # The exact test is the last conjunct, so it only runs for pairs that passed the rest.
     cond = cond & (F.lit(1.0) / (F.lit(1.0) + F.sqrt(d2)) > F.lit(min_similarity))
-    # Spark sizes an explode by its input, so without a hint it could broadcast the
-    # copied side. A shuffled hash join that builds on the uncopied side is the plan:
-    # each partition hashes its share of rows by cell and streams the copies past them.
-    joined = a.join(b.hint("shuffle_hash"), cond)
+    # Spark sizes an explode by its input, so without a hint it could broadcast the copied
+    # side. A merge join can spill either side.
+    joined = a.join(b.hint("merge"), cond)
     return joined.select(
         "a_k", "a_id", "b_k", "b_id", F.sqrt(d2).alias("distance"),
     ).withColumn("weight", F.lit(1.0) / (F.lit(1.0) + F.col("distance")))

@@ -49,11 +49,27 @@ def instance_graph_node_features(spark: SparkSession, data_dir: str, out_dir: st
 
 def instance_graph_export(spark: SparkSession, data_dir: str, max_nodes: int = 100,
                           out_dir: str | None = None) -> DataFrame:
-    """The 100 vertices with the smallest id strings; the edges among them are written."""
-    _, g = full_graph(spark, data_dir)
-    sub = graph.induced_subgraph(g, max_nodes)
-    write_table(sub.edges, join_path(out_dir or scratch_path(spark, "instance-export"), "edges"))
-    return sub.vertices
+    """The 100 vertices with the smallest id strings; the edges among them are written.
+
+    The rows are chosen first, so only they are compared.
+    """
+    chosen = materialize(numbered_rows(spark, data_dir).orderBy("id").limit(max_nodes))
+    g = graph.instance_graph(chosen, FEATURES, TARGET)
+    write_table(g.edges, join_path(out_dir or scratch_path(spark, "instance-export"), "edges"))
+    return g.vertices
+
+
+def row_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete row with its place in the similarity graph, ready for model training:
+    degrees, 10-round PageRank and clustering beside the row's own values."""
+    numbered, g = full_graph(spark, data_dir)
+    degree = algorithms.all_degrees(g).select(
+        "id", "degree", F.col("inDegree").alias("in_degree"), F.col("outDegree").alias("out_degree"))
+    clustering = algorithms.local_clustering(g).select("id", F.col("clustering").alias("clustering_coefficient"))
+    joined = (numbered.join(degree, "id", "left").join(algorithms.pagerank(g, rounds=10), "id")
+              .join(clustering, "id", "left"))
+    return joined.fillna(0, ["degree", "in_degree", "out_degree", "clustering_coefficient"]).select(
+        "id", KEY, *VALUE_COLUMNS, "degree", "in_degree", "out_degree", "pagerank", "clustering_coefficient")
 
 
 def instance_graph_pagerank(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -41,8 +41,3 @@ def write_graph(graph: Graph, path: str, mode: str = "overwrite") -> Graph:
     v = write_table(graph.vertices, join_path(path, "vertices"), mode=mode)
     e = write_table(graph.edges, join_path(path, "edges"), mode=mode)
     return Graph(v, e)
-
-
-def read_graph(spark: SparkSession, path: str) -> Graph:
-    return Graph(spark.read.parquet(join_path(path, "vertices")),
-                 spark.read.parquet(join_path(path, "edges")))
