@@ -75,7 +75,7 @@ def importance(graph: Graph, method: str = "pagerank", rounds: int = 10,
         scores = degrees(graph).select(
             F.col("id").alias("feature"), F.col("degree").cast("double").alias("importance"))
     else:
-        raise ValueError(f"Unknown importance method: {method}")
+        raise ValueError(f"importance is measured by 'pagerank' or 'degree', not {method!r}")
     return _normalised(scores)
 
 
@@ -118,25 +118,32 @@ GRAPH_SELECTABLE = ("connected_components", "triangle_count", "density")
 
 
 def select_features(graph: Graph, node: Sequence[str] = NODE_SELECTABLE,
-                    graph_level: Sequence[str] = GRAPH_SELECTABLE, rounds: int = 10) -> DataFrame:
+                    graph_level: Sequence[str] = GRAPH_SELECTABLE, rounds: int = 10,
+                    profile: DataFrame | None = None, stats: Sequence[str] = (), small: bool = False) -> DataFrame:
     """Only the named node and graph features, per vertex with an edge row.
 
-    Algorithms nobody asked for are not run: PageRank only for ``pagerank``, triangles
+    For a graph of columns, ``profile`` (see ``statistics.column_profile``) adds the columns
+    named in ``stats`` and decides the rows: one for each of its features, with an edge or
+    not. ``small`` ranks a bounded graph in one grouped step. Algorithms nobody asked for are not run: PageRank only for ``pagerank``, triangles
     only for ``clustering_coefficient`` or ``triangle_count``, components only for
     ``connected_components``.
     """
-    unknown = (set(node) - set(NODE_SELECTABLE)) | (set(graph_level) - set(GRAPH_SELECTABLE))
+    unknown = ((set(node) - set(NODE_SELECTABLE)) | (set(graph_level) - set(GRAPH_SELECTABLE))
+               | (set(stats) - set(PROFILE_STATS if profile is not None else ())))
     if unknown:
         raise ValueError(f"unknown features: {sorted(unknown)}")
-    deg = all_degrees(graph)
+    out = all_degrees(graph)
+    if profile is not None:
+        out = profile.select(F.col("feature").alias("id"), *stats).join(out, "id", "left").fillna(
+            0, ["degree", "inDegree", "outDegree"])
     cols = [F.col("id")]
     names = {"degree": "degree", "in_degree": "inDegree", "out_degree": "outDegree"}
     for n in node:
         if n in names:
             cols.append(F.col(names[n]).alias(n))
-    out = deg
     if "pagerank" in node:
-        out = out.join(pagerank(graph, rounds=rounds), on="id", how="left")
+        ranks = pagerank_small(graph, rounds=rounds) if small else pagerank(graph, rounds=rounds)
+        out = out.join(ranks, on="id", how="left")
         cols.append(F.coalesce(F.col("pagerank"), F.lit(0.0)).alias("pagerank"))
     if "clustering_coefficient" in node:
         lc = local_clustering(graph).select("id", F.col("clustering").alias("clustering_coefficient"))
@@ -153,4 +160,4 @@ def select_features(graph: Graph, node: Sequence[str] = NODE_SELECTABLE,
     if "density" in graph_level:
         out = out.crossJoin(F.broadcast(graph_metrics(graph).select("density")))
         cols.append(F.col("density"))
-    return out.select(*cols)
+    return out.select(*cols, *stats)

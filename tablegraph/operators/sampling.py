@@ -75,6 +75,25 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_n
     )
 
 
+def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before this one in ``order``.
+
+    Works like ``number_rows``: sums within range partitions, shifted by the partitions before.
+    """
+    order_cols = [col(o) if isinstance(o, str) else o for o in order]
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
+                         .withColumn("__mid", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("__part", F.shiftright("__mid", 33))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranged.groupBy("__part").agg(F.sum(value).alias("__sum")).select(
+        "__part", F.sum("__sum").over(earlier.orderBy("__part")).alias("__shift"))
+    within = F.coalesce(F.sum(value).over(earlier.partitionBy("__part").orderBy("__mid")), F.lit(0))
+    # One row per partition: a proven bound, so broadcasting it is safe.
+    return ranged.withColumn(name, within).join(F.broadcast(shifts), "__part").withColumn(
+        name, F.col(name) + F.coalesce("__shift", F.lit(0))).drop("__part", "__mid", "__shift")
+
+
 def assign_row_ids(df: DataFrame, key: str, prefix: str = "instance_",
                    tie_columns: Sequence[str] | None = None) -> DataFrame:
     """Number rows from 0 in key order and give each the id ``<prefix><number>``.

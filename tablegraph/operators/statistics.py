@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablegraph.functions.columns import FEATURES, col, finite
+from tablegraph.operators.sampling import running_total
 
 _INF = float("inf")
 
@@ -287,6 +288,29 @@ def approx_quantiles(df: DataFrame, features: Sequence[str] = FEATURES,
     return _inline(df.agg(*aggs), structs)
 
 
+def exact_quantiles(df: DataFrame, group: str, features: Sequence[str] = FEATURES,
+                    percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
+    """``<group>, feature, p25, p50, ...``: each quantile is the value at the smallest whole
+    position that reaches its share of the group's rows.
+
+    Equal values are counted first; what is left is sorted over the whole cluster, so that
+    a large group spreads over many tasks. Running counts then tell which value holds a
+    position.
+    """
+    values = unpivot(df, features, [group]).groupBy(group, "feature", "v").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_total(values, [group, "feature", "v"], "n", "before")
+    # One row per group and feature.
+    totals = placed.groupBy(group, "feature").agg(F.min("before").alias("__first"), F.sum("n").alias("__total"))
+    start = F.col("before") - F.col("__first")
+
+    def holds(percent: int) -> Column:
+        position = F.expr(f"(__total * {int(percent)} + 99) div 100")
+        return (start < position) & (position <= start + F.col("n"))
+
+    return placed.join(totals, [group, "feature"]).groupBy(group, "feature").agg(
+        *[F.max(F.when(holds(p), F.col("v"))).alias(f"p{p:02d}") for p in percents])
+
+
 # ---------------------------------------------------------------------------------------
 # mutual information
 # ---------------------------------------------------------------------------------------

@@ -76,6 +76,15 @@ CORRELATION_PAIRS_BY_SITE_SQL = _pairs_sql(
     f"SELECT nullif(lower(trim(site, ' ')), '') AS site, * EXCLUDE (site) FROM observations "
     f"WHERE {_COMPLETE} AND nullif(lower(trim(site, ' ')), '') IS NOT NULL", group="site")
 
+QUANTILES_BY_SITE_SQL = (
+    "WITH v AS (UNPIVOT (SELECT nullif(lower(trim(site, ' ')), '') AS site, COLUMNS('feature_[0-9]+') "
+    f"FROM observations WHERE {_COMPLETE}) ON COLUMNS('feature_[0-9]+') INTO NAME feature VALUE v), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY site, feature ORDER BY v) AS k, "
+    "count(*) OVER (PARTITION BY site, feature) AS n FROM v WHERE site IS NOT NULL) SELECT site, feature, "
+    + ", ".join(f"max(v) FILTER (WHERE k = (n * {p} + 99) // 100) AS p{p}" for p in (25, 50, 75, 99))
+    + " FROM r GROUP BY site, feature"
+)
+
 CORRELATION_SUMMARY_SQL = (
     f"WITH p AS ({CORRELATION_PAIRS_SQL}) SELECT "
     "coalesce(avg(abs(correlation)), 0) AS avg_correlation, "

@@ -78,6 +78,14 @@ def feature_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.node_features(cleaned_graph(spark, data_dir), rounds=10, small=True)
 
 
+def selected_column_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature's place in the cleaned rows' feature graph beside its own statistics."""
+    cleaned = cleaned_rows(spark, data_dir)
+    profile = materialize(statistics.column_profile(cleaned, FEATURES))
+    return features.select_features(build(cleaned), profile=profile, stats=["mean", "std", "skewness", "kurtosis"],
+                                    small=True).withColumnRenamed("id", "feature")
+
+
 def mutual_info_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns ranked by 10-round PageRank in the mutual-information graph."""
     from tablegraph.plans.observations import mutual_info_edges
@@ -95,9 +103,10 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                                    statistics.column_profile(cleaned, FEATURES))
 
 
-def graph_boosted_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def graph_boosted_model(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                        **params) -> DataFrame:
     """Five-fold held-out error of the boosted trees trained on the feature matrix."""
     fm = feature_matrix(spark, data_dir)
     inputs = [c for c in fm.columns if c not in (KEY, TARGET)]
     path = model_dir or scratch_path(spark, "graph-gbt")
-    return model.cross_validate(fm, KEY, inputs, TARGET, 5, path)
+    return model.cross_validate(fm, KEY, inputs, TARGET, 5, path, **params)

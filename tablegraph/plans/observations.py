@@ -178,16 +178,22 @@ def approx_similarity_edges(spark: SparkSession, data_dir: str, min_similarity:
 
 # --- models -----------------------------------------------------------------------------------
 
-def gbt_regression(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def gbt_regression(spark: SparkSession, data_dir: str, model_dir: str | None = None, **params) -> DataFrame:
     """Train on complete rows whose key is not a multiple of 5; predict the others."""
     rows = complete_rows(spark, data_dir)
     held = (col(KEY) % 5) == 0
     path = model_dir or scratch_path(spark, "gbt-model")
-    fitted = model.fit(rows.where(~held), FEATURES, TARGET, path)
+    fitted = model.fit(rows.where(~held), FEATURES, TARGET, path, **params)
     return model.score(fitted, rows.where(held), [KEY, TARGET])
 
 
-def gbt_cross_validation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def gbt_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None, **params) -> DataFrame:
+    """Features ranked by how much the boosted trees, trained on all complete rows, rely on them."""
+    path = model_dir or scratch_path(spark, "gbt-all-rows")
+    return model.feature_importance(model.fit(complete_rows(spark, data_dir), FEATURES, TARGET, path, **params), spark)
+
+
+def gbt_cross_validation(spark: SparkSession, data_dir: str, model_dir: str | None = None, **params) -> DataFrame:
     """Five-fold held-out error of the boosted trees over the complete rows."""
     path = model_dir or scratch_path(spark, "gbt-cv")
-    return model.cross_validate(complete_rows(spark, data_dir), KEY, FEATURES, TARGET, 5, path)
+    return model.cross_validate(complete_rows(spark, data_dir), KEY, FEATURES, TARGET, 5, path, **params)
