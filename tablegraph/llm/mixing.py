@@ -14,30 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.llm.rules import SPACE
-from tablegraph.operators.sampling import number_rows
+from tablegraph.operators.sampling import number_rows, running_total
 from tablegraph.session import materialize, tabulate
 
 
-def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all rows before this one in ``order``."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                         .withColumn("__at", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("__part", F.shiftright("__at", 33))
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranged.groupBy("__part").agg(F.sum(value).alias("__sum")).select(
-        "__part", F.sum("__sum").over(earlier.orderBy("__part")).alias("__shift"))
-    within = F.sum(value).over(earlier.partitionBy("__part").orderBy("__at"))
-    # One row per partition goes to every task.
-    return ranged.withColumn(name, within).join(F.broadcast(sums), "__part").withColumn(
-        name, (F.coalesce(name, F.lit(0)) + F.coalesce("__shift", F.lit(0))).cast("long")).drop(
-        "__part", "__at", "__shift")
-
-
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, passes: int) -> DataFrame:
     """``source, source_size, weight, target`` for each source.
 
