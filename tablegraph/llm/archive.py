@@ -26,8 +26,8 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
                   date: str = "1970-01-01T00:00:00Z", revisit_bytes: int = 100) -> None:
     """Archive every row of ``pages``; keys identify records and must be whole numbers.
 
-    Null payloads count as empty, a null URL is left out of the header. A row that occurs
-    again in full is one record. ``date`` is the capture time that the headers state.
+    Null payloads count as empty, a null URL or key is left out of the header. A row that
+    occurs again in full is one record. ``date`` is the capture time that the headers state.
     """
     body = F.encode(F.coalesce(F.col(f"`{payload}`"), F.lit("")), "UTF-8")
     rows = pages.select(F.col(f"`{key}`").alias("id"), F.col(f"`{url}`").alias("url"), body.alias("payload"))
@@ -36,7 +36,7 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
     # Counted before the shuffle: a payload with very many copies is one row per task.
     owners = facts.groupBy("digest").agg(F.min("id").alias("owner"))
     seen = facts.distinct().join(owners, "digest")
-    again = (F.col("bytes") >= revisit_bytes) & (F.col("id") != F.col("owner"))
+    again = (F.col("bytes") >= revisit_bytes) & ~F.col("id").eqNullSafe(F.col("owner"))
     # A URL with line breaks would end its header line, so these are percent-encoded.
     safe_url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     header = F.concat_ws(
@@ -49,18 +49,20 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
         F.concat(F.lit("Content-Length: "), F.when(again, F.lit(0)).otherwise(F.col("bytes")).cast("string")),
         F.lit(_END))
     seen.select(header.alias("header")).write.parquet(join_path(path, "headers"))
-    (rows.join(owners.select(F.col("owner").alias("id")), "id", "left_semi")
+    (rows.join(owners.select("owner"), F.col("id").eqNullSafe(F.col("owner")), "left_semi")
      .select(F.sha2("payload", 256).alias("digest"), "payload").write.parquet(join_path(path, "payloads")))
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
     """The fields of every record header: key, type, digest, the key referred to, and the block."""
-    number = F.regexp_extract(_field("WARC-Refers-To"), r"(\d+)>$", 1)
+    def number(name: str) -> Column:
+        return F.regexp_extract(_field(name), r"(-?\d+)>$", 1).try_cast("long")
+
     return spark.read.parquet(join_path(path, "headers")).select(
-        F.regexp_extract(_field("WARC-Record-ID"), r"(-?\d+)>$", 1).cast("long").alias("id"),
+        number("WARC-Record-ID").alias("id"),
         _field("WARC-Type").alias("record_type"),
         F.regexp_extract(_field("WARC-Payload-Digest"), r"sha256:(\w+)", 1).alias("digest"),
-        F.when(number != "", number.cast("long")).alias("refers_to"), "header")
+        number("WARC-Refers-To").alias("refers_to"), "header")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:

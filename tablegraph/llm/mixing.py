@@ -61,7 +61,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     sizes = tabulate(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{source}`").alias("source"),
                                  words.cast("long").alias("size")), "mix-sizes")
     targets = source_targets(sizes, weights, share, passes)
-    queue = running_total(sizes, [F.col("source").asc_nulls_last(), F.xxhash64("id", F.lit(seed)), "id"],
+    queue = running_total(sizes, [F.col("source").asc_nulls_last(), F.xxhash64("id", F.lit(seed)), "id", "size"],
                           "size", "before")
     first = queue.groupBy("source").agg(F.min("before").alias("first"))
     first = first.withColumnRenamed("source", "named")
@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     timed = materialize(timed)
     stream = timed.where("size > 0").select("id", "size", F.explode("finish").alias("finish"))
     budget = share * (sizes.agg(F.sum("size")).first()[0] or 0)
-    served = running_total(stream, ["finish", "id"], "size", "before")
+    served = running_total(stream, ["finish", "id", "size"], "size", "before")
     end = served.where(F.col("before") + F.col("size") / 2 <= budget).agg(F.max("finish")).first()[0]
     times = F.size(F.filter("finish", lambda t: t <= F.lit(end if end is not None else -1.0)))
     return timed.select(F.col("id").alias(key), "size", "source_size", "target",

@@ -117,8 +117,8 @@ def quality_score(model: Discriminant):
 
 
 def held_out(key: str = "doc_id"):
-    """The fifth of the documents that training never sees."""
-    return F.crc32(F.col(key).cast("string")) % 5 == 0
+    """The fifth of the documents that training never sees. Rows without a key are not in it."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(False))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:

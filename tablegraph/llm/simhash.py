@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.operators.algorithms import component_roots
-from tablegraph.session import scratch_path
+from tablegraph.session import tabulate
 
 BITS = 64
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -202,22 +202,50 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, piece: int = 4096) ->
             .mapInArrow(_compare(radius), "a long, b long").distinct())
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, radius: int) -> DataFrame:
+    """``id, content, fingerprint, first`` for every row.
+
+    ``content`` is a hash of the text. ``first`` is the group's row with the smallest id, nulls
+    last, then the smallest content. Groups are made of fingerprints, so rows that share an id
+    but not a text stay apart.
+    """
+    rows = tabulate(docs.select(F.col(f"`{key}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("content"),
+                                fingerprints(F.col(f"`{text}`"), shingle_words).alias("fingerprint")), "fingerprints")
+    distinct = rows.groupBy("fingerprint").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "content")).alias(
+        "first"))
+    roots = component_roots(fingerprint_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), radius))
+    linked = distinct.join(roots.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(linked.drop("first").join(firsts, "component").drop("component"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
                           radius: int = 3) -> DataFrame:
     """``<key>, fingerprint, component_id`` for every document.
 
     ``component_id`` is the smallest key that can be reached over links, the document's own
     included. Null and empty texts have fingerprint 0 and link like any other; repeated rows
-    keep their own result rows; an empty table gives an empty result.
+    keep their own result rows; an empty table gives an empty result. Only a group without any
+    key has a null ``component_id``.
+    """
+    return _grouped(docs, key, text, shingle_words, radius).select(
+        F.col("id").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first.id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
+                         radius: int = 3) -> DataFrame:
+    """The rows of ``docs`` with one document of each group: the one with the smallest key.
+
+    Of rows that agree in key and text, one stays.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    docs.select(F.col(f"`{key}`").alias("id"), fingerprints(F.col(f"`{text}`"), shingle_words).alias(
-        "fingerprint")).write.parquet(path)
-    prints = spark.read.parquet(path)
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
-    roots = component_roots(fingerprint_links(distinct, radius))
-    groups = distinct.join(roots, "id", "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(
-        F.col("id").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    rows = _grouped(docs, key, text, shingle_words, radius).groupBy("id", "content").agg(
+        F.count(F.lit(1)).alias("times"),
+        F.first(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("content") == F.col("first.content"))).alias("stays"))
+    surplus = tabulate(rows.where("not stays or times > 1").select("id", "content", "stays"), "surplus-copies")
+    wrapped = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    same = F.col("row")[key].eqNullSafe(F.col("id")) & (F.xxhash64(F.col("row")[text]) == F.col("content"))
+    single = wrapped.join(surplus, same, "left_anti")
+    repeated = wrapped.join(surplus.where("stays"), same).dropDuplicates(["id", "content"]).select("row")
+    return single.unionByName(repeated).select("row.*")

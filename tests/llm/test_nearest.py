@@ -36,7 +36,8 @@ def test_recall_against_all_distances(spark, data_root, block):
 
 def test_odd_vectors_copies_and_ties(spark):
     """Vectors made up for the test: 40 copies of one, and some that take no part."""
-    odd = [(500, None), (501, [0.0, 0.0]), (502, [float("nan"), 1.0]), (503, [None, 1.0]), (600, [float("inf"), 1.0])]
+    odd = [(500, None), (501, [0.0, 0.0]), (502, [float("nan"), 1.0]), (503, [None, 1.0]), (600, [float("inf"), 1.0]),
+           (None, [1.0, 2.0])]
     rows = [(i, [1.0, 2.0]) for i in range(40)] + [(100, [1.0, 2.5]), (200, [3.0, 1.0])]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").withColumn("rank", F.lit("x"))
     for block in (7, 8192):
