@@ -17,7 +17,8 @@ from tablegraph.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below 0.3."""
-    model = quality.train_quality(docs, read_table(spark, sf_dir, "labels"))
+    labels = read_table(spark, sf_dir, "labels").where(~quality.held_out())
+    model = quality.train_quality(docs, labels)
     return docs.where(quality.quality_score(model)("text") >= 0.3)
 
 
@@ -28,15 +29,19 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    copies = simhash.near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return simhash.drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources come near their target weights."""
-    taken = mixing.mix_sources(docs).where("taken > 0").select(
-        "doc_id", (F.col("taken") / F.col("size")).cast("int").alias("__times"))
-    return docs.join(taken, "doc_id").withColumn(
+    """Repeat or leave out documents so that sources come near their target weights.
+
+    Rows are told apart by a hash of what they hold, as ids may be missing or occur again.
+    Equal rows are taken equally often.
+    """
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "source", "text"))
+    taken = mixing.mix_sources(rows, key="__row").where("taken > 0").groupBy("__row").agg(
+        F.max(F.col("taken") / F.col("size")).cast("int").alias("__times"))
+    return rows.join(taken, "__row").withColumn(
         "__time", F.explode(F.sequence(F.lit(1), "__times"))).select(docs.columns)
 
 
