@@ -26,8 +26,8 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
                   date: str = "1970-01-01T00:00:00Z", revisit_bytes: int = 100) -> None:
     """Archive every row of ``pages``; keys identify records and must be whole numbers.
 
-    Null payloads count as empty, a null URL or key is left out of the header. A row that
-    occurs again in full is one record. ``date`` is the capture time that the headers state.
+    Null payloads count as empty, a null URL or key is left out of the header. Rows that
+    occur again each have a record. ``date`` is the capture time that the headers state.
     """
     body = F.encode(F.coalesce(F.col(f"`{payload}`"), F.lit("")), "UTF-8")
     rows = pages.select(F.col(f"`{key}`").alias("id"), F.col(f"`{url}`").alias("url"), body.alias("payload"))
@@ -35,7 +35,7 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
                         F.octet_length("payload").alias("bytes"))
     # Counted before the shuffle: a payload with very many copies is one row per task.
     owners = facts.groupBy("digest").agg(F.min("id").alias("owner"))
-    seen = facts.distinct().join(owners, "digest")
+    seen = facts.join(owners, "digest")
     again = (F.col("bytes") >= revisit_bytes) & ~F.col("id").eqNullSafe(F.col("owner"))
     # A URL with line breaks would end its header line, so these are percent-encoded.
     safe_url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
