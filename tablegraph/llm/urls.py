@@ -68,12 +68,15 @@ def _assembled(shaped: DataFrame, rates: DataFrame, usual: float) -> DataFrame:
 
 def train_url_trees(labelled: DataFrame, max_rows: int = 20_000, rounds: int = 10, depth: int = 4,
                     seed: int = 3) -> tuple[GBTClassificationModel | float, DataFrame, float]:
-    """Fit on at most ``max_rows`` of ``url, host, path, label``, those with the smallest hash.
+    """Fit on at most ``max_rows`` URLs of ``url, host, path, label``, those with the smallest hash.
 
+    A URL counts once, however often it occurs, with the label that most of its rows have.
     Returns the trees, the block rate by suffix (no more rows than were trained on) and the
     rate over all. When the labels hold a single class, that class stands for the trees.
     """
-    rows = _shape(labelled.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("url"), "url").limit(max_rows)).persist()
+    urls = labelled.where(F.col("label").isin(0, 1)).groupBy("url", "host", "path").agg(
+        (F.avg("label") >= 0.5).cast("int").alias("label"))
+    rows = _shape(urls.orderBy(F.xxhash64("url"), "url").limit(max_rows)).persist()
     try:
         total, blocked = rows.agg(F.count(F.lit(1)), F.sum("label")).first()
         usual = (blocked or 0) / max(total, 1)

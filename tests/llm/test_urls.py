@@ -50,3 +50,10 @@ def test_given_labels_single_class_and_empty_table(spark):
     assert [r.verdict for r in urls.judge_urls(df, {}, labelled=labelled).collect()] == ["block"] * 3
     assert [r.verdict for r in urls.judge_urls(df, URL_RULES, labelled=labelled.limit(0)).collect()] == ["allow"] * 3
     assert urls.judge_urls(df.limit(0), URL_RULES).count() == 0
+
+
+def test_a_frequent_url_is_learned_from_once(spark):
+    labelled = spark.createDataFrame([("http://a.net/", "a.net", "/", 1), ("http://b.org/", "b.org", "/", 0)] * 20,
+                                     "url string, host string, path string, label int")
+    _, rates, usual = urls.train_url_trees(labelled, max_rows=20, rounds=1)
+    assert usual == 0.5 and rates.count() == 2
