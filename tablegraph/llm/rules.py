@@ -51,6 +51,10 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     return F.when(F.size(words) > window, bind(runs, covered)).otherwise(0).cast("long")
 
 
+def _worded_lines() -> Column:
+    return F.filter(F.split("text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+
+
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """``row`` (the input row), ``text`` (null read as empty) and the base measures.
 
@@ -60,12 +64,11 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     split = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), body.alias("text"),
                         F.split(body, SPACE, -1).alias("parts"))
     words = split.withColumn("words", F.array_remove("parts", ""))
-    lines = F.filter(F.split("text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return words.select(
         "row", "text", F.size("words").cast("long").alias("n_words"),
         (F.length("text") - F.size("parts") + 1).cast("long").alias("word_chars"),
         (F.size(F.split("text", SYMBOLS, -1)) - 1).cast("long").alias("n_symbols"),
-        bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        bind(_worded_lines(), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"))
 
 
@@ -84,7 +87,8 @@ def standard_rules() -> dict[str, Column]:
     return {
         "symbols": F.col("n_symbols") > 0.3 * F.col("n_words"),
         "word length": (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 25 * F.col("n_words")),
-        "repeated lines": 2 * F.col("n_dup_lines") > F.size(F.split("text", "\n", -1)),
+        # Lines are counted only where some repeat.
+        "repeated lines": (F.col("n_dup_lines") > 0) & (2 * F.col("n_dup_lines") > F.size(_worded_lines())),
         "capitals": _share(r"\p{Lu}", r"\p{L}") > 0.5,
         "exclamations": F.size(F.split("text", "!", -1)) - 1 > 0.3 * F.col("n_words"),
     }

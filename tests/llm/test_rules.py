@@ -1,3 +1,4 @@
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -43,6 +44,14 @@ def test_verdict_is_that_of_all_rules_in_any_order(spark, sf0001):
     assert 0.5 < sum(want.values()) / len(want) < 1
 
 
+def test_blank_lines_do_not_hide_repeated_ones(spark):
+    """Six made-up lines in mixed order, so that no longer passage repeats."""
+    draw = random.Random(1)
+    text = "\n\n".join(draw.choice(["red", "green", "blue", "white", "black", "brown"]) for _ in range(30))
+    row = rules.apply_rules(spark.createDataFrame([(text,)], "text string")).first()
+    assert not row.base_failed and not row.kept
+
+
 def test_strict_and_cheap_rules_come_first(spark):
     docs = spark.createDataFrame([("word " * 30,)] * 50, "text string")
     never = F.length(F.regexp_replace("text", "(w|o)+r?", "")) < 0
