@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.llm import archive, mixing, nearest, pages, pieces, quality, rules, simhash, tokens, urls
+from tablegraph.llm import (archive, infill, mixing, nearest, pages, phrases, pieces, quality, rules, secret_scan,
+                            simhash, tokens, urls)
 from tablegraph.session import scratch_path
 from tablegraph.sources.tables import read_table
 
@@ -80,3 +81,23 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
                         pieces.decode_pieces(model)("ids").alias("decoded"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved behind its end, as digests of both texts."""
+    return infill.infill_digests(read_table(spark, data_dir, "documents"))
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where secrets stand in each document: counts and a digest for the basic kinds, places for all."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = [r.kind for r in secret_scan.BASE_RULES]
+    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+    basic = secret_scan.spans_text(F.filter("secrets", lambda s: s["kind"].isin(base)))
+    return found.select("doc_id", *counts, F.sha2(basic, 256).alias("base_sha256"),
+                        secret_scan.spans_text(F.col("secrets")).alias("spans"))
