@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.llm import (archive, infill, mixing, nearest, pages, phrases, pieces, quality, rules, secret_scan,
@@ -97,7 +97,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where secrets stand in each document: counts and a digest for the basic kinds, places for all."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     base = [r.kind for r in secret_scan.BASE_RULES]
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
-    basic = secret_scan.spans_text(F.filter("secrets", lambda s: s["kind"].isin(base)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in base]
+    basic = secret_scan.spans_text(of_kind(*base))
     return found.select("doc_id", *counts, F.sha2(basic, 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("secrets")).alias("spans"))
