@@ -31,6 +31,7 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 _BUCKET = 1 << 15  # bits in one of Spark's bitmaps
+_PART = 6 << 20  # bytes of text in one index
 
 
 # ---------------------------------------------------------------------------------------
@@ -142,8 +143,8 @@ class Words:
         edges = bounds[:-1][bounds[:-1] < bounds[1:]]
         start[edges] = inside[edges]
         starts = np.flatnonzero(start)
-        letters = np.cumsum(inside)
-        ends = np.append(letters[starts] - 1, letters[-1] if len(letters) else 0).astype(np.int32)
+        letters = np.cumsum(inside, dtype=np.int32)
+        ends = np.append(letters[starts] - 1, letters[-1:] if len(letters) else [0]).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data[inside]))
         coded = words.dictionary_encode()
         self.words = coded.dictionary
@@ -189,7 +190,7 @@ class Words:
 def _hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and pairs under their hashes."""
     for batch in batches:
-        for part in text_parts(batch, "text"):
+        for part in text_parts(batch, "text", _PART):
             words = Words(part.column("text"), part.column("group"))
             index = words.index(words.joined, 2)
             symbols, counts = np.unique(words.symbols, return_counts=True)
@@ -208,7 +209,7 @@ def _exact_counts(frequent, bits: int, longest: int):
             return (table[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
 
         for batch in batches:
-            for part in text_parts(batch, "text"):
+            for part in text_parts(batch, "text", _PART):
                 words = Words(part.column("text"), part.column("group"))
                 yield pa.RecordBatch.from_arrays(
                     [words.groups, pa.nulls(len(words.groups), pa.string()), pa.array(words.per_group, pa.int64())],
@@ -252,7 +253,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", unna
     Rows without a group belong to ``unnamed``.
 
     ``most_bits`` bounds what is sent to the tasks; with fewer bits more rare phrases are counted
-    before they are dropped. A task holds 16 MB of texts, or one longer text, at about 50 times its size.
+    before they are dropped. A task holds 6 MB of texts, or one longer text, at about 50 times its size.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),

@@ -78,8 +78,7 @@ def test_equals_brute_force(spark, sayings, least, top):
 
 
 def test_small_parts_add_up(spark, sayings, monkeypatch):
-    counted = phrases.text_parts
-    monkeypatch.setattr(phrases, "text_parts", lambda b, c: counted(b, c, 500))
+    monkeypatch.setattr(phrases, "_PART", 500)
     batches = spark.createDataFrame(sayings, "group string, text string").fillna("").toArrow().to_batches()
     total = sum(b.column("n").to_pandas().sum() for b in phrases._hashed_counts(iter(batches)))
     monkeypatch.undo()
