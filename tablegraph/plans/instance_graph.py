@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, KEY, TARGET
-from tablegraph.operators import algorithms, features, graph, sampling
+from tablegraph.operators import algorithms, features, graph, model, sampling
 from tablegraph.operators.graph import Graph
 from tablegraph.plans.observations import VALUE_COLUMNS, complete_rows, numbered_rows
 from tablegraph.session import join_path, materialize, scratch_path
@@ -72,6 +72,15 @@ def row_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", KEY, *VALUE_COLUMNS, "degree", "in_degree", "out_degree", "pagerank", "clustering_coefficient")
 
 
+def row_graph_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, **params) -> DataFrame:
+    """Does a row's place in the similarity graph help to predict its label? Held-out error of
+    boosted trees with and without the graph columns, on the same five folds."""
+    rows = materialize(row_graph_features(spark, data_dir))
+    graph_columns = [c for c in rows.columns if c not in ("id", KEY, *VALUE_COLUMNS)]
+    return model.held_out_errors(rows, KEY, {"rmse_features": FEATURES, "rmse_graph": FEATURES + graph_columns},
+                                 TARGET, 5, model_dir or scratch_path(spark, "row-graph-gbt"), **params)
+
+
 def instance_graph_pagerank(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """20-round PageRank of every complete row, with its key."""
     numbered, g = full_graph(spark, data_dir)

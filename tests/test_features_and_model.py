@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from fixtures import tiny_graph
 from tablegraph.operators import algorithms, features, model
-from tablegraph.plans import feature_graph, observations
+from tablegraph.plans import feature_graph, instance_graph, observations
 
 
 def test_feature_matrix_layout(spark, sf0001):
@@ -66,7 +66,30 @@ def test_cross_validation_folds_and_error(spark, tmp_path):
     assert all(r.n_train + r.n_test == total and 0.15 * total <= r.n_test <= 0.25 * total for r in out)
     std = df.agg(F.stddev("y")).first()[0]
     assert all(r.rmse < 0.7 * std for r in out)
-    assert (tmp_path / "m" / "fold=0").exists()
+    saved = model.PipelineModel.load(str(tmp_path / "m" / "fold=0"))
+    held = df.where(model.fold_of(F.col("key")) == 0)
+    error = model.score(saved, held, ["y"]).agg(model.rmse("y")).first()[0]
+    assert error == pytest.approx(next(r.rmse for r in out if r.fold == 0))
+
+
+def test_input_sets_share_their_folds(spark, tmp_path):
+    df = model_rows(spark)
+    out = model.held_out_errors(df, "key", {"with_a": ["a", "b"], "without": ["b", "c"]}, "y", folds=3,
+                                model_path=str(tmp_path / "m"), maxIter=5).orderBy("fold").collect()
+    assert [r.fold for r in out] == [0, 1, 2] and all(r.with_a < r.without for r in out)
+    assert (tmp_path / "m" / "fold=2" / "without").exists()
+
+
+def test_graph_models_on_stored_rows(spark, sf0001, tmp_path):
+    """The full jobs with few trees: laws of the folds, errors far below the label's spread."""
+    rows = observations.complete_rows(spark, sf0001)
+    std, n = rows.agg(F.stddev("target"), F.count("*")).first()
+    by_graph = instance_graph.row_graph_model(spark, sf0001, str(tmp_path / "r"), maxIter=8, stepSize=0.4).collect()
+    assert sum(r.n_test for r in by_graph) == n and all(r.n_train + r.n_test == n for r in by_graph)
+    assert all(r.rmse_features < std and r.rmse_graph < std for r in by_graph)
+    whole = feature_graph.graph_boosted_model(spark, sf0001, str(tmp_path / "g"), maxIter=8, stepSize=0.4).collect()
+    assert sum(r.n_test for r in whole) == observations.cleaned_rows(spark, sf0001).count()
+    assert all(r.rmse < std for r in whole) and (tmp_path / "g" / "fold=4").exists()
 
 
 def test_folds_depend_only_on_the_key(spark):
