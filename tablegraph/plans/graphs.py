@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tablegraph.operators import algorithms, features
+from tablegraph.operators import communities as densely_linked
 from tablegraph.operators.graph import Graph, induced_subgraph as cut_subgraph
 from tablegraph.operators.graph import split_edges, undirected_edges as collapse_edges
 from tablegraph.session import join_path, scratch_path
@@ -117,13 +118,18 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return algorithms.component_sizes(g, algorithms.connected_components(g))
 
 
+def communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vertex with its community, named by the smallest id in it."""
+    return densely_linked.communities(property_graph(spark, data_dir))
+
+
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles through each vertex, direction, repeats and self-loops ignored."""
     return algorithms.triangle_count(property_graph(spark, data_dir))
 
 
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated triangle total by colour sampling (exact within the edge budget)."""
+    """Estimated triangle total, within five percent, from a sample of link pairs."""
     return algorithms.approx_triangle_total(property_graph(spark, data_dir))
 
 
