@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablegraph.functions.columns import FEATURES, col, finite
+from tablegraph.operators.moments import joint_counts, pair_moments
 from tablegraph.operators.sampling import running_total
 
 _INF = float("inf")
@@ -165,7 +166,8 @@ def pair_rows(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ())
     ``pair`` numbers the pairs from 1 in column order (see ``pair_names``). The values go
     into one array and each row is exploded over the pair numbers, with the pair's two
     positions looked up in constant arrays, so the generated code stays small however
-    many pairs there are, and later grouping is on one integer.
+    many pairs there are, and later grouping is on one integer. Streams need this form, as their
+    running state is one of Spark's own aggregates.
     """
     features = list(features)
     pairs = feature_pairs(features)
@@ -189,34 +191,34 @@ def pair_names(features: Sequence[str], pair: Column) -> tuple[Column, Column]:
     return F.element_at(first, pair), F.element_at(second, pair)
 
 
-def _pearson(long: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    agg = long.groupBy(*keep, "pair").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.covar_pop("x", "y").alias("cxy"),
-        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
-    )
-    c1, c2 = pair_names(list(features), F.col("pair"))
-    return agg.select(*keep, c1.alias("col1"), c2.alias("col2"),
-                      _guarded_ratio(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"),
-                      "n_rows")
+def _names(features: Sequence[str]) -> tuple[Column, Column]:
+    """The names of columns number ``i`` and ``j``."""
+    names = F.array(*[F.lit(f) for f in features])
+    return names[F.col("i")].alias("col1"), names[F.col("j")].alias("col2")
+
+
+def _pearson(df: DataFrame, features: Sequence[str], group: str | None = None) -> DataFrame:
+    found = pair_moments(df, features, group)
+    r = _guarded_ratio(F.col("both"), F.sqrt(F.col("spread_i")) * F.sqrt(F.col("spread_j")))
+    return found.select(*([group] if group else []), *_names(features), r.alias("correlation"), "n_rows",
+                        F.col("n").cast("long").alias("n"))
 
 
 def correlation_pairs(df: DataFrame, features: Sequence[str] = FEATURES, threshold: float = 0.5,
                       group: str | None = None, with_counts: bool = False, nulls: str = "keep") -> DataFrame:
     """Pearson r of every feature pair over all rows of ``df``, kept when |r| >= threshold.
 
-    Rows are unpivoted to one row per feature pair and aggregated per pair (population
-    covariance over the population deviations, the textbook r on rows without missing
-    values), all combined map-side in one pass. Pairs with a constant or non-finite
-    column have no finite r and are dropped. Output ``col1, col2, correlation`` (earlier
-    feature first), plus ``n_rows`` with ``with_counts`` and the group column with
-    ``group``. ``nulls="zero"`` reads NULL and NaN as 0.
+    All pairs come from one matrix per task and group (see ``moments``). Pairs with a constant
+    column, or with a missing or infinite value in any row, have no r and are dropped. Output
+    ``col1, col2, correlation`` (earlier feature first), plus ``n_rows`` with ``with_counts`` and
+    the group column with ``group``. ``nulls="zero"`` reads NULL and NaN as 0.
     """
     keep = [group] if group else []
     if nulls == "zero":
         df = df.select(*keep, *[F.coalesce(F.nanvl(col(f).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(f)
                                 for f in features])
-    out = _pearson(pair_rows(df, features, keep), keep, features).where(
-        (F.col("n_rows") >= 2) & finite(F.col("correlation"))
+    out = _pearson(df, features, group).where(
+        (F.col("n_rows") >= 2) & (F.col("n") == F.col("n_rows")) & finite(F.col("correlation"))
         & (F.abs(F.col("correlation")) >= threshold)
     )
     return out.select(*keep, "col1", "col2", "correlation", *(["n_rows"] if with_counts else []))
@@ -229,8 +231,7 @@ def correlation_pairs_pairwise(df: DataFrame, features: Sequence[str] = FEATURES
     Each pair sees its own rows, so a missing value in one column does not remove the row
     from the other pairs; ``n_rows`` is the rows a pair used.
     """
-    long = pair_rows(df, features).where(finite(F.col("x")) & finite(F.col("y")))
-    return _pearson(long, [], features).where(
+    return _pearson(df, features).drop("n_rows").withColumnRenamed("n", "n_rows").where(
         (F.col("n_rows") >= 2) & finite(F.col("correlation"))
         & (F.abs(F.col("correlation")) >= threshold)
     )
@@ -320,10 +321,9 @@ def mutual_info_pairs(df: DataFrame, features: Sequence[str] = FEATURES, bins: i
 
     Each feature is cut into ``bins`` equal-width bins between its minimum and maximum
     (the maximum falls in the last bin; a constant feature has one bin). Features with an
-    infinite extreme are left out. The joint counts are one grouped count over the
-    exploded (pair, bin, bin) keys, which Spark pre-aggregates map-side, so the shuffle
-    carries at most ``pairs * bins^2`` rows per partition; marginals come from window sums
-    over that small table.
+    infinite extreme are left out. Each task counts all pairs of bins in one array, so the
+    shuffle carries at most ``pairs * bins^2`` rows per partition; marginals come from window
+    sums over that small table.
     """
     features = list(features)
     ext = df.agg(*[F.min(col(f)).alias(f"lo{i}") for i, f in enumerate(features)],
@@ -341,21 +341,9 @@ def mutual_info_pairs(df: DataFrame, features: Sequence[str] = FEATURES, bins: i
     if n == 0 or len(keep) < 2:
         return spark.createDataFrame([], schema)
 
-    def bin_of(i: int) -> Column:
-        lo, hi = ext[f"lo{i}"], ext[f"hi{i}"]
-        if hi == lo:
-            return F.lit(0)
-        b = F.floor(F.lit(float(bins)) * (col(features[i]) - F.lit(lo)) / F.lit(hi - lo))
-        return F.least(b, F.lit(bins - 1)).cast("int")
-
-    binned = df.select(*[bin_of(i).alias(f"b{i}") for i in keep])
-    pairs = [(a, b) for a, b in combinations(keep, 2)]
-    exploded = binned.select(F.inline(F.array(*[
-        F.struct(F.lit(features[a]).alias("col1"), F.lit(features[b]).alias("col2"),
-                 F.col(f"b{a}").alias("x"), F.col(f"b{b}").alias("y"))
-        for a, b in pairs
-    ])))
-    joint = exploded.groupBy("col1", "col2", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
+    kept = [features[i] for i in keep]
+    joint = joint_counts(df, kept, [ext[f"lo{i}"] for i in keep], [ext[f"hi{i}"] for i in keep], bins).select(
+        *_names(kept), "x", "y", F.col("n").alias("nxy"))
     wx = Window.partitionBy("col1", "col2", "x")
     wy = Window.partitionBy("col1", "col2", "y")
     total = F.lit(float(n))
