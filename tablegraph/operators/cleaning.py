@@ -1,9 +1,9 @@
 """Row cleaning: drop incomplete rows, remove three-sigma outliers, report what was removed.
 
-The sequential outlier filter is inherently one pass per feature, because each feature's
-bounds are taken over the rows the earlier features kept. Without grouping the bounds are
-two numbers per feature, so they come back to the driver and become literal filters that
-Spark pushes into the scan. With grouping (one set of bounds per site, say) the bounds
+The sequential outlier filter takes each feature's bounds over the rows the earlier features
+kept. Without grouping it reads the table twice and then works on the few rows near the bounds
+(see ``_sequential_bounds``). The bounds are two numbers per feature, so they come back to the
+driver and become literal filters that Spark pushes into the scan. With grouping (one set of bounds per site, say) the bounds
 stay distributed: each round aggregates the surviving rows per group (partial
 aggregation, so a hot group is not a hot task), and only the small per-group bounds table
 is written out between rounds. The row table itself is never rewritten.
@@ -11,40 +11,68 @@ is written out between rounds. The row table itself is never rewritten.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, TARGET, all_of, col, complete, finite, numeric_columns
+from tablegraph.operators.moments import column_moments, removed_sums
 from tablegraph.session import tabulate
 
+_SET_ASIDE = 0.92  # rows beyond this share of the bounds are kept at hand
+
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows with no NULL or NaN in ``columns`` (default: every column). Infinities stay."""
     return df.where(complete(list(columns) if columns is not None else df.columns))
 
 
-def _bounds_exprs(feature: str) -> list[Column]:
-    c = col(feature)
-    return [
-        F.count(c).alias("n"),
-        F.avg(c).alias("mean"),
-        F.stddev_samp(c).alias("std"),
-    ]
-
+def _within(feature: str, lo: float, hi: float) -> Column:
+    return col(feature).between(F.lit(lo), F.lit(hi))
 
-def _finite_number(v) -> bool:
-    return v is not None and v == v and abs(v) != float("inf")
 
+def _bounds(n: float, mean: float, spread: float, strange: float, n_sigma: float) -> tuple[float, float] | None:
+    """Three-sigma bounds from a column's moments; None where they are undefined."""
+    if n < 2 or strange:
+        return None
+    reach = n_sigma * math.sqrt(max(spread, 0.0) / (n - 1))
+    return mean - reach, mean + reach
 
-def _usable_bounds(n, mean, std) -> bool:
-    return n is not None and n >= 2 and _finite_number(mean) and _finite_number(std)
 
+def _sequential_bounds(df: DataFrame, features: list[str], n_sigma: float) -> dict[str, tuple[float, float]]:
+    """Each feature's bounds over the rows that the features before it keep.
 
-def _within(feature: str, lo: float, hi: float) -> Column:
-    return col(feature).between(F.lit(lo), F.lit(hi))
+    One scan gives the moments of all features, a second one sets aside the rows that lie near or
+    beyond any bound. Only these can be removed, so from then on each step reads them alone, and
+    takes what it removes out of the moments. Should a bound move so far in that rows are missing
+    from that table, both scans start again for the features that are left.
+    """
+    bounds: dict[str, tuple[float, float]] = {}
+    while features:
+        rows = df.where(all_of([_within(f, *b) for f, b in bounds.items()]))
+        found = column_moments(rows, features)
+        near = {f: _bounds(m["n"], m["mean"], m["spread"], 0, _SET_ASIDE * n_sigma) for f, m in found.items()}
+        inside = [F.coalesce(_within(f, *b), F.lit(False)) for f, b in near.items() if b]
+        extreme = tabulate(rows.where(~all_of(inside)).select(*[col(f) for f in features]), "extreme-rows").persist()
+        n, mean, spread, strange = (np.array([found[f][k] for f in features]) for k in ("n", "mean", "spread", "strange"))
+        off, limits = np.zeros(len(features)), []
+        for i, f in enumerate(features):
+            some = max(n[i], 1)
+            limit = _bounds(n[i], mean[i] + off[i] / some, spread[i] - off[i] ** 2 / some, strange[i], n_sigma)
+            if limit and near[f] and (limit[0] > near[f][0] or limit[1] < near[f][1]):
+                break
+            limits.append(limit or (-math.inf, math.inf))
+            if limit:
+                bounds[f] = limit
+                gone = removed_sums(extreme, features, limits, mean)
+                n, off, spread, strange = n - gone[0], off - gone[1], spread - gone[2], strange - gone[3]
+        extreme.unpersist()
+        features = features[len(limits):]
+    return bounds
 
 
 def sigma_filter(df: DataFrame, features: Sequence[str] = FEATURES, n_sigma: float = 3.0,
@@ -63,31 +91,10 @@ def sigma_filter(df: DataFrame, features: Sequence[str] = FEATURES, n_sigma: flo
     if not features:
         return df
     if mode == "simultaneous":
-        aggs = []
-        for f in features:
-            aggs += [F.count(col(f)).alias(f"n__{f}"), F.avg(col(f)).alias(f"mean__{f}"),
-                     F.stddev_samp(col(f)).alias(f"std__{f}")]
-        row = df.agg(*aggs).first()
-        conds = []
-        for f in features:
-            n, mean, std = row[f"n__{f}"], row[f"mean__{f}"], row[f"std__{f}"]
-            if _usable_bounds(n, mean, std):
-                conds.append(_within(f, mean - n_sigma * std, mean + n_sigma * std))
-        return df.where(all_of(conds))
-
-    # The cache serves the bounds alone. It is released before the result is planned, so
-    # that the result reads the source, with the bounds as pushed filters.
-    base = df.persist(StorageLevel.MEMORY_AND_DISK)
-    conds: list[Column] = []
-    try:
-        for f in features:
-            row = base.where(all_of(conds)).agg(*_bounds_exprs(f)).first()
-            if _usable_bounds(row["n"], row["mean"], row["std"]):
-                conds.append(_within(f, row["mean"] - n_sigma * row["std"],
-                                     row["mean"] + n_sigma * row["std"]))
-    finally:
-        base.unpersist()
-    return df.where(all_of(conds)) if conds else df
+        found = {f: _bounds(**m, n_sigma=n_sigma) for f, m in column_moments(df, features).items()}
+    else:
+        found = _sequential_bounds(df, features, n_sigma)
+    return df.where(all_of([_within(f, *b) for f, b in found.items() if b]))
 
 
 def sigma_filter_by_group(df: DataFrame, group: str, features: Sequence[str] = FEATURES,

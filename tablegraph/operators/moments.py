@@ -139,3 +139,61 @@ def joint_counts(df: DataFrame, columns: Sequence[str], lows: Sequence[float], h
 
     rows = df.select(*[col(c).cast("double").alias(f"x{k}") for k, c in enumerate(columns)])
     return rows.mapInArrow(count, "i int, j int, x int, y int, n long").groupBy("i", "j", "x", "y").agg(F.sum("n").alias("n"))
+
+
+def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float]]:
+    """For each column: ``n`` finite values, their ``mean`` and ``spread`` (sum of squares about
+    it), and the number of ``strange`` values, NaN or infinite. NULLs do not count."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = mean = spread = strange = np.zeros(len(columns))
+        for batch in batches:
+            x = column_matrix(batch)
+            there = np.isfinite(x)
+            more = there.sum(0)
+            middle = np.where(there, x, 0.0).sum(0) / np.maximum(more, 1)
+            off, both = middle - mean, np.maximum(n + more, 1)
+            spread = spread + np.square(np.where(there, x - middle, 0.0)).sum(0) + off * off * n * more / both
+            mean, n = mean + off * more / both, n + more
+            strange = strange + len(x) - more - np.array([c.null_count for c in batch.columns])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(columns)), pa.int32()), *map(pa.array, (
+            n, mean, spread, strange.astype(float)))], ["i", "n", "mean", "spread", "strange"])
+
+    rows = df.select(*[col(c).cast("double").alias(f"x{k}") for k, c in enumerate(columns)])
+    parts = rows.mapInArrow(collect, "i int, n double, mean double, spread double, strange double")
+    column = Window.partitionBy("i")
+    off = F.col("mean") - F.sum(F.col("n") * F.col("mean")).over(column) / F.greatest(F.sum("n").over(column), F.lit(1.0))
+    merged = parts.withColumn("off", off).groupBy("i").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean")) / F.greatest(F.sum("n"), F.lit(1.0))).alias("mean"),
+        F.sum(F.col("spread") + F.col("n") * F.col("off") * F.col("off")).alias("spread"), F.sum("strange").alias("strange"))
+    found = {columns[r["i"]]: {k: r[k] for k in ("n", "mean", "spread", "strange")} for r in merged.collect()}
+    return {c: found.get(c, dict.fromkeys(("n", "mean", "spread", "strange"), 0.0)) for c in columns}
+
+
+def removed_sums(df: DataFrame, columns: Sequence[str], bounds: Sequence[tuple[float, float]],
+                 centre: Sequence[float]) -> np.ndarray:
+    """What the last of ``bounds`` removes from the rows that the earlier ones keep.
+
+    ``bounds`` are for the first columns, in order, both ends included; infinite ones remove
+    nothing, not even NaN. For each column of the
+    removed rows: the finite values, their sum and sum of squares about ``centre``, and the
+    strange values, as in ``column_moments``.
+    """
+    low, high = np.array(bounds, float).T
+    middle, last = np.array(centre, float), len(bounds) - 1
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, len(columns)))
+        for batch in batches:
+            x = column_matrix(batch)
+            inside = (low <= x[:, :last + 1]) & (x[:, :last + 1] <= high) | np.isneginf(low)
+            gone = inside[:, :last].all(1) & ~inside[:, last]
+            nulls = np.column_stack([c.is_null().to_numpy(zero_copy_only=False) for c in batch.columns])[gone]
+            there = np.isfinite(x[gone])
+            off = np.where(there, x[gone] - middle, 0.0)
+            total += [there.sum(0), off.sum(0), np.square(off).sum(0), (~there & ~nulls).sum(0)]
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["sums"])
+
+    rows = df.select(*[col(c).cast("double").alias(f"x{k}") for k, c in enumerate(columns)])
+    # One short row per task, so they are added up here, which saves a shuffle for each column.
+    parts = [r["sums"] for r in rows.mapInArrow(collect, "sums array<double>").collect()]
+    return np.sum(parts, axis=0).reshape(4, -1) if parts else np.zeros((4, len(columns)))

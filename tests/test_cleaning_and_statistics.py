@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,31 @@ def test_filter_skips_undefined_bounds(spark):
     assert cleaning.sigma_filter(empty, ["a"]).count() == 0
 
 
+def kept_by_pandas(x, features):
+    for f in features:
+        m, s = x[f].mean(), x[f].std(ddof=1)
+        if len(x) >= 2 and np.isfinite(m) and np.isfinite(s):
+            x = x[(x[f] >= m - 3 * s) & (x[f] <= m + 3 * s)]
+    return sorted(x["k"])
+
+
+@pytest.mark.parametrize("shared, scans", [(0, 1), (40, 3)])
+def test_filter_scans_again_only_when_bounds_move_far(spark, monkeypatch, shared, scans):
+    """Rows that are far out in several columns leave with the first one; the other bounds shrink."""
+    rng = np.random.default_rng(shared)
+    x = rng.normal(1e6, 1, size=(3000, 4))
+    x[:shared] += 30 * rng.normal(1, 0.1, size=(shared, 4))
+    x[100, 2], x[200, 3] = np.inf, -np.inf
+    x[100, 0] = 0
+    frame = pd.DataFrame(x, columns=list("abcd")).assign(k=range(3000))
+    calls = []
+    real = cleaning.column_moments
+    monkeypatch.setattr(cleaning, "column_moments", lambda *a: calls.append(1) or real(*a))
+    found = cleaning.sigma_filter(spark.createDataFrame(frame).repartition(5), list("abcd"))
+    assert sorted(r.k for r in found.select("k").collect()) == kept_by_pandas(frame, "abcd")
+    assert len(calls) <= scans and (len(calls) > 1) == bool(shared)
+
+
 def test_drop_incomplete_keeps_infinities(spark):
     rows = [(1, 1.0, 2.0), (2, None, 2.0), (3, float("nan"), 1.0), (4, float("inf"), 1.0), (4, float("inf"), 1.0)]
     df = spark.createDataFrame(rows, "k bigint, x double, y double")
