@@ -11,9 +11,8 @@ Two graphs are built from a numeric table:
 * the instance graph: one vertex per row, an edge from the earlier-numbered row to the
   later one when their features lie within a Euclidean radius. That edge set is an exact
   distance self-join. Features are cut at quantiles into cells, each row is copied only
-  to the cells its radius-ball can reach, and an equi-join on the cell number is followed
-  by the exact distance test. No pair within the radius is lost, and Spark never plans a
-  nested-loop or cartesian join.
+  to the cells its radius-ball can reach, and cells are compared in blocks (see ``blocks``).
+  No pair within the radius is lost, and Spark never plans a nested-loop or cartesian join.
 """
 
 from __future__ import annotations
@@ -27,9 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, TARGET, all_finite, col, sum_of
+from tablegraph.operators.blocks import join_blocks
 
 _SAMPLE_ROWS = 3000  # rows on which the cuts of the similarity join are planned
-_CELL_ROWS = 20_000
+_COPY_COST = 1000.0  # moving a row costs as much as comparing so many pairs
 
 
 @dataclass(frozen=True)
@@ -164,7 +164,7 @@ def choose_splits(sample: np.ndarray, n_rows: int, radius: float, dims: Sequence
         return splits, last - first + 1, (low[:, None] <= own) & (own <= high[:, None])
 
     chosen: dict[int, tuple] = {}
-    best = n_rows / 2.0
+    best = _COPY_COST + n_rows / 2.0
     while True:
         options = []
         for d in dims:
@@ -174,8 +174,7 @@ def choose_splits(sample: np.ndarray, n_rows: int, radius: float, dims: Sequence
             for more in (1, 3):  # a single cut through a dense middle may not pay, several can
                 found = measure(d, len(chosen[d][0]) + 1 + more if d in chosen else 1 + more)
                 per_row = float(np.mean(copies * found[1]))
-                # Copies are shuffled while candidates are only looked at, hence the weight.
-                work = 10.0 * per_row + float(np.mean(meet & found[2])) * n_rows / 2
+                work = _COPY_COST * per_row + float(np.mean(meet & found[2])) * n_rows / 2
                 if per_row <= max_copies and len(found[0]):
                     options.append((work, d, found))
         if not options or min(o[0] for o in options) >= best:
@@ -204,8 +203,7 @@ def similarity_edges(numbered: DataFrame, features: Sequence[str] = FEATURES,
     points = numbered.where(all_finite(features)).select(
         F.col("row_num").alias("k"), "id", *[col(f).alias(f"x{i}") for i, f in enumerate(features)]
     )
-    pairs = close_pairs(points, points, len(features), min_similarity, block_on_index(features, block_on),
-                        reach, ordered=True)
+    pairs = close_pairs(points, None, len(features), min_similarity, block_on_index(features, block_on), reach)
     return pairs.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"),
                         F.lit("similarity").alias("relationship"), "weight", "distance")
 
@@ -227,15 +225,15 @@ def _reached(x: Column, cuts: Sequence[float], limit: Column):
     return extend
 
 
-def close_pairs(probe: DataFrame, build: DataFrame, n_features: int, min_similarity: float = 0.5,
-                dims: Sequence[int] | None = None, reach: float = 1.0,
-                ordered: bool = False) -> DataFrame:
+def close_pairs(probe: DataFrame, build: DataFrame | None, n_features: int, min_similarity: float = 0.5,
+                dims: Sequence[int] | None = None, reach: float = 1.0) -> DataFrame:
     """Pairs ``(a from probe, b from build)`` within the similarity radius, exactly.
 
-    Both inputs have ``k`` (a sortable key), ``id`` and finite features ``x0..x{n-1}``.
-    ``ordered=True`` keeps only ``a.k < b.k`` (for a self-join, each pair once).
+    Both inputs have an integer ``k``, ``id`` and finite features ``x0..x{n-1}``. Without
+    ``build``, pairs are among the rows of ``probe``, each once, with ``a.k < b.k``.
     Output: ``a_k, a_id, b_k, b_id, distance, weight``.
     """
+    alone, build = build is None, probe if build is None else build
     radius = 1.0 / min_similarity - 1.0
     xs = [f"x{i}" for i in range(n_features)]
     n_rows = build.count()
@@ -243,10 +241,7 @@ def close_pairs(probe: DataFrame, build: DataFrame, n_features: int, min_similar
     rows = build.where(F.pmod(F.xxhash64("k"), F.lit(-(-n_rows // _SAMPLE_ROWS) or 1)) == 0).select("k", *xs).collect()
     sample = np.array([r[1:] for r in sorted(rows)], float).reshape(-1, n_features)
     splits = choose_splits(sample, n_rows, radius * reach, range(n_features) if dims is None else dims)
-    # Without a cut all rows would share a cell, so large tables are cut by key instead.
-    salts = 1 if splits else max(1, -(-n_rows // _CELL_ROWS))
-
-    own = F.pmod(F.xxhash64("k"), F.lit(salts)).cast("long")
+    own = F.lit(0).cast("long")
     for d, cuts in splits.items():
         own = own * (len(cuts) + 1) + sum((F.col(f"x{d}") >= F.lit(c)).cast("long") for c in cuts)
     b = build.select("k", "id", *xs, own.alias("cell"))
@@ -255,33 +250,19 @@ def close_pairs(probe: DataFrame, build: DataFrame, n_features: int, min_similar
     # the squared gaps to the intervals add up to less than the squared radius. The
     # expression grows linearly with the number of cuts.
     limit = F.lit((reach * radius) ** 2 * (1 + 1e-9))
-    cells = F.transform(F.sequence(F.lit(0), F.lit(salts - 1)),
-                        lambda s: F.struct(s.cast("long").alias("cell"), F.lit(0.0).alias("gap")))
+    cells = F.array(F.struct(F.lit(0).cast("long").alias("cell"), F.lit(0.0).alias("gap")))
     for d, cuts in splits.items():
         cells = F.flatten(F.transform(cells, _reached(F.col(f"x{d}"), cuts, limit)))
-    a = probe.select("k", "id", *xs, F.explode(cells).alias("to")).select("k", "id", *xs, "to.cell")
-    a = a.select(*[F.col(c).alias(f"a_{c}") for c in a.columns])
-    b = b.select(*[F.col(c).alias(f"b_{c}") for c in b.columns])
-    cond = F.col("a_cell") == F.col("b_cell")
-    if ordered:
-        cond = cond & (F.col("a_k") < F.col("b_k"))
-    # Within the radius every single coordinate differs by less than the radius. Testing
-    # the widest unblocked features first rejects most candidates after a comparison or
-    # two, before the full distance is computed.
-    spread = sample.std(axis=0) if len(sample) else np.zeros(n_features)
-    order = sorted(range(n_features), key=lambda i: (i in splits, -spread[i]))
-    for i in order:
-        cond = cond & (F.abs(F.col(f"a_x{i}") - F.col(f"b_x{i}")) < F.lit(radius))
-    d2 = sum((F.col(f"a_x{i}") - F.col(f"b_x{i}")) * (F.col(f"a_x{i}") - F.col(f"b_x{i}"))
-             for i in range(n_features))
-    # The exact test is the last conjunct, so it only runs for pairs that passed the rest.
-    cond = cond & (F.lit(1.0) / (F.lit(1.0) + F.sqrt(d2)) > F.lit(min_similarity))
-    # Spark sizes an explode by its input, so without a hint it could broadcast the copied
-    # side. A merge join can spill either side.
-    joined = a.join(b.hint("merge"), cond)
-    return joined.select(
-        "a_k", "a_id", "b_k", "b_id", F.sqrt(d2).alias("distance"),
-    ).withColumn("weight", F.lit(1.0) / (F.lit(1.0) + F.col("distance")))
+    if not alone:
+        a = probe.select("k", "id", *xs, F.explode(cells).alias("to")).select("k", "id", *xs, "to.cell")
+        return join_blocks(a, b, n_features, min_similarity)
+    inside = join_blocks(b, None, n_features, min_similarity)
+    if not splits:
+        return inside
+    # Two rows in different cells meet once, in the later cell.
+    later = F.filter(F.transform(cells, lambda c: c["cell"]), lambda c: c > F.col("cell"))
+    guests = b.withColumn("cell", F.explode(later))
+    return inside.unionByName(join_blocks(guests, b, n_features, min_similarity, ordered=True))
 
 
 def instance_graph(numbered: DataFrame, features: Sequence[str] = FEATURES,

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from fixtures import FEATURES, complete_rows_frame, similarity_brute_force
-from tablegraph.operators import graph, sampling
+from tablegraph.operators import blocks, graph, sampling
 from tablegraph.plans import observations
 
 
@@ -62,3 +62,39 @@ def test_observation_similarity_matches_brute_force(spark, sf001):
     assert set(approx) <= set(ref)
     assert len(approx) >= 0.9 * len(ref)
     assert all(abs(approx[k] - ref[k]) < 1e-9 for k in approx)
+
+
+def test_pairs_of_blocks_with_odd_values():
+    """Repeated rows, huge values and boxes that only just touch."""
+    rng = np.random.default_rng(2)
+    x = np.vstack([rng.normal(scale=0.7, size=(700, 3)), rng.normal(1e6, 0.5, size=(500, 3)), np.zeros((20, 3)),
+                   [[1e200, 0, 0], [1e200, 0, 0], [-1e308, 1e308, 0], [1e308, 1e308, 0]]])
+    other = x[rng.permutation(len(x))[:900]]
+    found = {(i, j): d for a, b, ds in blocks.near_pairs(x, other, 0.5) for i, j, d in zip(a, b, ds)}
+    with np.errstate(over="ignore"):
+        distance = np.sqrt(sum((x[:, None, k] - other[None, :, k]) ** 2 for k in range(3)))
+    assert set(found) == set(zip(*np.nonzero(1 / (1 + distance) > 0.5)))
+    assert all(found[p] == distance[p] for p in found)
+
+
+@pytest.mark.parametrize("most", [7, 4096])
+def test_large_cells_are_compared_in_pieces(spark, most):
+    rng = np.random.default_rng(6)
+    x = np.vstack([rng.normal(size=(120, 2)), np.ones((30, 2))])
+    rows = [(k // 100, k, f"r{k}", *map(float, v)) for k, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "cell long, k long, id string, x0 double, x1 double")
+    found = [(r.a_k, r.b_k) for r in blocks.join_blocks(df, None, 2, 0.5, most=most).collect()]
+    expected = [(i, j) for i in range(150) for j in range(i + 1, 150) if i // 100 == j // 100
+                and 1 / (1 + np.sqrt(((x[i] - x[j]) ** 2).sum())) > 0.5]
+    assert sorted(found) == expected
+    both = [(r.a_k, r.b_k) for r in blocks.join_blocks(df, df, 2, 0.5, most=most).collect()]
+    assert sorted(both) == sorted(expected + [(j, i) for i, j in expected] + [(i, i) for i in range(150)])
+
+
+def test_many_rows_are_cut_into_cells_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_COPY_COST", 5.0)  # as if there were far more rows
+    rng = np.random.default_rng(8)
+    x = rng.normal(scale=3, size=(900, 3))
+    assert graph.choose_splits(x, len(x), 1.0, range(3))
+    got = edges_of(spark, [tuple(map(float, r)) for r in x], 3)
+    assert set(got) == set(similarity_brute_force(x, [f"instance_{i}" for i in range(len(x))]))
