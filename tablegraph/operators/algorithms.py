@@ -10,8 +10,8 @@ and self-loops weigh as often as they occur unless an algorithm says otherwise.
 * Connected components alternate large-star and small-star steps, whose number grows
   with the logarithm of the path lengths, not with the diameter.
 * Triangles orient every undirected edge from its lower-degree end to its higher-degree
-  end before forming wedges, which bounds each vertex's out-list by about the square root
-  of the edge count, so hubs do not produce quadratic work.
+  end and intersect the lists of the two ends. No list is longer than about the square root
+  of twice the edge count, so hubs do not produce quadratic work.
 
 Loops write their state to a round folder (see ``tablegraph.operators.iteration``)
 every few rounds, which keeps plans flat and lets a stopped job resume.
@@ -102,11 +102,14 @@ def _rank_step(links: DataFrame, ranks: DataFrame, keys: list[str], reset: float
     and hub flag. Links leaving a hub are spread over ``salts`` buckets by destination,
     and a hub's rank row is copied to each bucket, so no task holds a hub's whole
     out-list; every other source uses bucket 0. The only shuffle of the round is the
-    map-side-combined sum by destination.
+    map-side-combined sum by destination. Without hubs ``salts`` is 0, and ranks are already
+    where the next round's links are.
     """
-    spread = F.when(F.col("is_hub"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    r = ranks.select(*keys, F.col("id").alias("src"), "pagerank", F.explode(spread).alias("salt"))
-    contrib = links.join(r, on=keys + ["src", "salt"]).select(
+    r = ranks.select(*keys, F.col("id").alias("src"), "pagerank", "is_hub")
+    if salts:
+        spread = F.when(F.col("is_hub"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        r = r.withColumn("salt", F.explode(spread))
+    contrib = links.join(r.drop("is_hub"), on=keys + ["src"] + (["salt"] if salts else [])).select(
         *keys, F.col("dst").alias("id"), (F.col("pagerank") * F.col("w")).alias("c"),
         F.when(F.col("self"), F.col("pagerank")).alias("old"),
         F.when(F.col("self"), F.col("is_hub")).alias("hub"))
@@ -120,14 +123,17 @@ def _rank_step(links: DataFrame, ranks: DataFrame, keys: list[str], reset: float
 
 
 def _prepare_links(links: DataFrame, vertices: DataFrame, keys: list[str], parts: int,
-                   hub_out: int | None, salts: int) -> tuple[DataFrame, DataFrame]:
+                   hub_out: int | None) -> tuple[DataFrame, DataFrame, int]:
     """Links with self-links, hub flags and salt buckets (cached, partitioned by source
-    and bucket), and the vertices with their hub flag. A hub has at least ``hub_out``
+    and bucket), the vertices with their hub flag, and the number of buckets. A hub has at least ``hub_out``
     distinct out-links. The list of hubs is written as a table, so that Spark knows its size
     when it plans the joins."""
+    hubs, salts = None, 0
     if hub_out:
         out = links.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("__n"))
         hubs = tabulate(out.where(F.col("__n") >= hub_out).select(*keys, "src", F.lit(True).alias("is_hub")), "hubs")
+        salts = 0 if hubs.isEmpty() else parts
+    if salts:
         flagged = vertices.join(hubs.withColumnRenamed("src", "id"), on=keys + ["id"], how="left")
         plain = links.join(hubs, on=keys + ["src"], how="left")
     else:
@@ -136,19 +142,28 @@ def _prepare_links(links: DataFrame, vertices: DataFrame, keys: list[str], parts
     flagged = flagged.select(*keys, "id", is_hub)
     src_flag = flagged.withColumnRenamed("id", "src")
     plain = plain.select(*keys, "src", "dst", "w", F.lit(False).alias("self"), is_hub)
-    plain = plain.withColumn("salt", F.when(F.col("is_hub"), F.pmod(F.xxhash64("dst"), F.lit(salts)))
+    plain = plain.withColumn("salt", F.when(F.col("is_hub"), F.pmod(F.xxhash64("dst"), F.lit(max(salts, 1))))
                              .otherwise(F.lit(0)).cast("int"))
     self_links = src_flag.select(*keys, "src", F.col("src").alias("dst"), F.lit(0.0).alias("w"),
                                  F.lit(True).alias("self"), "is_hub", F.lit(0).alias("salt"))
-    all_links = keep(plain.unionByName(self_links).repartition(parts, *keys, "src", "salt"))
-    return all_links, flagged
+    all_links = keep(plain.unionByName(self_links).repartition(parts, *keys, "src", *(["salt"] if salts else [])))
+    return all_links, flagged, salts
 
 
-def _rank_identity(kind: str, reset: float, vertices: DataFrame, graph: Graph) -> dict:
-    """What saved ranks belong to: settings, vertex count and a digest of the links."""
+def _rank_store(graph: Graph, vertices: DataFrame, kind: str, reset: float, state_dir: str | None) -> RoundStore:
+    """Saved rounds in ``state_dir``, or in a new folder, which nothing can be resumed from.
+
+    What ranks in ``state_dir`` belong to is kept there: settings, vertex count and a digest of
+    the links.
+    """
+    spark = vertices.sparkSession
+    if not state_dir:
+        return RoundStore(spark, scratch_path(spark, "pagerank"))
+    store = RoundStore(spark, state_dir)
     edges, digest = _links_digest(graph.edges.select("src", "dst"))
-    return {"kind": kind, "reset": float(reset), "vertices": vertices.count(), "edges": edges,
-            "digest": digest}
+    store.check_meta({"kind": kind, "reset": float(reset), "vertices": vertices.count(), "edges": edges,
+                      "digest": digest})
+    return store
 
 
 def _scale(ranks: DataFrame, keys: list[str]) -> DataFrame:
@@ -176,19 +191,18 @@ def pagerank(graph: Graph, rounds: int = 20, reset: float = 0.15, keys: Sequence
     keys = list(keys)
     spark = graph.vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links, vertices = _prepare_links(_weighted_links(graph, keys), graph.vertices.select(*keys, "id"),
-                                     keys, parts, hub_out, parts)
+    links, vertices, salts = _prepare_links(_weighted_links(graph, keys), graph.vertices.select(*keys, "id"),
+                                            keys, parts, hub_out)
     start, ranks = 0, vertices.select(*keys, "id", F.lit(1.0).alias("pagerank"), "is_hub")
     store = None
     if save_every:
-        store = RoundStore(spark, state_dir or scratch_path(spark, "pagerank"))
-        store.check_meta(_rank_identity("pagerank", reset, vertices, graph))
+        store = _rank_store(graph, vertices, "pagerank", reset, state_dir)
         start = store.latest(rounds)
         if start:
             ranks = store.load(start)
         links.count()  # fills the cache, so that no round is planned to shuffle the links
     for r in range(start + 1, rounds + 1):
-        ranks = _rank_step(links, ranks, keys, reset, parts)
+        ranks = _rank_step(links, ranks, keys, reset, salts)
         if store is not None and (r % save_every == 0 or r == rounds):
             ranks = store.save(ranks, r)
     if store is not None:
@@ -255,10 +269,9 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
     """
     spark = graph.vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links, vertices = _prepare_links(_weighted_links(graph, []), graph.vertices.select("id"), [],
-                                     parts, hub_out, parts)
-    store = RoundStore(spark, state_dir or scratch_path(spark, "pagerank-converged"))
-    store.check_meta(_rank_identity(f"pagerank until {tol}", reset, vertices, graph))
+    links, vertices, salts = _prepare_links(_weighted_links(graph, []), graph.vertices.select("id"), [],
+                                            parts, hub_out)
+    store = _rank_store(graph, vertices, f"pagerank until {tol}", reset, state_dir)
     start = store.latest(max_rounds)
     if start:
         ranks = store.load(start)
@@ -270,7 +283,7 @@ def pagerank_until_converged(graph: Graph, tol: float = 1e-7, max_rounds: int =
     r = start
     while r < max_rounds and (delta is None or delta > tol):
         r += 1
-        step = _rank_step(links, ranks.drop("delta"), [], reset, parts, with_old=True)
+        step = _rank_step(links, ranks.drop("delta"), [], reset, salts, with_old=True)
         ranks = store.save(step, r)
         delta = ranks.agg(F.max("delta")).first()[0] or 0.0
         store.drop(r - 1)
@@ -387,36 +400,49 @@ def _oriented(simple: DataFrame) -> DataFrame:
     )
 
 
-def _closed(oriented: DataFrame, simple: DataFrame, part: float = 1.0, seed: int = 42) -> DataFrame:
-    """Pairs of links from one vertex whose ends are linked: every triangle once, as
-    ``(u, v1, v2)``. With ``part`` below 1, only that share of the pairs is looked up."""
-    e1 = oriented.select("u", F.col("v").alias("v1"))
-    e2 = oriented.select("u", F.col("v").alias("v2"))
-    wedges = e1.join(e2, on="u").where(F.col("v1") < F.col("v2"))
-    if part < 1:
-        wedges = wedges.where(F.pmod(F.xxhash64("u", "v1", "v2", F.lit(seed)), F.lit(1 << 40)) < int(part * (1 << 40)))
-    return wedges.join(
-        simple.select(F.col("a").alias("v1"), F.col("b").alias("v2")), on=["v1", "v2"], how="left_semi"
-    ).select("u", "v1", "v2")
-
+def _shared_neighbours(simple: DataFrame) -> DataFrame:
+    """``u, v, shared`` for each link: the vertices that both of its ends point to, each closing
+    a triangle that shows nowhere else.
 
-def _triangles(simple: DataFrame) -> DataFrame:
-    """Every triangle once, from distinct undirected pairs ``a < b``."""
-    return _closed(materialize(_oriented(simple)), simple)
+    Links point to the end with more links, so no list is longer than about the square root of
+    twice the links, and those of hubs are short. A link travels with the list of its later end;
+    the open pairs of links that a join would make of these lists never exist as rows.
+    """
+    oriented = tabulate(_oriented(simple), "oriented-links")
+    lists = tabulate(oriented.groupBy("u").agg(F.collect_list("v").alias("near")), "neighbour-lists")
+    later = oriented.join(lists.select(F.col("u").alias("v"), F.col("near").alias("others")), "v")
+    return later.join(lists, "u").select("u", "v", F.array_intersect("near", "others").alias("shared")).where(
+        F.size("shared") > 0)
 
 
 def triangle_count(graph: Graph) -> DataFrame:
     """``id, count``: triangles through each vertex, direction, repeats and loops ignored."""
-    tri = _triangles(_simple_edges(graph))
-    per = tri.select(F.explode(F.array("u", "v1", "v2")).alias("id")).groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"))
+    found = _shared_neighbours(_simple_edges(graph))
+    n = F.size("shared").cast("long").alias("n")
+    corners = F.concat(F.array(F.struct(F.col("u").alias("id"), n), F.struct(F.col("v").alias("id"), n)),
+                       F.transform("shared", lambda w: F.struct(w.alias("id"), F.lit(1).cast("long").alias("n"))))
+    per = found.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("n"))
     return graph.vertices.select("id").join(per, on="id", how="left").select(
         "id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"))
 
 
 def total_triangles(graph: Graph) -> DataFrame:
     """One row, ``num_triangles``: the number of distinct triangles."""
-    return _triangles(_simple_edges(graph)).agg(F.count(F.lit(1)).cast("double").alias("num_triangles"))
+    return _shared_neighbours(_simple_edges(graph)).agg(
+        F.coalesce(F.sum(F.size("shared")), F.lit(0)).cast("double").alias("num_triangles"))
+
+
+def _closed(oriented: DataFrame, simple: DataFrame, part: float = 1.0, seed: int = 42) -> DataFrame:
+    """Pairs of links from one vertex whose ends are linked: every triangle once, as
+    ``(u, v1, v2)``. With ``part`` below 1, only that share of the pairs is looked up."""
+    e1 = oriented.select("u", F.col("v").alias("v1"))
+    e2 = oriented.select("u", F.col("v").alias("v2"))
+    wedges = e1.join(e2, on="u").where(F.col("v1") < F.col("v2"))
+    if part < 1:
+        wedges = wedges.where(F.pmod(F.xxhash64("u", "v1", "v2", F.lit(seed)), F.lit(1 << 40)) < int(part * (1 << 40)))
+    return wedges.join(
+        simple.select(F.col("a").alias("v1"), F.col("b").alias("v2")), on=["v1", "v2"], how="left_semi"
+    ).select("u", "v1", "v2")
 
 
 def approx_triangle_total(graph: Graph, error: float = 0.05, seed: int = 42) -> DataFrame:

@@ -15,7 +15,7 @@ from tablegraph.operators import algorithms, features
 from tablegraph.operators import communities as densely_linked
 from tablegraph.operators.graph import Graph, induced_subgraph as cut_subgraph
 from tablegraph.operators.graph import split_edges, undirected_edges as collapse_edges
-from tablegraph.session import join_path, scratch_path
+from tablegraph.session import join_path, scratch_path, tabulate
 from tablegraph.sources.tables import read_table, write_graph, write_table
 
 
@@ -26,6 +26,13 @@ def property_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(vertices, good)
 
 
+def checked_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The graph's ids alone, for jobs that read its edges more than once: whether their ends
+    exist is looked up once, and the edges that stay are written."""
+    g = property_graph(spark, data_dir)
+    return Graph(g.vertices.select("id"), tabulate(g.edges.select("src", "dst"), "checked-edges"))
+
+
 def graph_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and write the graph; edges with an unknown end go to ``quarantine``.
 
@@ -81,7 +88,7 @@ def degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank(spark: SparkSession, data_dir: str, rounds: int = 20,
              state_dir: str | None = None) -> DataFrame:
     """20-round PageRank of every vertex; resumable through ``state_dir``."""
-    return algorithms.pagerank(property_graph(spark, data_dir), rounds=rounds, state_dir=state_dir)
+    return algorithms.pagerank(checked_graph(spark, data_dir), rounds=rounds, state_dir=state_dir)
 
 
 def pagerank_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +99,13 @@ def pagerank_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """PageRank run until no rank moves by more than 1e-7 (at most 500 rounds)."""
-    return algorithms.pagerank_until_converged(property_graph(spark, data_dir), 1e-7, 500,
+    return algorithms.pagerank_until_converged(checked_graph(spark, data_dir), 1e-7, 500,
                                                state_dir=state_dir)
 
 
 def top_ranked_vertices(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` highest 20-round PageRanks, ties by smaller id, with their position."""
-    ranks = algorithms.pagerank(property_graph(spark, data_dir), rounds=20)
+    ranks = algorithms.pagerank(checked_graph(spark, data_dir), rounds=20)
     top = ranks.orderBy(F.desc("pagerank"), F.asc("id")).limit(k)
     # The window runs over at most k rows.
     return top.select(
@@ -114,7 +121,7 @@ def connected_components(spark: SparkSession, data_dir: str, state_dir: str | No
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connected component: its vertices and the edge rows inside it."""
-    g = property_graph(spark, data_dir)
+    g = checked_graph(spark, data_dir)
     return algorithms.component_sizes(g, algorithms.connected_components(g))
 
 
@@ -125,17 +132,17 @@ def communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles through each vertex, direction, repeats and self-loops ignored."""
-    return algorithms.triangle_count(property_graph(spark, data_dir))
+    return algorithms.triangle_count(checked_graph(spark, data_dir))
 
 
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated triangle total, within five percent, from a sample of link pairs."""
-    return algorithms.approx_triangle_total(property_graph(spark, data_dir))
+    return algorithms.approx_triangle_total(checked_graph(spark, data_dir))
 
 
 def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's triangles, distinct neighbours and local clustering coefficient."""
-    return algorithms.local_clustering(property_graph(spark, data_dir))
+    return algorithms.local_clustering(checked_graph(spark, data_dir))
 
 
 def approx_distinct_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,25 +157,25 @@ def graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight graph-level features: size, density, degree, components, triangles, clustering, connectivity."""
-    return algorithms.graph_features(property_graph(spark, data_dir))
+    return algorithms.graph_features(checked_graph(spark, data_dir))
 
 
 def node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vertex with an edge: degrees, 10-round PageRank, degree centrality, in/out ratio."""
-    return features.node_features(property_graph(spark, data_dir), rounds=10)
+    return features.node_features(checked_graph(spark, data_dir), rounds=10)
 
 
 def importance_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex scored by 10-round PageRank over the largest rank."""
-    return features.importance(property_graph(spark, data_dir), "pagerank", rounds=10)
+    return features.importance(checked_graph(spark, data_dir), "pagerank", rounds=10)
 
 
 def importance_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with an edge scored by its degree over the largest degree."""
-    return features.importance(property_graph(spark, data_dir), "degree")
+    return features.importance(checked_graph(spark, data_dir), "degree")
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured selection: node degree, in/out degree, PageRank and clustering
     coefficient, plus the graph's component count, triangle count and density."""
-    return features.select_features(property_graph(spark, data_dir))
+    return features.select_features(checked_graph(spark, data_dir))
