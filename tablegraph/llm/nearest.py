@@ -82,12 +82,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
 
     Queries are the rows where ``is_query`` holds; candidates are all rows but the query's
     own. Ties go to the smaller key. Vectors that are null, zero or hold null or non-finite
-    components take no part, nor do rows without a key; vectors of different lengths are never compared. With ``k`` or
-    fewer candidates, all are returned. ``block`` bounds the rows of a task from either side.
+    components take no part, nor do rows without a key; vectors of different lengths are never
+    compared. Rows equal in key and vector count once. With ``k`` or fewer candidates, all are
+    returned, and an empty table gives an empty result. ``block`` bounds the rows of a task from
+    either side.
     """
     rows = vectors.where(F.col(key).isNotNull() & usable_vector(F.col(vector))).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
-        F.size(vector).alias("width"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+        F.size(vector).alias("width"), F.coalesce(is_query, F.lit(False)).alias("asks")).dropDuplicates(["id", "v"])
     total, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     across, down = max(1, -(-total // block)), max(1, -(-asking // block))
 

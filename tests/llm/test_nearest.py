@@ -53,3 +53,13 @@ def test_error_bound_holds():
     centre, turn = data.mean(0), nearest.rotation(64)
     guess, bound = nearest.estimate(*nearest.encode(data, centre, turn), turn @ (query - centre), 64, 4.0)
     assert (np.abs(guess - np.square(data - query).sum(1)) <= bound).mean() > 0.999
+
+
+def test_repeated_rows_count_once(spark):
+    """Every vector occurs three times; each query still gets ten different neighbours."""
+    rng = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(150, 8)))]
+    df = spark.createDataFrame(rows * 3, "vec_id long, embedding array<double>").repartition(4)
+    found = searched(df)
+    assert found == plain_search(rows, 10)
+    assert all(len({i for i, _ in near}) == 10 for near in found.values())
