@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegraph.operators.graph import Graph
@@ -125,9 +125,9 @@ def _rank_step(links: DataFrame, ranks: DataFrame, keys: list[str], reset: float
 def _prepare_links(links: DataFrame, vertices: DataFrame, keys: list[str], parts: int,
                    hub_out: int | None) -> tuple[DataFrame, DataFrame, int]:
     """Links with self-links, hub flags and salt buckets (cached, partitioned by source
-    and bucket), the vertices with their hub flag, and the number of buckets. A hub has at least ``hub_out``
-    distinct out-links. The list of hubs is written as a table, so that Spark knows its size
-    when it plans the joins."""
+    and bucket), the vertices with their hub flag, and the number of buckets (0 without hubs).
+    A hub has at least ``hub_out`` distinct out-links. The list of hubs is written as a table,
+    so that Spark knows its size when it plans the joins."""
     hubs, salts = None, 0
     if hub_out:
         out = links.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("__n"))
@@ -481,6 +481,40 @@ def local_clustering(graph: Graph) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------------------
+# core numbers
+# ---------------------------------------------------------------------------------------
+
+
+def core_numbers(graph: Graph) -> DataFrame:
+    """``id, core``: the largest k for which a vertex is in a set where each is linked to k others of it.
+
+    Every vertex starts with its number of neighbours. In each round it takes the largest h for
+    which h neighbours have at least h, until nothing changes; what remains are the core numbers
+    (Lü and others, 2016). Neighbours are counted by value, capped at the vertex's own, so a
+    hub has few rows. A change moves one link a round: dense graphs need few rounds, a long chain
+    about half its length. Direction, repeats, self-loops and weights do not count.
+    """
+    simple = _simple_edges(graph)
+    parts = int(graph.vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = keep(simple.select(F.inline(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")),
+                                                F.struct(F.col("b").alias("id"), F.col("a").alias("other")))))
+                 .repartition(parts, "other"))
+    cores = tabulate(links.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("core"), F.lit(True).alias("changed")),
+                     "cores")
+    above = Window.partitionBy("id").orderBy(F.desc("value"))
+    while not cores.where("changed").isEmpty():
+        known = cores.select("id", "core")
+        values = links.join(known.toDF("other", "theirs"), "other").join(known, "id").groupBy(
+            "id", "core", F.least("core", "theirs").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        reached = values.withColumn("n", F.sum("n").over(above)).groupBy("id", "core").agg(
+            F.max(F.least("value", "n")).cast("int").alias("new"))
+        cores = tabulate(reached.select("id", F.col("new").alias("core"), (F.col("new") != F.col("core")).alias("changed")),
+                         "cores")
+    links.unpersist()
+    return graph.vertices.select("id").join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
+
+
 # ---------------------------------------------------------------------------------------
 # neighbour counts
 # ---------------------------------------------------------------------------------------

@@ -130,6 +130,11 @@ def communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return densely_linked.communities(property_graph(spark, data_dir))
 
 
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each vertex sits in the densely linked part of the graph."""
+    return algorithms.core_numbers(checked_graph(spark, data_dir))
+
+
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles through each vertex, direction, repeats and self-loops ignored."""
     return algorithms.triangle_count(checked_graph(spark, data_dir))

@@ -264,3 +264,34 @@ def test_half_written_round_is_ignored_and_other_graph_refused(spark, tmp_path):
     other = spark.createDataFrame([(i, i + 2) for i in range(20)], "src long, dst long")
     with pytest.raises(ValueError):
         algorithms.component_roots(other, state)
+
+
+def peeled_cores(vertices, edges):
+    """Take away the vertex with the fewest links left, again and again."""
+    near = {v: set() for v in vertices}
+    for a, b in edges:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    cores, k = {}, 0
+    while near:
+        v = min(near, key=lambda x: len(near[x]))
+        k = max(k, len(near[v]))
+        cores[v] = k
+        for u in near.pop(v):
+            near[u].discard(v)
+    return cores
+
+
+def test_core_numbers_equal_peeling(spark, sf001):
+    nodes, valid = property_graph_frames(sf001)
+    found = as_dict(graphs.core_numbers(spark, sf001), "id", "core")
+    assert found == peeled_cores(list(nodes.id), list(zip(valid.src, valid.dst)))
+
+
+def test_core_numbers_of_known_graphs(spark):
+    clique = [(i, j) for i in range(6) for j in range(6)]
+    tail = [(5, 6), (6, 7), (7, 8), (7, 9), (9, 7)]
+    found = as_dict(algorithms.core_numbers(graph_of(spark, 11, clique + tail)), "id", "core")
+    assert found == {**{i: 5 for i in range(6)}, 6: 1, 7: 1, 8: 1, 9: 1, 10: 0}
+    assert algorithms.core_numbers(graph_of(spark, 0, [])).count() == 0
