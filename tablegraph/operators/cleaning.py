@@ -23,6 +23,7 @@ from tablegraph.functions.columns import FEATURES, TARGET, all_of, col, complete
 from tablegraph.operators.moments import column_moments, removed_sums
 from tablegraph.session import tabulate
 
+_AT_HAND = 100_000  # extreme rows that fit the driver with ease
 _SET_ASIDE = 0.92  # rows beyond this share of the bounds are kept at hand
 
 
@@ -48,8 +49,9 @@ def _sequential_bounds(df: DataFrame, features: list[str], n_sigma: float) -> di
 
     One scan gives the moments of all features, a second one sets aside the rows that lie near or
     beyond any bound. Only these can be removed, so from then on each step reads them alone, and
-    takes what it removes out of the moments. Should a bound move so far in that rows are missing
-    from that table, both scans start again for the features that are left.
+    takes what it removes out of the moments. Up to ``_AT_HAND`` such rows are fetched once, which
+    saves a job for each feature. Should a bound move so far in that rows are missing from that
+    table, both scans start again for the features that are left.
     """
     bounds: dict[str, tuple[float, float]] = {}
     while features:
@@ -57,7 +59,9 @@ def _sequential_bounds(df: DataFrame, features: list[str], n_sigma: float) -> di
         found = column_moments(rows, features)
         near = {f: _bounds(m["n"], m["mean"], m["spread"], 0, _SET_ASIDE * n_sigma) for f, m in found.items()}
         inside = [F.coalesce(_within(f, *b), F.lit(False)) for f, b in near.items() if b]
-        extreme = tabulate(rows.where(~all_of(inside)).select(*[col(f) for f in features]), "extreme-rows").persist()
+        extreme = tabulate(rows.where(~all_of(inside)).select(
+            *[col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]), "extreme-rows").persist()
+        at_hand = extreme.toArrow() if extreme.count() <= _AT_HAND else extreme
         n, mean, spread, strange = (np.array([found[f][k] for f in features]) for k in ("n", "mean", "spread", "strange"))
         off, limits = np.zeros(len(features)), []
         for i, f in enumerate(features):
@@ -68,7 +72,7 @@ def _sequential_bounds(df: DataFrame, features: list[str], n_sigma: float) -> di
             limits.append(limit or (-math.inf, math.inf))
             if limit:
                 bounds[f] = limit
-                gone = removed_sums(extreme, features, limits, mean)
+                gone = removed_sums(at_hand, limits, mean)
                 n, off, spread, strange = n - gone[0], off - gone[1], spread - gone[2], strange - gone[3]
         extreme.unpersist()
         features = features[len(limits):]

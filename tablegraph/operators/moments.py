@@ -23,7 +23,8 @@ _GROUPS = 1000  # groups that a task keeps before it hands on what it has
 
 def column_matrix(batch: pa.RecordBatch, first: int = 0) -> np.ndarray:
     """Columns from ``first`` on as a matrix of doubles; NULL becomes NaN."""
-    return np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[first:]])
+    return np.column_stack([np.asarray(c.to_numpy(zero_copy_only=False) if isinstance(c, pa.Array) else c.to_numpy(), float)
+                            for c in batch.columns[first:]])
 
 
 class PairMoments:
@@ -169,31 +170,33 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str,
     return {c: found.get(c, dict.fromkeys(("n", "mean", "spread", "strange"), 0.0)) for c in columns}
 
 
-def removed_sums(df: DataFrame, columns: Sequence[str], bounds: Sequence[tuple[float, float]],
-                 centre: Sequence[float]) -> np.ndarray:
+def removed_sums(rows: DataFrame | pa.Table, bounds: Sequence[tuple[float, float]], centre: Sequence[float]) -> np.ndarray:
     """What the last of ``bounds`` removes from the rows that the earlier ones keep.
 
-    ``bounds`` are for the first columns, in order, both ends included; infinite ones remove
-    nothing, not even NaN. For each column of the
-    removed rows: the finite values, their sum and sum of squares about ``centre``, and the
-    strange values, as in ``column_moments``.
+    ``rows`` has columns of doubles. ``bounds`` are for the first of them, in order, both ends
+    included; infinite ones remove nothing, not even NaN. For each column of the removed rows:
+    the finite values, their sum and sum of squares about ``centre``, and the strange values, as
+    in ``column_moments``.
     """
     low, high = np.array(bounds, float).T
     middle, last = np.array(centre, float), len(bounds) - 1
 
+    def sums(part: pa.RecordBatch | pa.Table) -> np.ndarray:
+        x = column_matrix(part)
+        inside = (low <= x[:, :last + 1]) & (x[:, :last + 1] <= high) | np.isneginf(low)
+        gone = inside[:, :last].all(1) & ~inside[:, last]
+        nulls = np.column_stack([c.is_null().to_numpy(zero_copy_only=False) for c in part.columns])[gone]
+        there = np.isfinite(x[gone])
+        off = np.where(there, x[gone] - middle, 0.0)
+        return np.array([there.sum(0), off.sum(0), np.square(off).sum(0), (~there & ~nulls).sum(0)])
+
+    if isinstance(rows, pa.Table):
+        return sums(rows)
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((4, len(columns)))
-        for batch in batches:
-            x = column_matrix(batch)
-            inside = (low <= x[:, :last + 1]) & (x[:, :last + 1] <= high) | np.isneginf(low)
-            gone = inside[:, :last].all(1) & ~inside[:, last]
-            nulls = np.column_stack([c.is_null().to_numpy(zero_copy_only=False) for c in batch.columns])[gone]
-            there = np.isfinite(x[gone])
-            off = np.where(there, x[gone] - middle, 0.0)
-            total += [there.sum(0), off.sum(0), np.square(off).sum(0), (~there & ~nulls).sum(0)]
+        total = sum(map(sums, batches), np.zeros((4, len(middle))))
         yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["sums"])
 
-    rows = df.select(*[col(c).cast("double").alias(f"x{k}") for k, c in enumerate(columns)])
     # One short row per task, so they are added up here, which saves a shuffle for each column.
     parts = [r["sums"] for r in rows.mapInArrow(collect, "sums array<double>").collect()]
-    return np.sum(parts, axis=0).reshape(4, -1) if parts else np.zeros((4, len(columns)))
+    return np.sum(parts, axis=0).reshape(4, -1) if parts else np.zeros((4, len(middle)))

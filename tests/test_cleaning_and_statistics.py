@@ -43,9 +43,11 @@ def kept_by_pandas(x, features):
     return sorted(x["k"])
 
 
+@pytest.mark.parametrize("at_hand", [0, 100_000])
 @pytest.mark.parametrize("shared, scans", [(0, 1), (40, 3)])
-def test_filter_scans_again_only_when_bounds_move_far(spark, monkeypatch, shared, scans):
+def test_filter_scans_again_only_when_bounds_move_far(spark, monkeypatch, shared, scans, at_hand):
     """Rows that are far out in several columns leave with the first one; the other bounds shrink."""
+    monkeypatch.setattr(cleaning, "_AT_HAND", at_hand)
     rng = np.random.default_rng(shared)
     x = rng.normal(1e6, 1, size=(3000, 4))
     x[:shared] += 30 * rng.normal(1, 0.1, size=(shared, 4))
