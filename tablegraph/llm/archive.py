@@ -6,6 +6,9 @@ gives the original records back, byte for byte.
 
 A payload that occurs again is recorded as a ``revisit`` that refers to the record with the
 smallest key; payloads too short to be worth it are always whole ``response`` records.
+
+Payloads are known by the digest of their bytes as read. Reading a record whose payload is
+missing or changed is an error; ``damaged_records`` lists such records.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.session import join_path
+from tablegraph.session import join_path, tabulate
 
 _END = "\r\n"
 
@@ -27,15 +30,19 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """Archive every row of ``pages``; keys identify records and must be whole numbers.
 
     Null payloads count as empty, a null URL or key is left out of the header. Rows that
-    occur again each have a record. ``date`` is the capture time that the headers state.
+    occur again each have a record, an empty table gives an empty archive. ``date`` is the
+    capture time that the headers state.
     """
     body = F.encode(F.coalesce(F.col(f"`{payload}`"), F.lit("")), "UTF-8")
     rows = pages.select(F.col(f"`{key}`").alias("id"), F.col(f"`{url}`").alias("url"), body.alias("payload"))
     facts = rows.select("id", "url", F.sha2("payload", 256).alias("digest"),
                         F.octet_length("payload").alias("bytes"))
-    # Counted before the shuffle: a payload with very many copies is one row per task.
-    owners = facts.groupBy("digest").agg(F.min("id").alias("owner"))
-    seen = facts.join(owners, "digest")
+    # Counted before the shuffle: a payload with very many copies is one row per task and key.
+    named = facts.groupBy("digest", "id").agg(F.count(F.lit(1)).alias("rows"))
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), F.col("id").alias("owner"), "rows"))
+    owners = tabulate(named.groupBy("digest").agg(first.alias("first")).select("digest", "first.owner", "first.rows"),
+                      "first-records")
+    seen = facts.join(owners.drop("rows"), "digest")
     again = (F.col("bytes") >= revisit_bytes) & ~F.col("id").eqNullSafe(F.col("owner"))
     # A URL with line breaks would end its header line, so these are percent-encoded.
     safe_url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -49,8 +56,15 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
         F.concat(F.lit("Content-Length: "), F.when(again, F.lit(0)).otherwise(F.col("bytes")).cast("string")),
         F.lit(_END))
     seen.select(header.alias("header")).write.parquet(join_path(path, "headers"))
-    (rows.join(owners.select("owner"), F.col("id").eqNullSafe(F.col("owner")), "left_semi")
-     .select(F.sha2("payload", 256).alias("digest"), "payload").write.parquet(join_path(path, "payloads")))
+
+    def stored(of: DataFrame) -> DataFrame:
+        own = F.col("id").eqNullSafe(F.col("owner")) & (F.col("hash") == F.col("digest"))
+        return rows.select("id", F.sha2("payload", 256).alias("hash"), "payload").join(
+            of, own, "left_semi").select(F.col("hash").alias("digest"), "payload")
+
+    # Only where the first record itself occurs again do payloads have to be compared.
+    single, repeated = stored(owners.where("rows = 1")), stored(owners.where("rows > 1"))
+    single.unionByName(repeated.dropDuplicates(["digest"])).write.parquet(join_path(path, "payloads"))
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -71,18 +85,30 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
         F.sha2("payload", 256).alias("digest"), "payload")
 
 
+def damaged_records(spark: SparkSession, path: str) -> DataFrame:
+    """``id, digest`` of the records whose payload is missing or no longer has its digest."""
+    return read_headers(spark, path).join(read_payloads(spark, path), "digest", "left_anti").select("id", "digest")
+
+
+def _sound(column: str) -> Column:
+    """The column of a joined payload; an error where the join found none."""
+    lost = F.concat(F.lit("missing or damaged payload sha256:"), "digest")
+    return F.when(F.col(column).isNull(), F.raise_error(lost)).otherwise(F.col(column))
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``id, record, payload``: the record as it stands in a WARC file, and its full payload,
     which for a revisit is that of the record it refers to."""
-    payloads = read_payloads(spark, path).dropDuplicates(["digest"])
+    joined = read_headers(spark, path).join(read_payloads(spark, path), "digest", "left").withColumn(
+        "payload", _sound("payload"))
     own = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return read_headers(spark, path).join(payloads, "digest").select(
-        "id", F.concat(F.encode("header", "UTF-8"), own, F.lit(b"\r\n\r\n")).alias("record"), "payload")
+    return joined.select("id", F.concat(F.encode("header", "UTF-8"), own, F.lit(b"\r\n\r\n")).alias("record"), "payload")
 
 
 def archive_index(spark: SparkSession, path: str) -> DataFrame:
     """``id, payload_bytes, payload_digest, record_type, refers_to``, from the stored bytes."""
     stored = read_payloads(spark, path).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes")).distinct()
-    return read_headers(spark, path).join(stored, "digest").select(
-        "id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"))
+    return read_headers(spark, path).join(stored, "digest", "left").select(
+        "id", _sound("payload_bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type",
+        "refers_to")

@@ -120,13 +120,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                       page_bytes: int = 256 << 10) -> None:
     """Write ``<key>, n_tokens, ids`` in ascending key order, one file per range of keys.
 
-    A null text counts as empty. Texts are sorted before they are encoded, as they are
+    A null text counts as empty. Rows without a key come first, rows that share a key are
+    ordered by text, and an empty table gives files without rows. Texts are sorted before they are encoded, as they are
     smaller than their ids. ``tokenizer_file`` must be readable on every executor.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = encoded(tokenizer_file, end_id)
     rows = (docs.select(F.col(f"`{key}`").alias(key), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-            .repartitionByRange(parts, key).sortWithinPartitions(key)
+            .repartitionByRange(parts, key).sortWithinPartitions(key, "text")
             .select(key, ids("text").alias("ids")))
     (rows.select(key, F.size("ids").cast("long").alias("n_tokens"), "ids").write
      .option("parquet.block.size", row_group_bytes).option("parquet.page.size", page_bytes)
@@ -145,7 +146,9 @@ def ids_crc32(ids: pa.Array) -> pa.Array:
 def token_index(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """``<key>, start, n_tokens, ids_crc32`` of each document in a folder of token files.
 
-    ``start`` is the number of ids in all documents before it.
+    ``start`` is the number of ids in all documents before it. Rows that share a key count in
+    the order in which their file holds them.
     """
-    read = spark.read.parquet(path).select(key, "n_tokens", ids_crc32("ids").alias("ids_crc32"))
-    return running_total(read, [key], "n_tokens", "start").select(key, "start", "n_tokens", "ids_crc32")
+    read = spark.read.parquet(path).select(
+        key, "n_tokens", ids_crc32("ids").alias("ids_crc32"), F.col("_metadata.row_index").alias("__place"))
+    return running_total(read, [key, "__place"], "n_tokens", "start").select(key, "start", "n_tokens", "ids_crc32")

@@ -38,3 +38,18 @@ def test_encodings_and_page_index(spark, sf001, word_tokenizer, tmp_path):
 def test_empty_table(spark, odd_docs, word_tokenizer, tmp_path):
     tokens.write_token_files(odd_docs.limit(0), str(tmp_path / "e"), word_tokenizer)
     assert tokens.token_index(spark, str(tmp_path / "e")).count() == 0
+
+
+def test_shared_and_missing_keys_count_in_file_order(spark, word_tokenizer, tmp_path):
+    """Made-up rows: several texts under one key, equal rows, and rows without a key."""
+    texts = ["one", "one two three", "a b", "one", "", None, "longer than all the others"]
+    rows = [(k, t) for k in (None, 7, 7, 9) for t in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    tokens.write_token_files(docs, str(tmp_path / "k"), word_tokenizer)
+    stored, start = [], 0
+    for file in sorted((tmp_path / "k").glob("*.parquet")):
+        for r in pq.read_table(file).to_pylist():
+            stored.append((r["doc_id"], start, zlib.crc32(np.array(r["ids"], "<u4").tobytes())))
+            start += len(r["ids"])
+    found = tokens.token_index(spark, str(tmp_path / "k")).select("doc_id", "start", "ids_crc32").collect()
+    assert len(stored) == len(rows) and sorted(map(tuple, found), key=lambda r: r[1]) == stored
