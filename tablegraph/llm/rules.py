@@ -3,7 +3,8 @@
 Every document gets a few base measures. The remaining rules then run as a cascade: a
 document that fails one rule is not shown to the next. A sample tells how long each rule
 takes and how many documents it rejects, and the rules run in the order of rejections per
-second, so cheap and strict rules spare the expensive ones. The verdict is the same in any
+second, so cheap and strict rules spare the expensive ones. A rule's time is that of the rule
+alone, less what Spark needs for a rule that does nothing. The verdict is the same in any
 order; only the time differs.
 """
 
@@ -94,22 +95,34 @@ def standard_rules() -> dict[str, Column]:
     }
 
 
+def _seconds(sample: DataFrame, rule: Column, times: int) -> float:
+    """How long it takes to judge every row of the sample ``times`` times, the best of two runs."""
+    again = sample.withColumn("__time", F.explode(F.sequence(F.lit(1), F.lit(times))))
+    taken = []
+    for _ in range(2):
+        began = time.perf_counter()
+        again.agg(F.count_if(rule)).first()
+        taken.append(time.perf_counter() - began)
+    return min(taken)
+
+
 def order_rules(docs: DataFrame, rules: Mapping[str, Column], text: str = "text", sample_rows: int = 2000,
-                seed: int = 7) -> list[str]:
+                seed: int = 7, times: int = 20) -> list[str]:
     """Names of the rules, most rejections per second first.
 
-    ``sample_rows`` bounds the expected size of the sample on which each rule is timed.
+    ``sample_rows`` bounds the expected size of the sample on which each rule is timed. Each
+    rule judges the sample ``times`` times, so that its own time stands out from the job's.
     """
     chosen = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed)
     sample = measured(chosen, text).select(
         "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").persist()
     try:
-        seen = sample.count()
+        seen, *rejected = sample.agg(F.count(F.lit(1)), *map(F.count_if, rules.values())).first()
+        idle = _seconds(sample, F.col("n_words") < 0, times)
         gain = {}
-        for name, rule in rules.items():
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule)).first()[0]
-            gain[name] = (rejected + 1) / (seen + 2) / (time.perf_counter() - began)
+        for (name, rule), n in zip(rules.items(), rejected, strict=True):
+            own = max(_seconds(sample, rule, times) - idle, 0.01)  # less is noise
+            gain[name] = (n + 1) / (seen + 2) / own
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda name: -gain[name])

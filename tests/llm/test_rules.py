@@ -59,5 +59,19 @@ def test_strict_and_cheap_rules_come_first(spark):
     assert order == ["always", "never"]
 
 
+def test_a_rule_s_own_time_counts(spark, sf001):
+    """Counting capitals takes most of the time and rejects little, so it comes last."""
+    order = rules.order_rules(spark.read.parquet(f"{sf001}/documents.parquet"), rules.standard_rules())
+    assert order[-1] == "capitals"
+
+
+def test_repeated_rows_are_judged_alike(spark):
+    """Made-up rows, each of them three times, one with a null text."""
+    rows = [(1, " ".join(f"w{i}" for i in range(30))), (2, "short"), (None, None)] * 3
+    found = rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.row.doc_id, r.kept) for r in found), key=str) == sorted(
+        [(1, True), (2, False), (None, False)] * 3, key=str)
+
+
 def test_empty_table(spark, odd_docs):
     assert rules.apply_rules(odd_docs.limit(0)).count() == 0
