@@ -12,14 +12,14 @@ How links are found without comparing all pairs:
 * Buckets that hold many fingerprints are cut into pieces, and each pair of pieces is
   compared on its own, so no task ever holds a whole bucket.
 * Within a piece, bit planes stand side by side: one machine word has the same bit of 64
-  fingerprints. Differences are added by carry-save counters, and blocks of 64 are dropped
-  once all their counters pass the radius.
+  fingerprints. Differences are added by carry-save counters, and each block of 64 is dropped
+  once all its counters pass the radius.
 * A comparison returns links that join what belongs together, not all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -74,22 +74,33 @@ def planes(values: np.ndarray) -> np.ndarray:
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u8")
 
 
-def near(differences: Iterable[np.ndarray], radius: int) -> np.ndarray | None:
-    """Which lanes differ in at most ``radius`` planes, as a mask; None when no lane does.
+def near(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray | None:
+    """Which lanes of two sets of planes differ in at most ``radius`` planes, as a mask; None
+    when no lane does. Beyond the first, the axes of the two are matched as NumPy does.
 
     The counters start so far below their overflow as the radius allows, so the carry out
-    of the last one marks a lane as too far. Every eighth plane looks whether any is left.
+    of the last one marks a lane as too far. Every eighth plane looks for words in which all
+    lanes are too far; once these are half of the words, the planes to come leave them out.
     """
+    shape = np.broadcast_shapes(left.shape[1:], right.shape[1:])
     width = radius.bit_length()
     counters: list = [_ALL if ((1 << width) - 1 - radius) >> k & 1 else np.uint64(0) for k in range(width)]
-    far = np.uint64(0)
-    for n, carry in enumerate(differences, 1):
+    far, live = np.uint64(0), None
+    for n, (a, b) in enumerate(zip(left, right, strict=True), 1):
+        carry = a ^ b if live is None else np.broadcast_to(a, shape)[live] ^ np.broadcast_to(b, shape)[live]
         for k in range(width):
             counters[k], carry = counters[k] ^ carry, counters[k] & carry
         far = far | carry
-        if n % 8 == 0 and (far == _ALL).all():
-            return None
-    return ~far
+        if n % 8 == 0 and 2 * np.count_nonzero(open_words := far != _ALL) <= far.size:
+            live = np.nonzero(open_words) if live is None else tuple(i[open_words] for i in live)
+            counters, far = [c[open_words] for c in counters], far[open_words]
+            if not len(far):
+                return None
+    if live is None:
+        return ~far
+    mask = np.zeros(shape, np.uint64)
+    mask[live] = ~far
+    return mask
 
 
 def _members(mask: np.ndarray) -> np.ndarray:
@@ -112,9 +123,8 @@ def _large_bucket(prints: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
             words = np.flatnonzero(left)
             if not len(words):
                 return
-            lanes = table[:, words]
-            asked = (prints[now][:, None] >> np.arange(BITS, dtype=np.uint64) & np.uint64(1)) * _ALL
-            hit = near((lanes[b][None, :] ^ asked[:, b][:, None] for b in range(BITS)), radius)
+            asked = (prints[now] >> np.arange(BITS, dtype=np.uint64)[:, None] & np.uint64(1)) * _ALL
+            hit = near(table[:, None, words], asked[:, :, None], radius)
             if hit is None:
                 continue
             found = np.zeros_like(left)
@@ -133,7 +143,7 @@ def _small_buckets(bucket: np.ndarray, prints: np.ndarray, radius: int) -> Itera
         if not same.any():
             return
         ahead = np.roll(prints, -step)
-        hit = near((a ^ b for a, b in zip(table, planes(ahead), strict=True)), radius)
+        hit = near(table, planes(ahead), radius)
         if hit is not None:
             rows = _members(hit)
             rows = rows[rows < len(same)]
