@@ -77,21 +77,21 @@ def usable_vector(v: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id",
-                       vector: str = "embedding", block: int = 8192) -> DataFrame:
+                       vector: str = "embedding", block: int = 8192, query_block: int = 65_536) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows by Euclidean distance.
 
     Queries are the rows where ``is_query`` holds; candidates are all rows but the query's
     own. Ties go to the smaller key. Vectors that are null, zero or hold null or non-finite
     components take no part, nor do rows without a key; vectors of different lengths are never
     compared. Rows equal in key and vector count once. With ``k`` or fewer candidates, all are
-    returned, and an empty table gives an empty result. ``block`` bounds the rows of a task from
-    either side.
+    returned, and an empty table gives an empty result. A task holds about ``block`` vectors and
+    ``query_block`` queries; every vector is sent once for each block of queries.
     """
     rows = vectors.where(F.col(key).isNotNull() & usable_vector(F.col(vector))).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
+        F.col(key).cast("long").alias("id"), F.col(vector).alias("v"),
         F.size(vector).alias("width"), F.coalesce(is_query, F.lit(False)).alias("asks")).dropDuplicates(["id", "v"])
     total, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    across, down = max(1, -(-total // block)), max(1, -(-asking // block))
+    across, down = max(1, -(-total // block)), max(1, -(-asking // query_block))
 
     def spread(own: int, other: int, own_first: bool) -> Column:
         mine = F.pmod(F.xxhash64("id"), F.lit(own)).cast("int")
@@ -104,7 +104,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
     asked = rows.where("asks").select("id", "v", "width", spread(down, across, False)).groupBy(*cells)
 
     def matrix(t: pa.Table) -> np.ndarray:
-        return t.column("v").combine_chunks().flatten().to_numpy().reshape(len(t), -1)
+        return t.column("v").combine_chunks().flatten().to_numpy().reshape(len(t), -1).astype(float)
 
     def search(right: pa.Table, left: pa.Table) -> pa.Table:
         found = search_block(right.column("id").to_numpy(), matrix(right), left.column("id").to_numpy(),

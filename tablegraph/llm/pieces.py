@@ -42,6 +42,8 @@ class Pieces:
         known = [self.model.id_to_piece(i) for i in range(len(self.model))]
         self.known = {p for i, p in enumerate(known) if not (
             self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))}
+        if any(self.model.get_score(i) % 1 for i, p in enumerate(known) if p in self.known):
+            raise ValueError("the model weighs its pieces by probability; only pair-merging models are supported")
         self.longest = max(map(len, self.known), default=1)
         if any(_GUARD in p or _SPACE in p.lstrip(_SPACE) for p in self.known):
             raise ValueError("the model has pieces that go on past the end of a word")
@@ -253,9 +255,10 @@ def encode_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", text: s
                   chunk: int = 1 << 16) -> DataFrame:
     """``<key>, ids`` for every document, equal to the model's own encoding of the whole text.
 
-    Null and empty texts have no ids. Repeated rows each keep a result row. Documents of more
-    than one and a half times ``chunk`` characters are encoded by chunks. ``model_file`` must
-    be readable on every executor.
+    Null and empty texts have no ids. Repeated rows each keep a result row, and an empty table
+    gives an empty result. Documents of more than one and a half times ``chunk`` characters are
+    encoded by chunks. ``model_file`` must be readable on every executor and hold a pair-merging
+    model; unigram models are refused, whatever the length of the texts.
     """
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     giant = F.length("text") > chunk + chunk // 2

@@ -29,7 +29,7 @@ def searched(df, **settings):
 def test_recall_against_all_distances(spark, data_root, block):
     df = spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet")
     want = plain_search([(r.vec_id, r.embedding) for r in df.collect()], 10)
-    got = searched(df, block=block)
+    got = searched(df, block=block, query_block=block // 10)
     hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
     assert hits >= 0.99 * sum(map(len, want.values()))
 
@@ -41,7 +41,7 @@ def test_odd_vectors_copies_and_ties(spark):
     rows = [(i, [1.0, 2.0]) for i in range(40)] + [(100, [1.0, 2.5]), (200, [3.0, 1.0])]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").withColumn("rank", F.lit("x"))
     for block in (7, 8192):
-        assert searched(df, block=block) == plain_search(rows, 10)
+        assert searched(df, block=block, query_block=1) == plain_search(rows, 10)
     few = df.where("vec_id in (0, 3, 5, 500)")
     assert searched(few) == {0: [(3, 0.0), (5, 0.0)]}
     assert searched(df.limit(0)) == {}

@@ -1,7 +1,9 @@
 import random
 import string
+import struct
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tablegraph.llm import pieces
@@ -37,3 +39,24 @@ def test_documents_round_trip(spark, odd_docs, odd_texts, piece_model):
         assert sorted((r.doc_id, r.ids) for r in rows) == want
         assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in odd_texts}
     assert pieces.encode_pieces(odd_docs.limit(0), piece_model).count() == 0
+
+
+def test_unigram_models_are_refused(tmp_path):
+    """A unigram model made up for the test, written field by field."""
+    def piece(text, score, kind):
+        body = b"\x0a" + bytes([len(text.encode())]) + text.encode() + b"\x15" + struct.pack("<f", score)
+        body += b"\x18" + bytes([kind])
+        return b"\x0a" + bytes([len(body)]) + body
+
+    made = piece("<unk>", 0, 2) + piece("\u2581a", -1.25, 1) + piece("a", -2.5, 1)
+    file = tmp_path / "unigram.model"
+    file.write_bytes(made)
+    with pytest.raises(ValueError, match="pair-merging"):
+        pieces.Pieces(str(file))
+
+
+def test_repeated_rows_keep_their_result_rows(spark, piece_model):
+    """Made-up rows, each of them three times, one long enough for chunks."""
+    docs = spark.createDataFrame([(1, "one two"), (2, "ab=" * 300), (None, None)] * 3, "doc_id long, text string")
+    found = pieces.encode_pieces(docs, piece_model, chunk=200).collect()
+    assert len(found) == 9 and len({(r.doc_id, tuple(r.ids)) for r in found}) == 3
