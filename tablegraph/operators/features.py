@@ -161,3 +161,26 @@ def select_features(graph: Graph, node: Sequence[str] = NODE_SELECTABLE,
         out = out.crossJoin(F.broadcast(graph_metrics(graph).select("density")))
         cols.append(F.col("density"))
     return out.select(*cols, *stats)
+
+
+def selection_order(shared: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """``position, feature, relevance, redundancy, score``: features in the order to choose them.
+
+    ``shared`` has the mutual information ``mi`` of every two columns ``col1, col2``. The next
+    feature is always the one with the highest score: what it tells about the target, less what
+    it tells on average about the features chosen before. Scores that agree to nine decimals
+    tie, and the earlier of ``features`` wins. Features without figures have no row.
+    """
+    # One row for every two columns, however many rows the figures were taken from.
+    known = {frozenset((r["col1"], r["col2"])): r["mi"] for r in shared.select("col1", "col2", "mi").collect()}
+    left = {f: known[frozenset((f, target))] for f in features if frozenset((f, target)) in known}
+    told, order = dict.fromkeys(left, 0.0), []
+    while left:
+        overlap = {f: told[f] / max(len(order), 1) for f in left}
+        best = max(left, key=lambda f: round(left[f] - overlap[f], 9))
+        relevance = left.pop(best)
+        order.append((len(order) + 1, best, relevance, overlap[best], relevance - overlap[best]))
+        for f in left:
+            told[f] += known[frozenset((f, best))]
+    return shared.sparkSession.createDataFrame(
+        order, "position int, feature string, relevance double, redundancy double, score double")

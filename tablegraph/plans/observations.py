@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, KEY, SITE, TARGET, col, observation_frame
-from tablegraph.operators import cleaning, graph, model, sampling, statistics
+from tablegraph.operators import cleaning, features, graph, model, sampling, statistics
 from tablegraph.session import scratch_path
 from tablegraph.sources.tables import read_table, write_table
 
@@ -149,6 +149,13 @@ def mutual_info_edges(spark: SparkSession, data_dir: str, threshold: float = 0.3
     )
 
 
+def feature_selection_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features in the order in which to add them to a model: each next one tells most about
+    the label beyond what those before it tell (mutual information over the cleaned rows)."""
+    shared = statistics.mutual_info_pairs(cleaned_rows(spark, data_dir), VALUE_COLUMNS, bins=10)
+    return features.selection_order(shared, FEATURES, TARGET)
+
+
 # --- graph pieces over complete rows ----------------------------------------------------------
 
 def feature_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.functions.columns import FEATURES, KEY, TARGET, observation_frame
-from tablegraph.operators import algorithms, cleaning, model, statistics
+from tablegraph.operators import algorithms, cleaning, drift, model, statistics
 from tablegraph.operators.graph import feature_graph
-from tablegraph.plans.observations import VALUE_COLUMNS, complete_rows, n_rows
+from tablegraph.plans.observations import VALUE_COLUMNS, complete_rows, n_rows, observations
 from tablegraph.session import join_path, materialize, scratch_path
 from tablegraph.sources.csv import parse_lines
 from tablegraph.sources.tables import read_table, write_graph, write_table
@@ -62,6 +62,12 @@ def gbt_score_uploads(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(scores, join_path(out, "scores"))
 
 
+def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every uploaded file and column, how far values and gaps are from the observation
+    table's, to be looked at before the file is used."""
+    return drift.column_drift(csv_ingest(spark, data_dir), observations(spark, data_dir), VALUE_COLUMNS, "file_name")
+
+
 def refresh_feature_graph(spark: SparkSession, data_dir: str, threshold: float = 0.5,
                           out_dir: str | None = None) -> DataFrame:
     """Add the uploads to the observation table and report how the column links change.
