@@ -107,22 +107,25 @@ def _seconds(sample: DataFrame, rule: Column, times: int) -> float:
 
 
 def order_rules(docs: DataFrame, rules: Mapping[str, Column], text: str = "text", sample_rows: int = 2000,
-                seed: int = 7, times: int = 20) -> list[str]:
+                seed: int = 7) -> list[str]:
     """Names of the rules, most rejections per second first.
 
-    ``sample_rows`` bounds the expected size of the sample on which each rule is timed. Each
-    rule judges the sample ``times`` times, so that its own time stands out from the job's.
+    ``sample_rows`` bounds the expected size of the sample on which each rule is timed. A
+    rule whose own time does not stand out from the job's judges the sample again, many times over.
     """
     chosen = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed)
     sample = measured(chosen, text).select(
         "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").persist()
     try:
         seen, *rejected = sample.agg(F.count(F.lit(1)), *map(F.count_if, rules.values())).first()
-        idle = _seconds(sample, F.col("n_words") < 0, times)
+        idle = {times: _seconds(sample, F.col("n_words") < 0, times) for times in (1, 20)}
         gain = {}
         for (name, rule), n in zip(rules.items(), rejected, strict=True):
-            own = max(_seconds(sample, rule, times) - idle, 0.01)  # less is noise
-            gain[name] = (n + 1) / (seen + 2) / own
+            for times, base in idle.items():
+                own = _seconds(sample, rule, times) - base
+                if own > 0.1:
+                    break
+            gain[name] = (n + 1) / (seen + 2) * times / max(own, 0.01)  # less is noise
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda name: -gain[name])
