@@ -98,3 +98,21 @@ def test_many_rows_are_cut_into_cells_without_loss(spark, monkeypatch):
     assert graph.choose_splits(x, len(x), 1.0, range(3))
     got = edges_of(spark, [tuple(map(float, r)) for r in x], 3)
     assert set(got) == set(similarity_brute_force(x, [f"instance_{i}" for i in range(len(x))]))
+
+
+def test_rows_of_a_large_table_have_few_copies():
+    """Millions of rows: cells are searched in large blocks instead of being cut ever smaller."""
+    x = np.random.default_rng(4).normal(size=(3000, 15))
+    copies = np.ones(len(x))
+    for d, cuts in graph.choose_splits(x, 3_000_000, 1.0, range(15)).items():
+        _, first, last = graph._overlaps(x[:, d], np.array(cuts), 1.0)
+        copies *= last - first + 1
+    assert copies.mean() < 16
+
+
+def test_pairs_among_the_rows_of_one_block_come_once():
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(size=(1500, 3)), np.ones((40, 3))])
+    found = [tuple(sorted(p)) for a, b, _ in blocks.near_pairs(x, None, 0.5) for p in zip(a.tolist(), b.tolist())]
+    near = 1 / (1 + np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))) > 0.5
+    assert sorted(found) == list(zip(*(i.tolist() for i in np.nonzero(np.triu(near, 1)))))
