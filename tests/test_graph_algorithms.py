@@ -295,3 +295,16 @@ def test_core_numbers_of_known_graphs(spark):
     found = as_dict(algorithms.core_numbers(graph_of(spark, 11, clique + tail)), "id", "core")
     assert found == {**{i: 5 for i in range(6)}, 6: 1, 7: 1, 8: 1, 9: 1, 10: 0}
     assert algorithms.core_numbers(graph_of(spark, 0, [])).count() == 0
+
+
+def test_core_numbers_send_no_values_through_the_driver(spark, monkeypatch):
+    plans, write = [], algorithms.tabulate
+
+    def tabulate(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(algorithms, "tabulate", tabulate)
+    found = as_dict(algorithms.core_numbers(graph_of(spark, 4, [(0, 1), (1, 2), (2, 0), (2, 3)])), "id", "core")
+    assert found == {0: 2, 1: 2, 2: 2, 3: 1}
+    assert len(plans) > 1 and not any("BroadcastExchange" in p for p in plans)
