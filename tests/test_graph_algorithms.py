@@ -308,3 +308,10 @@ def test_core_numbers_send_no_values_through_the_driver(spark, monkeypatch):
     found = as_dict(algorithms.core_numbers(graph_of(spark, 4, [(0, 1), (1, 2), (2, 0), (2, 3)])), "id", "core")
     assert found == {0: 2, 1: 2, 2: 2, 3: 1}
     assert len(plans) > 1 and not any("BroadcastExchange" in p for p in plans)
+
+
+def test_vertices_with_few_edge_rows_are_not_sketched(spark, monkeypatch):
+    monkeypatch.setattr(algorithms.F, "approx_count_distinct",
+                        lambda *_: algorithms.F.max(algorithms.F.raise_error("sketched").cast("long")))
+    g = graph_of(spark, 4, [(0, 1), (1, 0), (1, 2), (2, 2)])
+    assert as_dict(algorithms.approx_distinct_neighbours(g), "id", "neighbours") == {0: 1, 1: 2, 2: 1}
