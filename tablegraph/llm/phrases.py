@@ -31,7 +31,7 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 _BUCKET = 1 << 15  # bits in one of Spark's bitmaps
-_PART = 6 << 20  # bytes of text in one index
+_PART = 3 << 20  # bytes of text in one index
 
 
 # ---------------------------------------------------------------------------------------
@@ -253,7 +253,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", unna
     Rows without a group belong to ``unnamed``.
 
     ``most_bits`` bounds what is sent to the tasks; with fewer bits more rare phrases are counted
-    before they are dropped. A task holds 6 MB of texts, or one longer text, at about 50 times its size.
+    before they are dropped. A task holds 3 MB of texts, or one longer text, at about 50 times its size.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),

@@ -1,7 +1,9 @@
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablegraph.llm import phrases
@@ -99,3 +101,15 @@ def test_scores_pass_64_bits(spark):
     found = spark.createDataFrame([(a, n, left, right)], "a long, total long, l long, r long").select(
         phrases.chance_score().alias("s")).first()["s"]
     assert found == 1000 * a * n // (left * right)
+
+
+def test_counting_takes_little_memory_whatever_the_batch():
+    rng = np.random.default_rng(3)
+    text = " ".join(f"w{n}" for n in rng.zipf(1.3, 400) % 5000)
+    batch = pa.RecordBatch.from_pydict({"text": [text] * (7_000_000 // len(text)), "group": ["en"] * (7_000_000 // len(text))})
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in phrases._hashed_counts(iter([batch]))) > 1
+        assert tracemalloc.get_traced_memory()[1] < 125_000_000
+    finally:
+        tracemalloc.stop()
