@@ -9,6 +9,7 @@ aligned with its nearest neighbours by the longest common subsequence of lines,
 shared lines are deleted. Two cautions keep the text itself whole: pages side by side with
 hardly a line of their own are copies of one text, and the nearest pages before and after all
 of them are their neighbours; and what markup places in the article stays, whoever shares it.
+Before a marked article, lines that no neighbour has are its headline or lead and stay as well.
 """
 
 from __future__ import annotations
@@ -208,31 +209,39 @@ def template_lines(own: list[int], words: list[int], near: list[list[int]]) -> l
     return sorted(found)
 
 
-_PAGE = T.StructType([T.StructField("marked", T.BooleanType()), T.StructField("lines", T.ArrayType(T.StringType())),
+_PAGE = T.StructType([T.StructField("marked", T.BooleanType()), T.StructField("open", T.IntegerType()),
+                      T.StructField("lines", T.ArrayType(T.StringType())),
                       T.StructField("hashes", T.ArrayType(T.LongType())),
                       T.StructField("words", T.ArrayType(T.IntegerType()))])
 
 
+def open_lines(placed: list[tuple[bool, str]]) -> int:
+    """How many of the first lines markup leaves open: those before the article, or all without one."""
+    return next((i for i, (inside, _) in enumerate(placed) if inside), len(placed))
+
+
 @F.arrow_udf(_PAGE)
 def _read_page(pages: pa.Array) -> pa.Array:
     def read(part: pa.Array) -> pa.Array:
         placed = [placed_lines(p.as_py()) for p in part]
-        found = [_main_lines(p) for p in placed]
-        # Neighbours are aligned with all lines of a page, not only with those of its article.
+        firsts = [open_lines(p) for p in placed]
+        # Neighbours are aligned with all lines of a page; what follows its article is not text of it.
         return pa.StructArray.from_arrays([
-            pa.array([m for m, _ in found], pa.bool_()), pa.array([t for _, t in found], pa.list_(pa.string())),
+            pa.array([n < len(p) for n, p in zip(firsts, placed)], pa.bool_()), pa.array(firsts, pa.int32()),
+            pa.array([[x if m or i < n else None for i, (m, x) in enumerate(p)] for n, p in zip(firsts, placed)],
+                     pa.list_(pa.string())),
             pa.array([[xxhash.xxh64_intdigest(x) - (1 << 63) for _, x in p] for p in placed], pa.list_(pa.int64())),
             pa.array([[x.count(" ") + 1 for _, x in p] for p in placed], pa.list_(pa.int32()))],
-            ["marked", "lines", "hashes", "words"])
+            ["marked", "open", "lines", "hashes", "words"])
 
     # In small parts: the lines of a whole batch as Python objects would take much memory.
     return pa.concat_arrays([read(pages.slice(i, 200)) for i in range(0, max(len(pages), 1), 200)])
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _template(own: pa.Array, words: pa.Array, near: pa.Array) -> pa.Array:
-    rows = zip(*(x.to_pylist() for x in (own, words, near)), strict=True)
-    return pa.array([template_lines(o, w, n) for o, w, n in rows], pa.list_(pa.int32()))
+def _template(own: pa.Array, words: pa.Array, near: pa.Array, first: pa.Array) -> pa.Array:
+    rows = zip(*(x.to_pylist() for x in (own, words, near, first)), strict=True)
+    return pa.array([[i for i in template_lines(o, w, n) if i < k] for o, w, n, k in rows], pa.list_(pa.int32()))
 
 
 @F.arrow_udf(T.BooleanType())
@@ -253,8 +262,8 @@ def path_of(url: Column) -> Column:
 
 
 def _neighbours(placed: DataFrame, block: int = 1000) -> DataFrame:
-    """``row, hashes, words, near`` for pages without a marked article: the lines of the nearest
-    pages of the site that are no copies, one on either side, or two on one side at its ends.
+    """``row, marked, open, hashes, words, near``: the lines of the nearest pages of the site that are
+    no copies, one on either side, or two on one side at its ends.
 
     Copies side by side form a run, and all pages of a run have the same neighbours. These are
     handed out to each ``block`` pages of a run, so that a long run is no single task.
@@ -262,24 +271,22 @@ def _neighbours(placed: DataFrame, block: int = 1000) -> DataFrame:
     before = placed.select((F.col("place") + 1).alias("place"), "host", F.col("hashes").alias("b"),
                            F.col("words").alias("b_words"))
     firsts = placed.join(before, ["place", "host"], "left").select(
-        "place", "host", "marked", (~_copies("hashes", "words", "b", "b_words")).cast("int").alias("first"))
+        "place", "host", (~_copies("hashes", "words", "b", "b_words")).cast("int").alias("first"))
     in_runs = running_total(firsts, ["place"], "first", "earlier").select(
-        "place", "host", "marked", (F.col("earlier") + F.col("first")).alias("run"))
-    runs = in_runs.groupBy("run", "host").agg(F.min("place").alias("start"), F.max("place").alias("end"),
-                                              F.bool_and("marked").alias("settled"))
-    # Where pages mark their articles, markup has settled every line.
-    sought = runs.where(~F.col("settled")).select(
+        "place", "host", (F.col("earlier") + F.col("first")).alias("run"))
+    runs = in_runs.groupBy("run", "host").agg(F.min("place").alias("start"), F.max("place").alias("end"))
+    sought = runs.select(
         F.col("run").alias("for"), "host", F.col("start").alias("from"), F.col("end").alias("to"),
         F.explode(F.array(*map(F.lit, (-2, -1, 1, 2)))).alias("step")).withColumn("run", F.col("for") + F.col("step"))
-    edges = sought.join(runs.drop("settled"), ["run", "host"]).select(
+    edges = sought.join(runs, ["run", "host"]).select(
         "for", "from", "to", "step", F.when(F.col("step") < 0, F.col("end")).otherwise(F.col("start")).alias("place"))
     found = edges.join(placed.select("place", "hashes"), "place").groupBy("for", "from", "to").agg(
         F.sort_array(F.collect_list(F.struct(F.abs("step").alias("far"), "step", "hashes"))).alias("near"))
     blocks = found.select(F.col("for").alias("run"), F.slice("near.hashes", 1, 2).alias("near"), F.explode(
         F.sequence(F.floor(F.col("from") / block), F.floor(F.col("to") / block))).alias("block"))
-    pages = placed.where(~F.col("marked")).join(in_runs.select("place", "run"), "place")
+    pages = placed.join(in_runs.select("place", "run"), "place")
     return pages.withColumn("block", F.floor(F.col("place") / block)).join(blocks, ["run", "block"]).select(
-        "row", "hashes", "words", "near")
+        "row", "marked", "open", "hashes", "words", "near")
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -292,14 +299,16 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     read = tabulate(pages.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("key"),
                                  F.col(f"`{url}`").alias("url"), _read_page(F.col(f"`{page}`")).alias("read")).select(
         "row", "key", "url", "read.*"), "page-lines")
-    sites = read.select("row", "marked", "hashes", "words", host_of(F.col("url")).alias("host"),
+    sites = read.select("row", "marked", "open", "hashes", "words", host_of(F.col("url")).alias("host"),
                         path_of(F.col("url")).alias("path"))
     placed = number_rows(sites.where(F.size("hashes") > 0), ["host", "path", "row"], "place")
-    shared = _neighbours(placed).select("row", _template("hashes", "words", "near").alias("drop")).where(
-        F.size("drop") > 0)
+    shared = _neighbours(placed).select("row", (F.col("marked") & (F.col("open") > 0)).alias("lead"), _template(
+        "hashes", "words", "near", "open").alias("drop")).where((F.size("drop") > 0) | F.col("lead")).drop("lead")
     # As a table of known size: when few pages have template lines, no text needs a shuffle.
     shared = tabulate(shared, "template-lines")
-    kept = F.when(F.col("drop").isNull(), F.col("lines")).otherwise(
+    # Without a neighbour to compare with, only the marked article counts.
+    alone = F.when(F.col("marked"), F.expr("slice(lines, open + 1, size(lines))")).otherwise(F.col("lines"))
+    kept = F.when(F.col("drop").isNull(), alone).otherwise(
         F.filter("lines", lambda x, i: ~F.array_contains("drop", i)))
     return read.join(shared, "row", "left").select(
         F.col("key").alias(key), "url", F.array_join(kept, " ").alias("text")).withColumn(
