@@ -280,9 +280,13 @@ def _neighbours(placed: DataFrame, block: int = 1000) -> DataFrame:
         F.explode(F.array(*map(F.lit, (-2, -1, 1, 2)))).alias("step")).withColumn("run", F.col("for") + F.col("step"))
     edges = sought.join(runs, ["run", "host"]).select(
         "for", "from", "to", "step", F.when(F.col("step") < 0, F.col("end")).otherwise(F.col("start")).alias("place"))
-    found = edges.join(placed.select("place", "hashes"), "place").groupBy("for", "from", "to").agg(
-        F.sort_array(F.collect_list(F.struct(F.abs("step").alias("far"), "step", "hashes"))).alias("near"))
-    blocks = found.select(F.col("for").alias("run"), F.slice("near.hashes", 1, 2).alias("near"), F.explode(
+    # The nearest two are chosen first, so that only their lines travel.
+    nearest = edges.groupBy("for", "from", "to").agg(F.slice(F.sort_array(F.collect_list(
+        F.struct(F.abs("step").alias("far"), "step", "place"))), 1, 2).alias("near")).select(
+        "for", "from", "to", F.inline("near"))
+    found = nearest.join(placed.select("place", "hashes"), "place").groupBy("for", "from", "to").agg(
+        F.sort_array(F.collect_list(F.struct("far", "step", "hashes"))).alias("near"))
+    blocks = found.select(F.col("for").alias("run"), F.col("near.hashes").alias("near"), F.explode(
         F.sequence(F.floor(F.col("from") / block), F.floor(F.col("to") / block))).alias("block"))
     pages = placed.join(in_runs.select("place", "run"), "place")
     return pages.withColumn("block", F.floor(F.col("place") / block)).join(blocks, ["run", "block"]).select(
