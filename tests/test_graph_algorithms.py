@@ -237,6 +237,23 @@ def test_converged_pagerank_with_hubs_matches_plain(spark):
     assert all(abs(plain[v][0] - split[v][0]) < 1e-9 and plain[v][1] == split[v][1] for v in plain)
 
 
+def test_converged_pagerank_saves_some_rounds_and_resumes(spark, monkeypatch, tmp_path):
+    """Many small blocks, a hub on either side, repeats and a loop; ranks are saved every few rounds only."""
+    edges = [(0, i) for i in range(1, 40)] + [(i, 41) for i in range(39)] + [(41, 0), (41, 0), (41, 5), (5, 5), (3, 0)]
+    g = graph_of(spark, 43, edges)
+    rounds = []
+    save = RoundStore.save
+    monkeypatch.setattr(RoundStore, "save", lambda self, df, r: rounds.append(r) or save(self, df, r))
+    folder = str(tmp_path / "ranks")
+    algorithms.pagerank_until_converged(g, hub_out=10, max_rounds=14, most=10, state_dir=folder, tol=1e-4)
+    assert rounds == [10, 14]
+    got = algorithms.pagerank_until_converged(g, hub_out=10, most=10, state_dir=folder, tol=1e-4).collect()
+    last = got[0].rounds
+    assert rounds[2:] == [*range(24, last, 10), last] and 14 < last < 500
+    ref = pagerank_brute_force(list(range(43)), edges, last)
+    assert len(got) == 43 and all(abs(r.pagerank - ref[r.id]) < 1e-9 for r in got)
+
+
 @pytest.mark.parametrize("n", [1_000, 100_000])
 def test_long_path_with_shuffled_ids_is_one_component(spark, monkeypatch, n):
     """The rounds follow the logarithm of the path's length, also when ids jump about."""
