@@ -15,9 +15,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegraph.operators.algorithms import keep
 from tablegraph.operators.graph import Graph, undirected_edges
 from tablegraph.session import tabulate
 
@@ -27,42 +28,46 @@ def _round(links: DataFrame, state: DataFrame, total: float, number: int) -> Dat
 
     ``links`` holds both directions. ``k`` is the sum of a vertex's link weights, and ``total``
     that of all vertices. Joining a community gains the weight of the links to it, less the
-    share that chance would give.
+    share that chance would give. Only links of vertices whose turn it is are looked at, and they
+    are shuffled once, together with what is known of the communities at their other ends.
     """
-    near = links.join(state.select(F.col("id").alias("dst"), F.col("community").alias("to")), "dst").groupBy(
-        F.col("src").alias("id"), "to").agg(F.sum("w").alias("w"))
-    sizes = state.groupBy("community").agg(F.sum("k").alias("size"), F.count(F.lit(1)).alias("members"))
-    # The own community is an option too, also without a link to it.
-    options = near.unionByName(state.select("id", F.col("community").alias("to"), F.lit(0.0).alias("w"))).groupBy(
-        "id", "to").agg(F.sum("w").alias("w"))
-    own = F.col("to") == F.col("community")
-
-    def gain(size: Column) -> Column:
-        return F.col("w") - F.col("k") * size / total
-
-    rated = options.join(sizes.withColumnRenamed("community", "to"), "to").join(state, "id").select(
-        "id", "k", "community", "to", own.alias("own"), F.col("members"),
-        F.round(gain(F.col("size") - F.when(own, F.col("k")).otherwise(0.0)), 9).alias("gain"))
-    best = rated.groupBy("id").agg(
-        F.first("k").alias("k"), F.first("community").alias("community"),
-        F.max(F.when(F.col("own"), F.col("gain"))).alias("stay"), F.max(F.when(F.col("own"), F.col("members"))).alias("with"),
-        F.max_by(F.struct("to", "gain", "members"), F.struct("gain", "own", F.xxhash64("to"))).alias("best"))
-    turn = F.pmod(F.xxhash64("id", F.lit(number // 2)), F.lit(2)) == number % 2
-    moves = turn & (F.col("best.gain") > F.col("stay"))
+    def turn(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex, F.lit(number // 2)), F.lit(2)) == number % 2
+
+    sizes = state.groupBy("community").agg(F.sum("k").alias("size"))
+    known = state.join(sizes, "community")
+    near = links.where(turn("src")).join(known.select(F.col("id").alias("dst"), F.col("community").alias("to"), "size"),
+                                          "dst").select(F.col("src").alias("id"), "to", "size", "w")
+    # The own community is an option too, also without a link to it; its row brings the vertex's weight.
+    own = known.where(turn("id")).select("id", F.col("community").alias("to"), "size", F.lit(0.0).alias("w"), "k")
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    options = near.unionByName(own, allowMissingColumns=True).repartition(parts, "id").groupBy("id", "to").agg(
+        F.sum("w").alias("w"), F.first("size").alias("size"), F.max("k").alias("own_k"))
+    rated = options.withColumn("k", F.max("own_k").over(Window.partitionBy("id"))).withColumn("own", F.col("own_k").isNotNull())
+    others = F.col("size") - F.when(F.col("own"), F.col("k")).otherwise(0.0)
+    best = rated.withColumn("gain", F.round(F.col("w") - F.col("k") * others / total, 9)).groupBy("id").agg(
+        F.first("k").alias("k"), F.max(F.when(F.col("own"), F.col("to"))).alias("community"),
+        F.max(F.when(F.col("own"), F.col("gain"))).alias("stay"),
+        F.max_by(F.struct("to", "gain"), F.struct("gain", "own", F.xxhash64("to"))).alias("best"))
+    moves = F.col("best.gain") > F.col("stay")
     return best.select("id", "k", F.when(moves, F.col("best.to")).otherwise(F.col("community")).alias("community"),
-                       moves.alias("moved"))
+                       moves.alias("moved")).unionByName(state.where(~turn("id")).withColumn("moved", F.lit(False)))
 
 
 def _settle(links: DataFrame, vertices: DataFrame, total: float, calm: float, most_rounds: int) -> DataFrame:
     """Rounds of moves until two in a row move less than the share ``calm`` of all vertices."""
     state = vertices.withColumn("community", F.col("id"))
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = keep(links.repartition(parts, "dst"))
     count, quiet = vertices.count(), 0
+    held.count()  # fills the cache, so that no round is planned to shuffle the links
     for number in range(most_rounds):
-        state = tabulate(_round(links, state, total, number), "community-round")
+        state = tabulate(_round(held, state, total, number), "community-round")
         quiet = quiet + 1 if state.where("moved").count() <= calm * count else 0
         state = state.drop("moved")
         if quiet == 2:
             break
+    held.unpersist()
     return state
 
 
